@@ -45,6 +45,7 @@ def read_trips_csv(spark: SparkSession, path: str, schema: T.StructType | None =
 _INT_SHAPE = r"^[+-]?[0-9]+$"
 _DOUBLE_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 _TS_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+ACCEPTED, REJECTED = "accepted", "rejected"
 # Blanks and double quotes around a field.
 _FIELD_WRAP = r'^[\s"]+|[\s"]+$'
 
@@ -53,28 +54,31 @@ def _digits(text: Column, pos: int, length: int) -> Column:
     return F.substring(text, pos, length).cast("int")
 
 
-def _parse_field(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    """(value, ok) for one field: ok is false when a non-empty field fails to parse."""
+def _parse_field(text: Column, dtype: T.DataType) -> Column:
+    """Value of one non-empty field, NULL when it does not parse as ``dtype``."""
     if isinstance(dtype, T.IntegerType):
-        value = F.when(text.rlike(_INT_SHAPE), text.try_cast("int"))
-    elif isinstance(dtype, T.DoubleType):
-        value = (F.when(F.lower(text) == "nan", F.lit(float("nan")))
-                 .when(text.rlike(_DOUBLE_SHAPE), text.try_cast("double")))
-    elif isinstance(dtype, T.TimestampNTZType):
-        value = F.when(text.rlike(_TS_SHAPE), F.try_make_timestamp_ntz(
+        return F.when(text.rlike(_INT_SHAPE), text.try_cast("int"))
+    if isinstance(dtype, T.DoubleType):
+        return (F.when(F.lower(text) == "nan", F.lit(float("nan")))
+                .when(text.rlike(_DOUBLE_SHAPE), text.try_cast("double")))
+    if isinstance(dtype, T.TimestampNTZType):
+        return F.when(text.rlike(_TS_SHAPE), F.try_make_timestamp_ntz(
             _digits(text, 1, 4), _digits(text, 6, 2), _digits(text, 9, 2),
             _digits(text, 12, 2), _digits(text, 15, 2),
             F.substring(text, 18, 2).cast(T.DecimalType(8, 6))))
-    else:
-        value = text
-    ok = text.isNull() | value.isNotNull()
-    return value, ok
+    return text
 
 
 @dataclass
 class ParsedLines:
-    """Result of :func:`parse_trip_lines`."""
+    """Result of :func:`parse_trip_lines`.
+
+    ``lines`` holds every data line once with its parsed columns and a
+    ``status`` of ``accepted`` or ``rejected``; writing it partitioned by status
+    parses each line once. ``accepted`` and ``rejected`` are its two halves.
+    """
 
+    lines: DataFrame
     accepted: DataFrame
     rejected: DataFrame
     file_headers: DataFrame
@@ -98,25 +102,31 @@ def parse_trip_lines(lines: DataFrame, header: str = TRIP_FILE_HEADER) -> Parsed
     text = F.regexp_replace(F.col("line"), r"\r$", "")
     skipped = text.rlike(r"^\s*$") | text.startswith("#") | (text == F.lit(header))
     data = lines.where(~skipped).withColumn("_fields", F.split(text, ",", -1))
-
-    values, oks = [], []
+    # Three projections keep each step's expressions small: clean the fields,
+    # parse them, then check that every non-empty field parsed.
+    raw = [F.regexp_replace(F.get(F.col("_fields"), i), _FIELD_WRAP, "") for i in range(len(columns))]
+    cleaned = data.select("file_name", "line_no", "line",
+                          (F.size("_fields") == len(columns)).alias("_arity"),
+                          *[F.when(r != "", r).alias(f"_f{i}") for i, r in enumerate(raw)])
+    parsed = cleaned.select(
+        "file_name", "line_no", "line", "_arity",
+        *[F.col(f"_f{i}") for i in range(len(columns))],
+        *[_parse_field(F.col(f"_f{i}"), column_type(name)).alias(name)
+          for i, name in enumerate(columns)])
+    all_ok = F.col("_arity")
     for i, name in enumerate(columns):
-        raw = F.regexp_replace(F.col("_fields")[i], _FIELD_WRAP, "")
-        field = F.when(raw != "", raw)
-        value, ok = _parse_field(field, column_type(name))
-        values.append(value.alias(name))
-        oks.append(ok)
-    all_ok = F.size("_fields") == len(columns)
-    for ok in oks:
-        all_ok = all_ok & ok
-    checked = data.withColumn("_ok", F.coalesce(all_ok, F.lit(False)))
-
-    accepted = checked.where("_ok").select("file_name", "line_no", *values)
-    rejected = checked.where(~F.col("_ok")).select("file_name", "line_no", "line")
+        all_ok = all_ok & (F.col(f"_f{i}").isNull() | F.col(name).isNotNull())
+    checked = parsed.select(
+        "file_name", "line_no", "line", *columns,
+        F.when(F.coalesce(all_ok, F.lit(False)), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
+        .alias("status"))
+
+    accepted = checked.where(F.col("status") == ACCEPTED).select("file_name", "line_no", *columns)
+    rejected = checked.where(F.col("status") == REJECTED).select("file_name", "line_no", "line")
     file_headers = (lines.groupBy("file_name")
                     .agg(F.min_by(text, F.col("line_no")).alias("first_line"))
                     .select("file_name", (F.col("first_line") == F.lit(header)).alias("header_ok")))
-    return ParsedLines(accepted, rejected, file_headers)
+    return ParsedLines(checked, accepted, rejected, file_headers)
 
 
 def expected_columns() -> tuple[str, ...]:

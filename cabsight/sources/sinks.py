@@ -82,10 +82,12 @@ def run_path(root: str, run_id: str) -> str:
 
 def publish_run(spark: SparkSession, root: str, datasets: Mapping[str, DataFrame],
                 partition_by: Mapping[str, Sequence[str]] | None = None,
-                run_id: str | None = None) -> str:
+                run_id: str | None = None, finish: bool = True) -> str:
     """Write ``datasets`` into a new run folder under ``root``, then mark it finished.
 
-    Returns the run folder. Each dataset goes to ``<run>/<name>``.
+    Returns the run folder. Each dataset goes to ``<run>/<name>``. With
+    ``finish=False`` the caller writes more outputs and then calls
+    :func:`mark_finished` itself.
     """
     run_id = run_id or new_run_id()
     folder = run_path(root, run_id)
@@ -95,7 +97,8 @@ def publish_run(spark: SparkSession, root: str, datasets: Mapping[str, DataFrame
         if cols:
             writer = writer.partitionBy(*cols)
         writer.parquet(f"{folder}/{name}")
-    mark_finished(spark, root, run_id, tuple(datasets))
+    if finish:
+        mark_finished(spark, root, run_id, tuple(datasets))
     return folder
 
 
