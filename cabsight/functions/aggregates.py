@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 # Scale of the decimal a value is widened to before summing.
 EXACT_SCALE = 10
 _WIDE = T.DecimalType(38, EXACT_SCALE)
-_NAN = F.lit(float("nan"))
 
 
 def _col(c: Column | str) -> Column:
@@ -50,13 +49,13 @@ def round_half_up(c: Column | str, places: int = 2) -> Column:
 def sum_half_up(c: Column | str, places: int = 2) -> Column:
     """Sum of a double column rounded half up; NaN if any input is NaN."""
     x = _col(c)
-    return F.when(_has_nan(x), _NAN).otherwise(round_half_up(exact_sum(x), places))
+    return F.when(_has_nan(x), F.lit(float("nan"))).otherwise(round_half_up(exact_sum(x), places))
 
 
 def mean_half_up(c: Column | str, places: int = 2) -> Column:
     """Mean of a double column, skipping NULLs, rounded half up after averaging."""
     x = _col(c)
-    return F.when(_has_nan(x), _NAN).otherwise(round_half_up(exact_mean(x), places))
+    return F.when(_has_nan(x), F.lit(float("nan"))).otherwise(round_half_up(exact_mean(x), places))
 
 
 def mean_seconds_as_minutes(seconds: Column | str, places: int = 2) -> Column:

@@ -26,18 +26,21 @@ from cabsight.sources.sinks import latest_run, publish_run
 
 # File name of the stored trip table inside a table folder.
 TRIP_FILE = "yellow_trips.parquet"
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def wallclock_instant(ts: Column) -> Column:
     """A wall-clock time as the instant with the same UTC reading, for event-time
     operators that need an instant; independent of the session time zone."""
-    return F.timestamp_seconds(F.timestamp_diff("SECOND", _EPOCH, ts))
+    return F.timestamp_seconds(F.timestamp_diff("SECOND", _epoch(), ts))
 
 
 def instant_wallclock(ts: Column) -> Column:
     """Inverse of :func:`wallclock_instant`."""
-    return F.timestamp_add("SECOND", F.unix_seconds(ts), _EPOCH)
+    return F.timestamp_add("SECOND", F.unix_seconds(ts), _epoch())
 
 
 def read_trip_stream(spark: SparkSession, source: str,
