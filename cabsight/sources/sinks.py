@@ -56,7 +56,8 @@ def compact_dataset(spark: SparkSession, src: str, dst: str,
         raise ValueError("compaction must write to a new location")
     saved = {k: spark.conf.get(k, None) for k in _COMPACTION_CONF}
     spark.conf.set("spark.sql.files.maxPartitionBytes", str(int(target_bytes)))
-    spark.conf.set("spark.sql.files.openCostInBytes", str(min(int(target_bytes), 1 << 20)))
+    # A small per-file cost lets many small files share one read partition.
+    spark.conf.set("spark.sql.files.openCostInBytes", str(max(int(target_bytes) // 128, 1)))
     spark.conf.set("spark.sql.files.minPartitionNum", "1")
     try:
         writer = spark.read.parquet(src).write.mode("errorifexists")
