@@ -3,9 +3,12 @@
 from cabsight.functions.aggregates import (
     exact_mean,
     exact_sum,
+    mean_from_scaled,
     mean_half_up,
     pct_half_up,
     round_half_up,
+    scaled_sum,
+    sum_from_scaled,
     sum_half_up,
 )
 from cabsight.functions.checks import (
@@ -33,7 +36,8 @@ from cabsight.functions.features import (
 __all__ = [
     "CHECK_NAMES", "day_type", "duration_seconds", "exact_mean", "exact_sum",
     "failed_checks", "fare_per_mile", "fare_per_mile_or_null", "is_long_expensive",
-    "is_occupied_fare", "is_valid", "is_weekend", "mean_half_up", "payment_label",
+    "is_occupied_fare", "is_valid", "is_weekend", "mean_from_scaled", "mean_half_up",
+    "payment_label", "scaled_sum", "sum_from_scaled",
     "pct_half_up", "pickup_dayofweek", "pickup_hour", "pickup_month", "round_half_up",
     "sum_half_up", "time_of_day", "tip_percentage", "trip_duration_minutes",
 ]

@@ -1,10 +1,15 @@
 """Exact aggregates with half-up rounding.
 
 Summing doubles gives an answer that depends on the order rows meet in, and so
-on how they are spread over tasks. Here each value is widened to a decimal,
-which holds every trip amount exactly, so sums and means are exact whatever the
-partitioning, and rounding to 2 places is a true half-up rounding of the exact
-mean. NaN in the input makes the result NaN, as a double sum would.
+on how they are spread over tasks. Here each value is first scaled to a whole
+number of ten-thousandths (``rint(x * 10_000)`` as a long, a cheap double
+operation that stays in generated code), so sums are exact integer sums and do
+not depend on partitioning. That is exact for every value with at most four
+decimal places (cents, hundredths of a mile, the 2-place per-trip ratios);
+values with more places are rounded to four first. Means and shares are then
+divided and rounded half up (away from zero) in decimal arithmetic, once per
+group. NaN or an infinite value in the input makes a sum or mean NaN, as a
+double sum would; a sum beyond about 9e14 fails instead of wrapping around.
 """
 
 from __future__ import annotations
@@ -13,32 +18,45 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Scale of the decimal a value is widened to before summing.
-EXACT_SCALE = 10
-_WIDE = T.DecimalType(38, EXACT_SCALE)
+# Values are summed as whole multiples of 1 / SCALE.
+SCALE = 10_000
+_LIMIT = 9.0e14
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _has_nan(c: Column) -> Column:
-    return F.max(F.isnan(c).cast("int")) == F.lit(1)
+def _bad(c: Column) -> Column:
+    return F.isnan(c) | (F.abs(c) >= F.lit(_LIMIT))
 
 
-def _widen(c: Column) -> Column:
-    return F.when(~F.isnan(c), c).cast(_WIDE)
+def _has_bad(c: Column) -> Column:
+    return F.max(_bad(c).cast("int")) == F.lit(1)
 
 
-def exact_sum(c: Column | str) -> Column:
-    """Exact decimal sum of a double column; NULL when every value is NULL."""
-    return F.sum(_widen(_col(c)))
+def _scaled(c: Column) -> Column:
+    return F.when(~_bad(c), F.rint(c * F.lit(float(SCALE))).cast("long"))
 
 
-def exact_mean(c: Column | str) -> Column:
-    """Exact decimal mean of a double column, skipping NULLs."""
-    x = _widen(_col(c))
-    return F.sum(x) / F.count(x)
+def _dec(c: Column, precision: int = 20) -> Column:
+    return c.cast(T.DecimalType(precision, 0))
+
+
+def scaled_sum(c: Column | str) -> Column:
+    """Exact sum in units of 1 / SCALE, as a long; partial sums of this kind can
+    be added up again in a later aggregate without losing exactness."""
+    return F.sum(_scaled(_col(c)))
+
+
+def scaled_to_decimal(total: Column | str) -> Column:
+    """A :func:`scaled_sum` back in the value's own units, as an exact decimal."""
+    return _dec(_col(total)) / F.lit(SCALE).cast(T.DecimalType(5, 0))
+
+
+def scaled_to_double(total: Column | str) -> Column:
+    """A :func:`scaled_sum` back in the value's own units, as a double."""
+    return scaled_to_decimal(total).cast("double")
 
 
 def round_half_up(c: Column | str, places: int = 2) -> Column:
@@ -46,23 +64,43 @@ def round_half_up(c: Column | str, places: int = 2) -> Column:
     return F.round(_col(c), places).cast("double")
 
 
-def sum_half_up(c: Column | str, places: int = 2) -> Column:
-    """Sum of a double column rounded half up; NaN if any input is NaN."""
+def mean_from_scaled(total: Column | str, count: Column | str, places: int = 2) -> Column:
+    """Rounded mean from a :func:`scaled_sum` and the count of summed values;
+    NULL when the count is 0."""
+    n = _col(count)
+    den = _dec(n * F.lit(SCALE), 24)
+    return F.when(n > 0, round_half_up(_dec(_col(total)) / den, places))
+
+
+def sum_from_scaled(total: Column | str, places: int = 2) -> Column:
+    """A :func:`scaled_sum` rounded half up to ``places`` decimals."""
+    return round_half_up(scaled_to_decimal(total), places)
+
+
+def exact_sum(c: Column | str) -> Column:
+    """Exact decimal sum; NULL when every value is NULL."""
+    return scaled_to_decimal(scaled_sum(c))
+
+
+def exact_mean(c: Column | str) -> Column:
+    """Exact decimal mean, skipping NULLs; NULL when there are no values."""
     x = _col(c)
-    return F.when(_has_nan(x), F.lit(float("nan"))).otherwise(round_half_up(exact_sum(x), places))
+    n = F.count(_scaled(x))
+    return F.when(n > 0, _dec(scaled_sum(x)) / _dec(n * F.lit(SCALE), 24))
 
 
-def mean_half_up(c: Column | str, places: int = 2) -> Column:
-    """Mean of a double column, skipping NULLs, rounded half up after averaging."""
+def sum_half_up(c: Column | str, places: int = 2) -> Column:
+    """Sum of a column rounded half up; NaN if any value is NaN or infinite."""
     x = _col(c)
-    return F.when(_has_nan(x), F.lit(float("nan"))).otherwise(round_half_up(exact_mean(x), places))
+    return F.when(_has_bad(x), F.lit(float("nan"))).otherwise(
+        sum_from_scaled(scaled_sum(x), places))
 
 
-def mean_seconds_as_minutes(seconds: Column | str, places: int = 2) -> Column:
-    """Mean of whole seconds, in minutes, rounded half up; exact, no double sum."""
-    s = _col(seconds)
-    total = F.sum(s).cast(T.DecimalType(28, 0))
-    return round_half_up(total / (F.count(s) * F.lit(60)).cast(T.DecimalType(20, 0)), places)
+def mean_half_up(c: Column | str, places: int = 2) -> Column:
+    """Mean of a column, skipping NULLs, rounded half up after averaging."""
+    x = _col(c)
+    return F.when(_has_bad(x), F.lit(float("nan"))).otherwise(
+        mean_from_scaled(scaled_sum(x), F.count(x), places))
 
 
 def pct_half_up(part: Column, whole: Column) -> Column:
@@ -77,14 +115,6 @@ def pct_half_up(part: Column, whole: Column) -> Column:
     return F.floor(num / den).cast("long") / F.lit(100.0)
 
 
-def mean_from_parts(total: Column | str, count: Column | str, places: int = 2) -> Column:
-    """Rounded mean from an exact decimal ``total`` and a ``count`` of values,
-    as produced by :func:`exact_sum` and ``count`` in an earlier aggregate;
-    NULL when the count is 0."""
-    n = _col(count)
-    return F.when(n > 0, round_half_up(_col(total) / n.cast(T.DecimalType(20, 0)), places))
-
-
 def minutes_from_parts(seconds: Column | str, count: Column | str, places: int = 2) -> Column:
     """Rounded mean in minutes from a total of whole seconds and a count."""
     n = _col(count)

@@ -16,7 +16,13 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabsight.functions.aggregates import exact_mean, exact_sum, mean_half_up, sum_half_up
+from cabsight.functions.aggregates import (
+    exact_mean,
+    mean_half_up,
+    scaled_sum,
+    scaled_to_double,
+    sum_half_up,
+)
 from cabsight.functions.checks import is_long_expensive, is_occupied_fare, is_valid
 from cabsight.functions.features import day_type
 from cabsight.operators.filters import filter_moving
@@ -179,13 +185,13 @@ def salted_stats(df: DataFrame, keys: Sequence[str], measures: Mapping[str, str]
     if not salts:
         return df.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("trip_count"),
-            *[exact_sum(col).cast("double").alias(name) for name, col in measures.items()])
+            *[scaled_to_double(scaled_sum(col)).alias(name) for name, col in measures.items()])
     salted = df.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(salts)))
     first = salted.groupBy(*keys, "_salt").agg(
         F.count(F.lit(1)).alias("_n"),
-        *[exact_sum(col).alias(name) for name, col in measures.items()],
+        *[scaled_sum(col).alias(name) for name, col in measures.items()],
     )
     return first.groupBy(*keys).agg(
         F.sum("_n").alias("trip_count"),
-        *[F.sum(name).cast("double").alias(name) for name in measures],
+        *[scaled_to_double(F.sum(name)).alias(name) for name in measures],
     )

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabsight.functions.aggregates import (
-    exact_sum,
-    mean_from_parts,
+    mean_from_scaled,
     mean_half_up,
     minutes_from_parts,
+    scaled_sum,
+    sum_from_scaled,
     sum_half_up,
 )
 from cabsight.operators.reports import salted_stats
@@ -37,14 +38,15 @@ def pickup_zone_stats(df: DataFrame, salts: int | None = 16) -> DataFrame:
 
 
 def _zone_parts(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Exact per-key parts: trips, fare, distance and tip-percentage sums."""
+    """Exact per-key parts: trips and scaled sums of fare, distance, tip
+    percentage and revenue, which later aggregates add up again exactly."""
     return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
-        exact_sum("fare_amount").alias("fare"),
-        exact_sum("trip_distance").alias("distance"),
-        exact_sum("tip_percentage").alias("tip_pct"),
+        scaled_sum("fare_amount").alias("fare"),
+        scaled_sum("trip_distance").alias("distance"),
+        scaled_sum("tip_percentage").alias("tip_pct"),
         F.count("tip_percentage").alias("n_tip_pct"),
-        exact_sum("total_amount").alias("revenue"))
+        scaled_sum("total_amount").alias("revenue"))
 
 
 def borough_flow_matrix(df: DataFrame, zones: DataFrame) -> DataFrame:
@@ -60,8 +62,8 @@ def borough_flow_matrix(df: DataFrame, zones: DataFrame) -> DataFrame:
         F.sum("n").alias("trip_count"), F.sum("fare").alias("fare"),
         F.sum("distance").alias("distance"))
     return (out.select("pickup_borough", "dropoff_borough", "trip_count",
-                       mean_from_parts("fare", "trip_count").alias("avg_fare"),
-                       mean_from_parts("distance", "trip_count").alias("avg_distance"))
+                       mean_from_scaled("fare", "trip_count").alias("avg_fare"),
+                       mean_from_scaled("distance", "trip_count").alias("avg_distance"))
             .orderBy(F.col("pickup_borough").asc_nulls_first(),
                      F.col("dropoff_borough").asc_nulls_first()))
 
@@ -73,14 +75,14 @@ def top_routes(df: DataFrame, k: int = 20) -> DataFrame:
     Expects ``duration_seconds``."""
     routes = df.groupBy("PULocationID", "DOLocationID").agg(
         F.count(F.lit(1)).alias("trip_count"),
-        exact_sum("fare_amount").alias("fare"),
+        scaled_sum("fare_amount").alias("fare"),
         F.sum("duration_seconds").alias("secs"),
         F.count("duration_seconds").alias("n_secs"))
     order = [F.col("trip_count").desc(), F.col("PULocationID").asc(), F.col("DOLocationID").asc()]
     top = routes.orderBy(*order).limit(k)
     return (top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                        "PULocationID", "DOLocationID", "trip_count",
-                       mean_from_parts("fare", "trip_count").alias("avg_fare"),
+                       mean_from_scaled("fare", "trip_count").alias("avg_fare"),
                        minutes_from_parts("secs", "n_secs").alias("avg_minutes"))
             .orderBy("rank"))
 
@@ -110,9 +112,9 @@ def service_zone_stats(df: DataFrame, zones: DataFrame) -> DataFrame:
         F.sum("tip_pct").alias("tip_pct"), F.sum("n_tip_pct").alias("n_tip_pct"),
         F.sum("distance").alias("distance"))
     return (out.select("service_zone", "trip_count",
-                       mean_from_parts("fare", "trip_count").alias("avg_fare"),
-                       mean_from_parts("tip_pct", "n_tip_pct").alias("avg_tip_pct"),
-                       mean_from_parts("distance", "trip_count").alias("avg_distance"))
+                       mean_from_scaled("fare", "trip_count").alias("avg_fare"),
+                       mean_from_scaled("tip_pct", "n_tip_pct").alias("avg_tip_pct"),
+                       mean_from_scaled("distance", "trip_count").alias("avg_distance"))
             .orderBy(F.col("service_zone").asc_nulls_first()))
 
 
@@ -124,7 +126,7 @@ def borough_daily_revenue(df: DataFrame, zones: DataFrame) -> DataFrame:
     out = joined.groupBy("pickup_date", "pickup_borough").agg(
         F.sum("n").alias("trip_count"), F.sum("revenue").alias("revenue"))
     return (out.select("pickup_date", "pickup_borough", "trip_count",
-                       F.round("revenue", 2).cast("double").alias("total_revenue"))
+                       sum_from_scaled("revenue").alias("total_revenue"))
             .orderBy("pickup_date", F.col("pickup_borough").asc_nulls_first()))
 
 
