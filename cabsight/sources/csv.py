@@ -46,8 +46,8 @@ _INT_SHAPE = r"^[+-]?[0-9]+$"
 _DOUBLE_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 _TS_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 ACCEPTED, REJECTED = "accepted", "rejected"
-# Blanks and double quotes around a field.
-_FIELD_WRAP = r'^[\s"]+|[\s"]+$'
+# Blanks and double quotes stripped from both ends of a field.
+_FIELD_WRAP = ' \t\n\r\f\u000b"'
 
 
 def _digits(text: Column, pos: int, length: int) -> Column:
@@ -98,16 +98,21 @@ def parse_trip_lines(lines: DataFrame, header: str = TRIP_FILE_HEADER) -> Parsed
     is the expected header.
     """
     columns = header.split(",")
-    lines = lines.dropDuplicates(["file_name", "line_no"])
+    lines = lines.dropDuplicates(["file_name", "line_no", "line"])
     text = F.regexp_replace(F.col("line"), r"\r$", "")
     skipped = text.rlike(r"^\s*$") | text.startswith("#") | (text == F.lit(header))
     data = lines.where(~skipped).withColumn("_fields", F.split(text, ",", -1))
-    # Three projections keep each step's expressions small: clean the fields,
-    # parse them, then check that every non-empty field parsed.
-    raw = [F.regexp_replace(F.get(F.col("_fields"), i), _FIELD_WRAP, "") for i in range(len(columns))]
-    cleaned = data.select("file_name", "line_no", "line",
-                          (F.size("_fields") == len(columns)).alias("_arity"),
-                          *[F.when(r != "", r).alias(f"_f{i}") for i, r in enumerate(raw)])
+    # Separate projections keep each step's expressions small and evaluate
+    # each one once: strip the fields, blank to NULL, parse, then check that
+    # every non-empty field parsed.
+    stripped = data.select(
+        "file_name", "line_no", "line", (F.size("_fields") == len(columns)).alias("_arity"),
+        *[F.btrim(F.get(F.col("_fields"), i), F.lit(_FIELD_WRAP)).alias(f"_r{i}")
+          for i in range(len(columns))])
+    cleaned = stripped.select(
+        "file_name", "line_no", "line", "_arity",
+        *[F.when(F.col(f"_r{i}") != "", F.col(f"_r{i}")).alias(f"_f{i}")
+          for i in range(len(columns))])
     parsed = cleaned.select(
         "file_name", "line_no", "line", "_arity",
         *[F.col(f"_f{i}") for i in range(len(columns))],
