@@ -41,6 +41,8 @@ def test_report_job_from_csv_and_rerun(spark, sf001, scratch):
                      reports.weekend_comparison(expected).collect(), True)
     assert same_rows(first.passenger_stats.collect(),
                      reports.passenger_stats(expected).collect(), True)
+    assert same_rows(first.payment_time_stats.collect(),
+                     reports.payment_time_stats(expected).collect(), True)
     assert first.processed_trips.count() == min(100_000, expected.count())
     assert os.path.isdir(f"{first.run_folder}/processed_trips/pickup_hour=8")
     second = run_trip_report(spark, f"{scratch}/in", f"{scratch}/out")
