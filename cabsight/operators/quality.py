@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabsight.functions.aggregates import pct_half_up
-from cabsight.functions.checks import CHECK_NAMES, check_passes, failed_checks, is_valid
+from cabsight.functions.checks import CHECK_NAMES, check_passes, failed_checks, is_invalid
 from cabsight.functions.features import duration_seconds
 
 
@@ -30,7 +30,7 @@ def data_quality_summary(df: DataFrame) -> DataFrame:
     counts = df.agg(
         F.count(F.lit(1)).alias("_rows"),
         *[F.count_if(~passes[n]).alias(n) for n in CHECK_NAMES],
-        F.count_if(~is_valid()).alias("any_check"))
+        F.count_if(is_invalid()).alias("any_check"))
     distinct_rows = df.distinct().agg(F.count(F.lit(1))).scalar()
     rows = counts.withColumn("repeated_row", F.col("_rows") - distinct_rows)
     names = list(CHECK_NAMES) + ["any_check", "repeated_row"]
@@ -49,7 +49,7 @@ def vendor_data_quality(df: DataFrame) -> DataFrame:
     held-and-forwarded records (flag exactly ``Y``) and re-sent copies."""
     out = df.groupBy("VendorID").agg(
         F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(~is_valid()).alias("invalid_rows"),
+        F.count_if(is_invalid()).alias("invalid_rows"),
         F.count_if(F.col("store_and_fwd_flag") == "Y").alias("forwarded_rows"),
         F.count_distinct("trip_id").alias("_ids"))
     return (out.select("VendorID", "raw_rows", "invalid_rows",

@@ -157,3 +157,10 @@ def test_odd_tables_keep_all_copies(spark, data_root):
     folder = os.path.join(data_root, "odd")
     raw = spark.read.parquet(f"{folder}/yellow_trips.parquet")
     assert tq.trip_dedup(spark, folder).count() == raw.select("trip_id").distinct().count()
+
+
+def test_validity_filter_reaches_the_scan(spark, sf001):
+    plan = rq.hourly_stats(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    for pushed in ("GreaterThan(passenger_count,0)", "LessThan(trip_distance,100.0)",
+                   "LessThan(fare_amount,500.0)", "LessThan(total_amount,600.0)"):
+        assert pushed in plan
