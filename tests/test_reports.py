@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import os
 
@@ -18,6 +20,13 @@ from cabsight.sources.tables import read_zones
 from tests.rows import trip, trips_df
 
 
+def plan_text(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
+
+
 def test_report_counts_add_up_to_valid_rows(spark, sf001):
     valid = valid_trips(spark, sf001).count()
     for report in (rq.hourly_stats, rq.passenger_stats, rq.payment_time_stats,
@@ -53,7 +62,7 @@ def test_zone_join_keeps_rows_and_broadcasts(spark, sf001):
     trips = valid_trips(spark, sf001)
     joined = join_zones(trips, read_zones(spark, sf001))
     assert joined.count() == trips.count()
-    plan = joined._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(joined)
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 
@@ -64,7 +73,7 @@ def test_zone_join_falls_back_when_lookup_is_large(spark, sf001):
 
 
 def test_parquet_scan_pushes_filters_and_prunes_columns(spark, sf001):
-    plan = tq.parquet_trip_scan(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(tq.parquet_trip_scan(spark, sf001))
     assert "PushedFilters: [IsNotNull(fare_amount)" in plan
     assert "GreaterThanOrEqual(fare_amount,50.0)" in plan
     read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
@@ -73,7 +82,7 @@ def test_parquet_scan_pushes_filters_and_prunes_columns(spark, sf001):
 
 def test_no_python_evaluation_in_reports(spark, sf001):
     for query in (rq.hourly_stats, iq.weekend_lift, zq.borough_flow_matrix, iq.peak_hours):
-        plan = query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        plan = plan_text(query(spark, sf001))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
@@ -160,7 +169,7 @@ def test_odd_tables_keep_all_copies(spark, data_root):
 
 
 def test_validity_filter_reaches_the_scan(spark, sf001):
-    plan = rq.hourly_stats(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(rq.hourly_stats(spark, sf001))
     for pushed in ("GreaterThan(passenger_count,0)", "LessThan(trip_distance,100.0)",
                    "LessThan(fare_amount,500.0)", "LessThan(total_amount,600.0)"):
         assert pushed in plan
