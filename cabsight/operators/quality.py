@@ -17,10 +17,15 @@ def with_reasons(df: DataFrame) -> DataFrame:
     return df.withColumn("reasons", failed_checks()).where(F.size("reasons") > 0)
 
 
-def dedup_trips(df: DataFrame, key: str = "trip_id") -> DataFrame:
-    """One row per ``key``: re-sent copies of a record are identical, so any
-    copy is kept. Copies are dropped in each task before the shuffle."""
-    return df.dropDuplicates([key])
+def dedup_trips(df: DataFrame, key: str = "trip_id", identical_copies: bool = True) -> DataFrame:
+    """One row per ``key``, dropping re-sent copies of a record.
+
+    Copies of a record are identical rows, so by default whole rows are
+    de-duplicated: a hash aggregate on all columns that drops copies within
+    each task before the shuffle and needs no sort. With
+    ``identical_copies=False`` any one row per ``key`` is kept instead.
+    """
+    return df.dropDuplicates() if identical_copies else df.dropDuplicates([key])
 
 
 def data_quality_summary(df: DataFrame) -> DataFrame:

@@ -6,13 +6,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cabsight.operators.quality import with_reasons
 from cabsight.plans.common import enriched_trips, raw_trips
 from cabsight.plans.hourly_merge import backfill_hourly_totals
 from cabsight.plans.ingest import ingest_trip_lines
 from cabsight.plans.monthly_load import load_trips_by_month, read_trip_table
-from cabsight.schema import ENRICHED_COLUMNS, TRIP_COLUMNS
+from cabsight.schema import ENRICHED_COLUMNS, TRIP_COLUMNS, TRIP_FILE_COLUMNS, column_type
 from cabsight.session import run_dir
 from cabsight.sources.sinks import compact_dataset, publish_run, write_partitioned
 from cabsight.sources.tables import read_csv_lines
@@ -58,3 +59,39 @@ def processed_trips_sample(spark: SparkSession, folder: str, limit: int = 100_00
     write_partitioned(enriched_trips(spark, folder), path, "pickup_hour", limit)
     return spark.read.parquet(path).select(
         *[F.col(c).cast("int") if c == "pickup_hour" else F.col(c) for c in ENRICHED_COLUMNS])
+
+
+def _csv_ingest_sql() -> str:
+    """DuckDB SQL of the accepted rows of :func:`csv_trip_ingest`."""
+    blanks = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11) || '\"'"
+    fields, values, checks = [], [], []
+    for i, name in enumerate(TRIP_FILE_COLUMNS):
+        fields.append(f"NULLIF(trim(f[{i + 1}], {blanks}), '') AS f{i}")
+        dtype = column_type(name)
+        x = f"f{i}"
+        if isinstance(dtype, T.IntegerType):
+            v = f"CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+') THEN TRY_CAST({x} AS INTEGER) END"
+        elif isinstance(dtype, T.DoubleType):
+            v = (f"CASE WHEN lower({x}) = 'nan' THEN CAST('nan' AS DOUBLE) WHEN regexp_full_match("
+                 f"{x}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST({x} AS DOUBLE) END")
+        elif isinstance(dtype, T.TimestampNTZType):
+            v = (f"CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} "
+                 f"[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') THEN "
+                 f"TRY_STRPTIME({x}, '%Y-%m-%d %H:%M:%S') END")
+        else:
+            v = x
+        values.append(f"{v} AS {name}")
+        checks.append(f"({x} IS NULL OR {name} IS NOT NULL)")
+    header = ",".join(TRIP_FILE_COLUMNS)
+    return f"""
+WITH l AS (SELECT DISTINCT file_name, line_no, line FROM trip_csv_lines),
+c AS (SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS text FROM l),
+d AS (SELECT file_name, line_no, string_split(text, ',') AS f FROM c
+      WHERE NOT (regexp_matches(text, '^\\s*$') OR starts_with(text, '#') OR text = '{header}')),
+g AS (SELECT file_name, line_no, len(f) AS arity, {', '.join(fields)} FROM d),
+p AS (SELECT *, {', '.join(values)} FROM g)
+SELECT file_name, line_no, {', '.join(TRIP_FILE_COLUMNS)} FROM p
+WHERE arity = {len(TRIP_FILE_COLUMNS)} AND {' AND '.join(checks)}"""
+
+
+CSV_TRIP_INGEST_SQL = _csv_ingest_sql()

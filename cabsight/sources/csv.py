@@ -62,7 +62,9 @@ def _parse_field(text: Column, dtype: T.DataType) -> Column:
         return (F.when(F.lower(text) == "nan", F.lit(float("nan")))
                 .when(text.rlike(_DOUBLE_SHAPE), text.try_cast("double")))
     if isinstance(dtype, T.TimestampNTZType):
-        return F.when(text.rlike(_TS_SHAPE), F.try_make_timestamp_ntz(
+        # make_timestamp would roll a 60th second into the next minute.
+        real = text.rlike(_TS_SHAPE) & (_digits(text, 18, 2) < 60)
+        return F.when(real, F.try_make_timestamp_ntz(
             _digits(text, 1, 4), _digits(text, 6, 2), _digits(text, 9, 2),
             _digits(text, 12, 2), _digits(text, 15, 2),
             F.substring(text, 18, 2).cast(T.DecimalType(8, 6))))
