@@ -11,13 +11,14 @@ the newest finished version.
 
 from __future__ import annotations
 
+from datetime import date, datetime, time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabsight.functions.aggregates import sum_half_up
 from cabsight.functions.checks import is_valid
 from cabsight.operators.quality import dedup_trips
-from cabsight.plans.monthly_load import pickup_month_key
 from cabsight.schema import PICKUP
 from cabsight.sources.sinks import latest_run, publish_run
 
@@ -50,12 +51,25 @@ def merge_hourly_batch(spark: SparkSession, batch: DataFrame, root: str) -> str:
     return publish_run(spark, root, {"totals": merged.coalesce(1)})
 
 
+def month_batch(trips: DataFrame, month_start: date) -> DataFrame:
+    """The records of one pickup month, as a range on the pickup time that the
+    Parquet scan uses to skip row groups of other months."""
+    nxt = date(month_start.year + month_start.month // 12, month_start.month % 12 + 1, 1)
+    ts = F.col(PICKUP)
+    return trips.where((ts >= F.lit(datetime.combine(month_start, time())))
+                       & (ts < F.lit(datetime.combine(nxt, time()))))
+
+
 def backfill_hourly_totals(spark: SparkSession, trips: DataFrame, root: str) -> DataFrame:
-    """Merge ``trips`` one pickup month at a time and return the final table."""
+    """Merge ``trips`` one pickup month at a time and return the final table.
+
+    The months present are found with one small aggregate; each month is then
+    delivered as its own batch."""
     months = [r[0] for r in trips.where(F.col(PICKUP).isNotNull())
-              .select(pickup_month_key().alias("m")).distinct().orderBy("m").collect()]
+              .select(F.trunc(F.to_date(PICKUP), "month").alias("m")).distinct()
+              .orderBy("m").collect()]
     for month in months:
-        merge_hourly_batch(spark, trips.where(pickup_month_key() == month), root)
+        merge_hourly_batch(spark, month_batch(trips, month), root)
     final = read_hourly_totals(spark, root)
     if final is None:
         return batch_totals(trips).orderBy(*KEYS)

@@ -17,6 +17,7 @@ from cabsight.plans import trip_queries as tq
 from cabsight.plans import zone_queries as zq
 from cabsight.plans.common import enrich_valid, enriched_trips, valid_trips
 from cabsight.sources.tables import read_zones
+from tests.conftest import same_rows
 from tests.rows import trip, trips_df
 
 
@@ -173,3 +174,12 @@ def test_validity_filter_reaches_the_scan(spark, sf001):
     for pushed in ("GreaterThan(passenger_count,0)", "LessThan(trip_distance,100.0)",
                    "LessThan(fare_amount,500.0)", "LessThan(total_amount,600.0)"):
         assert pushed in plan
+
+
+def test_partitioning_changes_no_answer(spark, sf001):
+    from cabsight.operators.layout import partition_trips
+    trips = enriched_trips(spark, sf001)
+    spread = partition_trips(trips, "pickup_hour", 16)
+    assert spread.rdd.getNumPartitions() == 16
+    assert same_rows(reports.hourly_stats(spread).collect(),
+                     reports.hourly_stats(trips).collect(), True)
