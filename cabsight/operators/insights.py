@@ -235,6 +235,29 @@ def dashboard_series(hourly: DataFrame, passengers: DataFrame) -> DataFrame:
     return by_hour.unionByName(fare).unionByName(party)
 
 
+def dashboard_series_from_trips(trips: DataFrame) -> DataFrame:
+    """The same table as :func:`dashboard_series`, straight from enriched trips
+    in one pass: one aggregate over two grouping sets (pickup hour, party size)
+    whose rows are then spread over the three panels."""
+    hour, party = F.col("pickup_hour"), F.col("passenger_count")
+    grouped = trips.groupingSets([[hour], [party]], hour, party).agg(
+        F.grouping("pickup_hour").alias("_by_party"),
+        F.count(F.lit(1)).cast("double").alias("_n"),
+        mean_half_up("fare_amount").alias("_fare"))
+    by_hour = (F.col("_by_party") == 0) & hour.isNotNull()
+    by_party = (F.col("_by_party") == 1) & party.isNotNull()
+
+    def panel(cond: Column, name: str, x: Column, value: Column) -> Column:
+        return F.when(cond, F.struct(F.lit(name).alias("panel"), x.cast("int").alias("x"),
+                                     value.cast("double").alias("value")))
+
+    return (grouped.select(F.explode(F.array(
+        panel(by_hour, "trips_by_hour", hour, F.col("_n")),
+        panel(by_hour, "avg_fare_by_hour", hour, F.col("_fare")),
+        panel(by_party, "trips_by_passengers", party, F.col("_n")))).alias("_p"))
+        .where(F.col("_p").isNotNull()).select("_p.*"))
+
+
 def weekend_pivot(comparison: DataFrame) -> DataFrame:
     """Weekday and weekend trip counts side by side for the four periods, from
     the weekend comparison report; 0 where a combination has no trips."""

@@ -133,9 +133,9 @@ FROM yellow_trips WHERE {q.VALID} GROUP BY PULocationID ORDER BY PULocationID"""
 
 
 def dashboard_series(spark: SparkSession, folder: str) -> DataFrame:
-    """Trips by hour, mean fare by hour and trips by party size, as one table."""
-    trips = enriched_trips(spark, folder)
-    return insights.dashboard_series(reports.hourly_stats(trips), reports.passenger_stats(trips))
+    """Trips by hour, mean fare by hour and trips by party size, as one table,
+    from one pass over the trips."""
+    return insights.dashboard_series_from_trips(enriched_trips(spark, folder))
 
 
 DASHBOARD_SERIES_SQL = f"""

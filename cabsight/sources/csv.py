@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabsight.schema import TRIP_FILE_COLUMNS, TRIP_FILE_HEADER, TRIP_SCHEMA, column_type
+from cabsight.schema import TRIP_FILE_HEADER, TRIP_SCHEMA, column_type
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -135,7 +135,3 @@ def parse_trip_lines(lines: DataFrame, header: str = TRIP_FILE_HEADER) -> Parsed
                     .select("file_name", (F.col("first_line") == F.lit(header)).alias("header_ok")))
     return ParsedLines(checked, accepted, rejected, file_headers)
 
-
-def expected_columns() -> tuple[str, ...]:
-    """Column names a trip file header must list, in order."""
-    return TRIP_FILE_COLUMNS

@@ -183,3 +183,10 @@ def test_partitioning_changes_no_answer(spark, sf001):
     assert spread.rdd.getNumPartitions() == 16
     assert same_rows(reports.hourly_stats(spread).collect(),
                      reports.hourly_stats(trips).collect(), True)
+
+
+def test_dashboard_one_pass_equals_report_based(spark, sf001):
+    trips = enriched_trips(spark, sf001)
+    two_reports = insights.dashboard_series(reports.hourly_stats(trips),
+                                            reports.passenger_stats(trips))
+    assert same_rows(insights.dashboard_series_from_trips(trips).collect(), two_reports.collect())
