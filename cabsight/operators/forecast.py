@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabsight.schema import PICKUP
+from cabsight.session import shared_dir
 
 
 def seasonal_demand_forecast(trips: DataFrame, weeks: int = 4,
@@ -17,12 +18,15 @@ def seasonal_demand_forecast(trips: DataFrame, weeks: int = 4,
     future clock do not move it. The forecast for each zone and hour is the
     mean count at that hour on the same weekday over the last ``weeks`` weeks
     (a week without trips counts 0). Everything is computed from one
-    aggregate per date, zone and hour.
+    aggregate per date, zone and hour, which is checkpointed to the session's
+    shared checkpoint folder so the trips are read once and the later steps
+    start from the saved counts.
     """
+    shared_dir(trips.sparkSession)
     counts = (trips.where(F.col(PICKUP).isNotNull())
               .groupBy(F.to_date(PICKUP).alias("pickup_date"), "PULocationID",
                        F.hour(PICKUP).alias("pickup_hour"))
-              .agg(F.count(F.lit(1)).alias("trips")))
+              .agg(F.count(F.lit(1)).alias("trips"))).checkpoint()
     daily = counts.groupBy("pickup_date").agg(F.sum("trips").alias("trips"))
     median = daily.agg(F.percentile_approx("trips", 0.5)).scalar()
     last_date = daily.where(F.col("trips") >= median * F.lit(min_day_share)).agg(

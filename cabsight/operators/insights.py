@@ -89,7 +89,8 @@ def party_size_share(df: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("trip_count"),
         mean_half_up("fare_amount").alias("avg_fare"),
         mean_half_up("trip_distance").alias("avg_distance"))
-    total = grouped.agg(F.sum("trip_count")).scalar()
+    # Three rows at most: the total is a window over the grouped rows.
+    total = F.sum("trip_count").over(Window.partitionBy())
     return (grouped.select("party", "trip_count",
                            pct_half_up(F.col("trip_count"), total).alias("share_pct"),
                            "avg_fare", "avg_distance")
@@ -109,26 +110,34 @@ def day_type_hourly_share(df: DataFrame) -> DataFrame:
 def weekend_lift(df: DataFrame) -> DataFrame:
     """Weekend against weekday volume per period, per observed calendar date.
 
-    Expects ``day_type``, ``time_of_day`` and ``pickup_date``. Trips are first
-    reduced to one row per day type, period and date; the distinct dates of
-    each day type are counted over that small table by scalar subqueries.
+    Expects ``day_type``, ``time_of_day`` and ``pickup_date``. One chain of
+    aggregates over a single read of the trips: trips per day type and date
+    (one column per period), then per day type (dates and trips per period),
+    then one row that is spread into the four periods.
     """
-    daily = df.groupBy("day_type", "time_of_day", "pickup_date").agg(
-        F.count(F.lit(1)).alias("n"))
-    weekday = F.col("day_type") == DAY_TYPES[0]
-    weekend = F.col("day_type") == DAY_TYPES[1]
-    wd_dates = daily.where(weekday).agg(F.count_distinct("pickup_date")).scalar()
-    we_dates = daily.where(weekend).agg(F.count_distinct("pickup_date")).scalar()
-    per_period = daily.groupBy("time_of_day").agg(
-        F.sum(F.when(weekday, F.col("n")).otherwise(0)).alias("weekday_trips"),
-        F.sum(F.when(weekend, F.col("n")).otherwise(0)).alias("weekend_trips"))
-    periods = _spine(df, "time_of_day", list(PERIODS), T.StringType())
-    out = periods.join(per_period, "time_of_day", "left").select(
-        "_order", "time_of_day",
-        F.coalesce("weekday_trips", F.lit(0)).cast("long").alias("weekday_trips"),
-        F.coalesce("weekend_trips", F.lit(0)).cast("long").alias("weekend_trips"),
-        wd_dates.cast("long").alias("weekday_dates"),
-        we_dates.cast("long").alias("weekend_dates"))
+    weekday, weekend = DAY_TYPES
+    per_date = df.groupBy("day_type", "pickup_date").agg(
+        *[F.count_if(F.col("time_of_day") == p).alias(p) for p in PERIODS])
+    per_type = per_date.groupBy("day_type").agg(
+        F.count(F.lit(1)).alias("dates"), *[F.sum(p).alias(p) for p in PERIODS])
+
+    def of(kind: str, col: str) -> Column:
+        return F.coalesce(F.max(F.when(F.col("day_type") == kind, F.col(col))), F.lit(0))
+
+    one = per_type.agg(
+        of(weekday, "dates").alias("wd"), of(weekend, "dates").alias("we"),
+        *[of(weekday, p).alias(f"wd_{p}") for p in PERIODS],
+        *[of(weekend, p).alias(f"we_{p}") for p in PERIODS])
+    rows = one.select("wd", "we", F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_order"), F.lit(p).alias("time_of_day"),
+                 F.col(f"wd_{p}").alias("weekday_trips"), F.col(f"we_{p}").alias("weekend_trips"))
+        for i, p in enumerate(PERIODS)])).alias("_p"))
+    out = rows.select(
+        "_p._order", "_p.time_of_day",
+        F.col("_p.weekday_trips").cast("long").alias("weekday_trips"),
+        F.col("_p.weekend_trips").cast("long").alias("weekend_trips"),
+        F.col("wd").cast("long").alias("weekday_dates"),
+        F.col("we").cast("long").alias("weekend_dates"))
     wpd = F.try_divide(F.col("weekday_trips").cast("double"), F.col("weekday_dates"))
     epd = F.try_divide(F.col("weekend_trips").cast("double"), F.col("weekend_dates"))
     return (out.withColumns({"weekday_per_date": wpd, "weekend_per_date": epd})

@@ -30,18 +30,24 @@ def dedup_trips(df: DataFrame, key: str = "trip_id", identical_copies: bool = Tr
 
 def data_quality_summary(df: DataFrame) -> DataFrame:
     """Rows failing each validity check, failing any, and repeated rows (equal
-    to an earlier row in every column), with their share of all rows."""
+    to an earlier row in every column), with their share of all rows.
+
+    One read and one shuffle: rows are first counted per distinct row (copies
+    collapse within each task before the shuffle), then the checks are
+    weighted by those counts in a final one-row aggregate.
+    """
     passes = check_passes()
-    counts = df.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count_if(~passes[n]).alias(n) for n in CHECK_NAMES],
-        F.count_if(is_invalid()).alias("any_check"))
-    distinct_rows = df.distinct().agg(F.count(F.lit(1))).scalar()
-    rows = counts.withColumn("repeated_row", F.col("_rows") - distinct_rows)
+    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    n = F.col("_copies")
+    counts = distinct.agg(
+        F.coalesce(F.sum(n), F.lit(0)).alias("_rows"),
+        *[F.coalesce(F.sum(F.when(~passes[c], n)), F.lit(0)).alias(c) for c in CHECK_NAMES],
+        F.coalesce(F.sum(F.when(is_invalid(), n)), F.lit(0)).alias("any_check"),
+        F.coalesce(F.sum(n - 1), F.lit(0)).alias("repeated_row"))
     names = list(CHECK_NAMES) + ["any_check", "repeated_row"]
-    long = rows.select("_rows", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("_order"), F.lit(n).alias("check"),
-                 F.col(n).cast("long").alias("failing_rows")) for i, n in enumerate(names)
+    long = counts.select("_rows", F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_order"), F.lit(c).alias("check"),
+                 F.col(c).cast("long").alias("failing_rows")) for i, c in enumerate(names)
     ])).alias("_c")).select("_rows", "_c.*")
     return (long.select("check", "failing_rows",
                         pct_half_up(F.col("failing_rows"), F.col("_rows")).alias("failing_pct"),
