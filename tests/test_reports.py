@@ -190,3 +190,15 @@ def test_dashboard_one_pass_equals_report_based(spark, sf001):
     two_reports = insights.dashboard_series(reports.hourly_stats(trips),
                                             reports.passenger_stats(trips))
     assert same_rows(insights.dashboard_series_from_trips(trips).collect(), two_reports.collect())
+
+
+def test_cached_subset_is_released(spark, sf001):
+    out = rq.cached_long_trip_summary(spark, sf001).first()
+    assert out.trip_count == out.recount
+    expected = valid_trips(spark, sf001).where(
+        (F.col("trip_distance") > 5) & (F.col("fare_amount") > 20))
+    assert out.trip_count == expected.count()
+    assert abs(out.mean_fare - expected.agg(F.avg("fare_amount")).first()[0]) < 1e-9
+    with reports.cached_trips(expected) as kept:
+        assert kept.is_cached
+    assert not expected.is_cached
