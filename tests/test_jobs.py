@@ -208,3 +208,23 @@ def test_invalid_reasons_are_written(spark, sf001):
     expected = with_reasons(raw_trips(spark, sf001)).select("trip_id", "reasons")
     assert same_rows(out.collect(), expected.collect())
     assert out.count() == raw_trips(spark, sf001).count() - valid_trips(spark, sf001).count()
+
+
+def test_csv_reader_with_inferred_types(spark, sf001, scratch):
+    from cabsight.sources.csv import read_trips_csv
+    raw = raw_trips(spark, sf001)
+    _export_csv(raw, f"{scratch}/in")
+    inferred = read_trips_csv(spark, f"{scratch}/in", schema=None)
+    assert dict(inferred.dtypes)["trip_distance"] == "double"
+    got = reports.hourly_stats(enrich_valid(inferred)).collect()
+    assert same_rows(got, reports.hourly_stats(enrich_valid(raw)).collect(), True)
+
+
+def test_csv_reader_checks_header_names(spark, scratch):
+    import pytest
+    from cabsight.sources.csv import read_trips_csv
+    # A made-up file whose header names the columns in another order.
+    with open(f"{scratch}/bad.csv", "w") as out:
+        out.write("VendorID,trip_id\n1,2\n")
+    with pytest.raises(Exception):
+        read_trips_csv(spark, f"{scratch}/bad.csv").collect()
