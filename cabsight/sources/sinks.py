@@ -23,16 +23,22 @@ def write_report(df: DataFrame, path: str) -> None:
 
 def write_partitioned(df: DataFrame, path: str, by: str | Sequence[str] = "pickup_hour",
                       limit: int | None = 100_000,
-                      order_by: Sequence[str] | None = None) -> None:
+                      order_by: Sequence[str] | None = None, limit_tasks: int = 8) -> None:
     """Write at most ``limit`` rows as Parquet, one folder per value of ``by``.
 
-    The capped rows (a bounded set) are regrouped by ``by`` before writing, so
-    each folder gets one file from one task. ``order_by`` makes the capped set
-    deterministic; without it, which rows are taken is unspecified.
+    Without ``order_by``, which rows are taken is unspecified, and the input is
+    first narrowed, without a shuffle, to ``limit_tasks`` tasks that each stop
+    reading once they have ``limit`` rows: however large the input, at most
+    ``limit_tasks * limit`` rows are read and moved to the one task that keeps
+    the first ``limit``. With ``order_by`` the smallest rows in that order are
+    kept (a distributed top-k). The capped rows are then regrouped by ``by``,
+    so each folder gets one file.
     """
     cols = [by] if isinstance(by, str) else list(by)
     if order_by:
         df = df.orderBy(*order_by)
+    elif limit is not None:
+        df = df.coalesce(limit_tasks)
     if limit is not None:
         df = df.limit(limit)
     df.repartition(*cols).write.mode("errorifexists").partitionBy(*cols).parquet(path)
