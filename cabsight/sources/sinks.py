@@ -31,8 +31,9 @@ def write_partitioned(df: DataFrame, path: str, by: str | Sequence[str] = "picku
     reading once they have ``limit`` rows: however large the input, at most
     ``limit_tasks * limit`` rows are read and moved to the one task that keeps
     the first ``limit``. With ``order_by`` the smallest rows in that order are
-    kept (a distributed top-k). The capped rows are then regrouped by ``by``,
-    so each folder gets one file.
+    kept (a distributed top-k). Rows are then rebalanced by ``by``: few files
+    per folder, and adaptive execution splits a large folder's rows over
+    several tasks instead of one.
     """
     cols = [by] if isinstance(by, str) else list(by)
     if order_by:
@@ -41,7 +42,7 @@ def write_partitioned(df: DataFrame, path: str, by: str | Sequence[str] = "picku
         df = df.coalesce(limit_tasks)
     if limit is not None:
         df = df.limit(limit)
-    df.repartition(*cols).write.mode("errorifexists").partitionBy(*cols).parquet(path)
+    df.hint("rebalance", *cols).write.mode("errorifexists").partitionBy(*cols).parquet(path)
 
 
 _COMPACTION_CONF = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes",
