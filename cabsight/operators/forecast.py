@@ -40,3 +40,49 @@ def seasonal_demand_forecast(trips: DataFrame, weeks: int = 4,
             .select(target.alias("forecast_date"), "PULocationID", "pickup_hour",
                     "forecast_trips", "weeks_with_trips")
             .orderBy("PULocationID", "pickup_hour"))
+
+
+def demand_anomalies(trips: DataFrame, weeks: int = 4, min_expected: float = 5.0,
+                     threshold: float = 3.0) -> DataFrame:
+    """Pickup zone and hour cells whose trips on a date deviate strongly from
+    the same weekday and hour over the ``weeks`` weeks before.
+
+    expected_trips is the mean count of those earlier weeks (a week without
+    trips counts 0) and z_score = (trip_count - expected) / max(stddev, 1),
+    with the population standard deviation of the earlier counts. Cells with
+    ``expected_trips >= min_expected`` and ``|z_score| >= threshold`` are
+    reported, including drops to zero trips. Only dates with a full history
+    inside the observed span are judged.
+
+    Each daily count is sent forward to the dates it is history for and summed
+    there, so the history needs one aggregate, and one join against the
+    actual counts, both over per-cell rows rather than trips.
+    """
+    counts = (trips.where(F.col(PICKUP).isNotNull())
+              .groupBy("PULocationID", F.hour(PICKUP).alias("pickup_hour"),
+                       F.to_date(PICKUP).alias("pickup_date"))
+              .agg(F.count(F.lit(1)).alias("trip_count")))
+    span = counts.agg(F.min("pickup_date").alias("lo"), F.max("pickup_date").alias("hi"))
+    first_judged = F.date_add(span.select("lo").scalar(), 7 * weeks)
+    last_judged = span.select("hi").scalar()
+    history = (counts.select("PULocationID", "pickup_hour", "trip_count",
+                             F.explode(F.sequence(F.lit(1), F.lit(weeks))).alias("_w"),
+                             "pickup_date")
+               .select("PULocationID", "pickup_hour", "trip_count",
+                       F.date_add("pickup_date", F.col("_w") * 7).alias("pickup_date"))
+               .groupBy("PULocationID", "pickup_hour", "pickup_date")
+               .agg(F.sum("trip_count").alias("_s"),
+                    F.sum(F.col("trip_count") * F.col("trip_count")).alias("_ss")))
+    judged = history.where((F.col("pickup_date") >= first_judged)
+                           & (F.col("pickup_date") <= last_judged))
+    joined = judged.join(counts, ["PULocationID", "pickup_hour", "pickup_date"], "left")
+    mean = F.col("_s") / F.lit(float(weeks))
+    var = F.col("_ss") / F.lit(float(weeks)) - mean * mean
+    spread = F.greatest(F.sqrt(F.greatest(var, F.lit(0.0))), F.lit(1.0))
+    actual = F.coalesce(F.col("trip_count"), F.lit(0)).cast("long")
+    return (joined.select("PULocationID", "pickup_date", "pickup_hour",
+                          actual.alias("trip_count"), mean.alias("expected_trips"),
+                          ((actual - mean) / spread).alias("z_score"))
+            .where((F.col("expected_trips") >= min_expected)
+                   & (F.abs(F.col("z_score")) >= threshold))
+            .orderBy("pickup_date", "PULocationID", "pickup_hour"))

@@ -59,3 +59,23 @@ def test_forecast_is_mean_of_same_weekday(spark, sf001):
                             & F.to_date("tpep_pickup_datetime").isin(
                                 *[target - timedelta(days=7 * w) for w in range(1, 5)])).count()
     assert rows[0].forecast_trips == same_slot / 4
+
+
+def test_demand_anomalies_brute_force(spark):
+    from datetime import datetime
+    from tests.rows import trip, trips_df
+    # Made-up history: zone 7 at 09:00 every Monday has 10 trips, then 40 on the
+    # fifth Monday and none on the sixth; zone 8 is steady at 6.
+    rows, i = [], 0
+    mondays = [datetime(2016, 1, 4, 9, 0) + timedelta(weeks=w) for w in range(6)]
+    for w, day in enumerate(mondays):
+        for zone, n in ((7, [10, 10, 10, 10, 40, 0][w]), (8, 6)):
+            for _ in range(n):
+                i += 1
+                rows.append(trip(trip_id=i, PULocationID=zone, tpep_pickup_datetime=day,
+                                 tpep_dropoff_datetime=day.replace(minute=20)))
+    out = [(r.PULocationID, r.pickup_date.day, r.trip_count, r.expected_trips)
+           for r in forecast.demand_anomalies(trips_df(spark, rows)).collect()]
+    # Fifth Monday (1 Feb): mean 10, sd 0 -> z = 30. Sixth (8 Feb): history
+    # 10, 10, 10, 40 -> mean 17.5, sd 12.99, z = -1.35, not flagged.
+    assert out == [(7, 1, 40, 10.0)]

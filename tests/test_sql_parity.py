@@ -9,6 +9,7 @@ import pytest
 
 from cabsight.plans import insight_queries as iq
 from cabsight.plans import jobs
+from cabsight.plans import model_queries as mq
 from cabsight.plans import quality_queries as qq
 from cabsight.plans import report_queries as rq
 from cabsight.plans import trip_queries as tq
@@ -17,6 +18,7 @@ from tests.conftest import duck_for, rows_of, same_rows
 
 # (query, its SQL, whether row order is part of the answer)
 CASES = {
+    "zone_demand_anomalies": (mq.zone_demand_anomalies, mq.ZONE_DEMAND_ANOMALIES_SQL, True),
     "csv_trip_ingest": (jobs.csv_trip_ingest, jobs.CSV_TRIP_INGEST_SQL, False),
     "valid_trips": (tq.valid_trips_query, tq.VALID_TRIPS_SQL, False),
     "occupied_fare_trips": (tq.occupied_fare_trips, tq.OCCUPIED_FARE_TRIPS_SQL, False),
