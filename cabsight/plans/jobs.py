@@ -12,7 +12,9 @@ from cabsight.operators.quality import with_reasons
 from cabsight.plans.common import enriched_trips, raw_trips
 from cabsight.plans.hourly_merge import backfill_hourly_totals
 from cabsight.plans.ingest import ingest_trip_lines
+from cabsight.plans.sql_text import features_cte
 from cabsight.plans.monthly_load import load_trips_by_month, read_trip_table
+from cabsight.plans.report_job import run_trip_report
 from cabsight.schema import ENRICHED_COLUMNS, TRIP_COLUMNS, TRIP_FILE_COLUMNS, column_type
 from cabsight.session import run_dir
 from cabsight.sources.sinks import compact_dataset, publish_run, write_partitioned
@@ -95,3 +97,17 @@ WHERE arity = {len(TRIP_FILE_COLUMNS)} AND {' AND '.join(checks)}"""
 
 
 CSV_TRIP_INGEST_SQL = _csv_ingest_sql()
+
+
+def trip_report_job_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    """The report job over the stored Parquet trip table instead of CSV files:
+    the same four reports and capped trip dataset, returned as the enriched
+    valid trips."""
+    base = run_dir(spark, "trip_report_job_parquet")
+    return run_trip_report(spark, f"{folder.rstrip('/')}/yellow_trips.parquet", base,
+                           source_format="parquet").enriched
+
+
+# The enriched valid trips the Parquet report job returns, as DuckDB SQL.
+TRIP_REPORT_JOB_PARQUET_SQL = (
+    f"WITH {features_cte()} SELECT {', '.join(ENRICHED_COLUMNS)} FROM t")

@@ -18,6 +18,8 @@ from tests.conftest import duck_for, rows_of, same_rows
 
 # (query, its SQL, whether row order is part of the answer)
 CASES = {
+    "trip_report_job_parquet": (jobs.trip_report_job_parquet, jobs.TRIP_REPORT_JOB_PARQUET_SQL,
+                                False),
     "zone_demand_anomalies": (mq.zone_demand_anomalies, mq.ZONE_DEMAND_ANOMALIES_SQL, True),
     "csv_trip_ingest": (jobs.csv_trip_ingest, jobs.CSV_TRIP_INGEST_SQL, False),
     "valid_trips": (tq.valid_trips_query, tq.VALID_TRIPS_SQL, False),
