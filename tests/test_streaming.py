@@ -66,3 +66,19 @@ def test_window_counts_drop_only_late_rows(spark, scratch):
     assert rows[start + timedelta(days=5)] == (1, 10.0)
     assert rows[start + timedelta(days=4, hours=23)] == (1, 10.0)
     assert all(ts.year == 2016 for ts in rows)
+
+
+def test_window_counts_restart_does_not_double_count(spark, sf001, scratch):
+    from cabsight.functions.checks import is_valid
+    from pyspark.sql import functions as F
+    raw = raw_trips(spark, sf001)
+    src, sink, ckpt = f"{scratch}/in", f"{scratch}/sink", f"{scratch}/ckpt"
+    _arrive(spark, raw, src)
+    stream_window_counts(spark, src, sink, ckpt)
+    first = read_stream_report(spark, sink, "windows").collect()
+    stream_window_counts(spark, src, sink, ckpt)
+    assert same_rows(read_stream_report(spark, sink, "windows").collect(), first)
+    ts = F.col("tpep_pickup_datetime")
+    eligible = raw.where(is_valid() & (ts >= F.lit("2016-01-01").cast("timestamp_ntz"))
+                         & (ts < F.lit("2016-07-01").cast("timestamp_ntz")))
+    assert sum(r.trip_count for r in first) == eligible.count()
