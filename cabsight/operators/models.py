@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,35 +48,51 @@ class TrainedRegression:
     report: DataFrame
 
 
-FARE_FEATURES = ("trip_distance", "trip_minutes", "pickup_hour", "pickup_dayofweek",
-                 "PULocationID", "DOLocationID", "rate_code")
+def _category(col: str, limit: int = 10_000) -> Column:
+    """A non-negative integer code for one-hot encoding; anything else is 0."""
+    c = F.col(col)
+    return F.when(c.between(0, limit), c).otherwise(F.lit(0))
 
 
 def fare_features(df: DataFrame) -> DataFrame:
-    """Model inputs of a trip: distance, wall-clock minutes, pickup hour and day
-    of week, both zone ids, and the rate code (-1 when NULL)."""
+    """Model inputs of a trip: distance, wall-clock minutes (clipped to 0-240 so
+    meters left running for days do not dominate a linear fit), pickup hour and
+    day of week, both zone ids, and the rate code (0 when NULL)."""
+    minutes = duration_seconds() / F.lit(60.0)
     return df.select(
         "trip_id", F.col("fare_amount").alias("label"), "trip_distance",
-        (duration_seconds() / F.lit(60.0)).alias("trip_minutes"),
+        F.least(F.greatest(minutes, F.lit(0.0)), F.lit(240.0)).alias("trip_minutes"),
         F.hour("tpep_pickup_datetime").alias("pickup_hour"),
         F.dayofweek("tpep_pickup_datetime").alias("pickup_dayofweek"),
-        "PULocationID", "DOLocationID",
-        F.coalesce(F.col("RateCodeID"), F.lit(-1)).alias("rate_code"))
+        _category("PULocationID").alias("pickup_zone"),
+        _category("DOLocationID").alias("dropoff_zone"),
+        F.coalesce(_category("RateCodeID", 99), F.lit(0)).alias("rate_code"))
 
 
-def train_fare_model(trips: DataFrame, model_path: str, max_iter: int = 20,
-                     max_depth: int = 5, seed: int = 7) -> TrainedRegression:
-    """Fit gradient-boosted trees estimating fare_amount on the training rows of
-    ``trips`` (valid, both times present), save the model to ``model_path``
-    and report held-out errors; test rows are never used for fitting."""
+_FARE_CATEGORIES = ("pickup_hour", "pickup_dayofweek", "pickup_zone", "dropoff_zone", "rate_code")
+
+
+def train_fare_model(trips: DataFrame, model_path: str) -> TrainedRegression:
+    """Fit a linear fare model (distance, minutes, and one-hot hour, weekday,
+    zones and rate code) on the training rows of ``trips`` (valid, both times
+    present), save it to ``model_path`` and report held-out errors; test rows
+    are never used for fitting.
+
+    The normal-equation solver needs a single distributed pass that sums the
+    feature Gram matrix, so training cost grows linearly with the trips.
+    """
     rows = fare_features(trips.where(F.col("tpep_pickup_datetime").isNotNull()
                                      & F.col("tpep_dropoff_datetime").isNotNull()))
     train = rows.where(~is_test_row())
     test = rows.where(is_test_row())
-    assembler = VectorAssembler(inputCols=list(FARE_FEATURES), outputCol="features")
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter,
-                       maxDepth=max_depth, maxBins=64, seed=seed)
-    model = Pipeline(stages=[assembler, gbt]).fit(train)
+    encoded = [f"{c}_vec" for c in _FARE_CATEGORIES]
+    stages = [
+        OneHotEncoder(inputCols=list(_FARE_CATEGORIES), outputCols=encoded, handleInvalid="keep"),
+        VectorAssembler(inputCols=["trip_distance", "trip_minutes", *encoded],
+                        outputCol="features"),
+        LinearRegression(featuresCol="features", labelCol="label", solver="normal"),
+    ]
+    model = Pipeline(stages=stages).fit(train)
     model.write().save(model_path)
     mean_label = train.agg(F.avg("label")).scalar()
     return TrainedRegression(model, regression_report(model.transform(test), "label", mean_label))
@@ -92,28 +108,26 @@ def tip_features(trips: DataFrame, zones: DataFrame) -> DataFrame:
         "trip_id", F.col("tip_amount").alias("label"), "fare_amount",
         F.hour("tpep_pickup_datetime").alias("pickup_hour"),
         F.dayofweek("tpep_pickup_datetime").alias("pickup_dayofweek"),
-        "passenger_count",
+        _category("passenger_count", 9).alias("passenger_count"),
         F.coalesce("pickup_borough", F.lit("none")).alias("pickup_borough"),
         F.coalesce("dropoff_borough", F.lit("none")).alias("dropoff_borough"))
 
 
-def train_tip_model(trips: DataFrame, zones: DataFrame, model_path: str, max_iter: int = 20,
-                    max_depth: int = 5, seed: int = 7) -> TrainedRegression:
-    """Fit gradient-boosted trees predicting the tip of card-paid trips, save
-    the model and report held-out errors against predicting the mean tip."""
+def train_tip_model(trips: DataFrame, zones: DataFrame, model_path: str) -> TrainedRegression:
+    """Fit a linear tip model for card-paid trips (fare, and one-hot hour,
+    weekday, party size and boroughs) in one distributed pass, save it and
+    report held-out errors against predicting the mean tip."""
     rows = tip_features(trips, zones)
     train = rows.where(~is_test_row())
     test = rows.where(is_test_row())
+    categories = ["pickup_hour", "pickup_dayofweek", "passenger_count", "pu_idx", "do_idx"]
+    encoded = [f"{c}_vec" for c in categories]
     stages = [
         StringIndexer(inputCols=["pickup_borough", "dropoff_borough"],
                       outputCols=["pu_idx", "do_idx"], handleInvalid="keep"),
-        OneHotEncoder(inputCols=["pu_idx", "do_idx"], outputCols=["pu_vec", "do_vec"],
-                      handleInvalid="keep"),
-        VectorAssembler(inputCols=["fare_amount", "pickup_hour", "pickup_dayofweek",
-                                   "passenger_count", "pu_vec", "do_vec"],
-                        outputCol="features", handleInvalid="keep"),
-        GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter,
-                     maxDepth=max_depth, seed=seed),
+        OneHotEncoder(inputCols=categories, outputCols=encoded, handleInvalid="keep"),
+        VectorAssembler(inputCols=["fare_amount", *encoded], outputCol="features"),
+        LinearRegression(featuresCol="features", labelCol="label", solver="normal"),
     ]
     model = Pipeline(stages=stages).fit(train)
     model.write().save(model_path)
