@@ -60,7 +60,7 @@ def test_processed_sample_is_capped_subset(spark, sf001):
 
 
 def _python_parse(lines):
-    """Brute-force reference parser for the line rules."""
+    """Brute-force line parser written from the line rules, for comparison."""
     import re
     cols = TRIP_FILE_HEADER.split(",")
     ints = {"VendorID", "passenger_count", "RateCodeID", "payment_type", "PULocationID",
@@ -104,7 +104,7 @@ def _python_parse(lines):
     return accepted, rejected
 
 
-def test_line_parser_matches_reference_rules(spark, data_root):
+def test_line_parser_matches_brute_force(spark, data_root):
     for table_set in ("sf0.01", "odd"):
         lines = spark.read.parquet(f"{data_root}/{table_set}/trip_csv_lines.parquet")
         rows = [tuple(r) for r in lines.select("file_name", "line_no", "line").collect()]
