@@ -32,9 +32,16 @@ def pickup_month(ts: Column | str = PICKUP) -> Column:
     return F.month(_col(ts))
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds from ``start`` to ``end``. For wall-clock times this is
+    plain calendar arithmetic, the same in every session time zone (also for
+    times that a zone skips or repeats when its clocks change)."""
+    return (end - start).cast("interval second").cast("long")
+
+
 def duration_seconds(pickup: Column | str = PICKUP, dropoff: Column | str = DROPOFF) -> Column:
     """Whole wall-clock seconds from pickup to drop-off; may be zero or negative."""
-    return F.timestamp_diff("SECOND", _col(pickup), _col(dropoff))
+    return seconds_between(_col(pickup), _col(dropoff))
 
 
 def trip_duration_minutes(pickup: Column | str = PICKUP,

@@ -12,7 +12,7 @@ from cabsight.operators.quality import with_reasons
 from cabsight.plans.common import enriched_trips, raw_trips
 from cabsight.plans.hourly_merge import backfill_hourly_totals
 from cabsight.plans.ingest import ingest_trip_lines
-from cabsight.plans.sql_text import features_cte
+from cabsight.plans.sql_text import VALID, features_cte, sum2
 from cabsight.plans.monthly_load import load_trips_by_month, read_trip_table
 from cabsight.plans.report_job import run_trip_report
 from cabsight.schema import ENRICHED_COLUMNS, TRIP_COLUMNS, TRIP_FILE_COLUMNS, column_type
@@ -111,3 +111,31 @@ def trip_report_job_parquet(spark: SparkSession, folder: str) -> DataFrame:
 # The enriched valid trips the Parquet report job returns, as DuckDB SQL.
 TRIP_REPORT_JOB_PARQUET_SQL = (
     f"WITH {features_cte()} SELECT {', '.join(ENRICHED_COLUMNS)} FROM t")
+
+# What the CSV report job returns: the same enriched valid trips.
+TRIP_REPORT_JOB_SQL = TRIP_REPORT_JOB_PARQUET_SQL
+
+MONTHLY_TRIP_LOAD_SQL = (
+    f"SELECT DISTINCT {', '.join(TRIP_COLUMNS)}, strftime(tpep_pickup_datetime, '%Y-%m') "
+    "AS pickup_ym FROM yellow_trips WHERE tpep_pickup_datetime IS NOT NULL")
+
+HOURLY_STATS_MERGE_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM yellow_trips
+           WHERE {VALID} AND tpep_pickup_datetime IS NOT NULL)
+SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date,
+  CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour, COUNT(*) AS trip_count,
+  {sum2('total_amount')} AS total_revenue, {sum2('tip_amount')} AS total_tips
+FROM d GROUP BY 1, 2 ORDER BY 1, 2"""
+
+INVALID_TRIP_REASONS_SQL = """
+SELECT trip_id, list_filter([
+    CASE WHEN NOT COALESCE(passenger_count > 0 AND passenger_count <= 6, FALSE)
+         THEN 'passenger_count' END,
+    CASE WHEN NOT COALESCE(trip_distance > 0 AND trip_distance < 100
+                           AND NOT isnan(trip_distance), FALSE) THEN 'trip_distance' END,
+    CASE WHEN NOT COALESCE(fare_amount > 0 AND fare_amount < 500, FALSE) THEN 'fare_amount' END,
+    CASE WHEN NOT COALESCE(total_amount > 0 AND total_amount < 600, FALSE)
+         THEN 'total_amount' END], lambda x: x IS NOT NULL) AS reasons
+FROM yellow_trips WHERE len(reasons) > 0"""
+
+COMPACT_TRIP_FILES_SQL = f"SELECT {', '.join(TRIP_COLUMNS)} FROM yellow_trips"

@@ -18,9 +18,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cabsight.functions.aggregates import mean_half_up, sum_half_up
 from cabsight.functions.checks import is_valid
+from cabsight.functions.features import seconds_between
 from cabsight.operators.reports import sort_report
 from cabsight.plans.common import enrich_valid
-from cabsight.schema import PICKUP, TRIP_SCHEMA
+from cabsight.plans.sql_text import VALID, features_cte, sum2
+from cabsight.schema import ENRICHED_COLUMNS, PICKUP, TRIP_SCHEMA
 from cabsight.session import new_run_id, run_dir
 from cabsight.sources.sinks import latest_run, publish_run
 
@@ -35,7 +37,7 @@ def _epoch() -> Column:
 def wallclock_instant(ts: Column) -> Column:
     """A wall-clock time as the instant with the same UTC reading, for event-time
     operators that need an instant; independent of the session time zone."""
-    return F.timestamp_seconds(F.timestamp_diff("SECOND", _epoch(), ts))
+    return F.timestamp_seconds(seconds_between(_epoch(), ts))
 
 
 def instant_wallclock(ts: Column) -> Column:
@@ -208,3 +210,17 @@ _WINDOW_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampNTZType()),
     T.StructField("window_end", T.TimestampNTZType()),
     T.StructField("trip_count", T.LongType()), T.StructField("revenue", T.DoubleType())])
+
+
+# What the three streams return over a table delivered as one file, as DuckDB
+# SQL: every valid row, the hourly report, and every eligible row per window.
+STREAM_ENRICHED_TRIPS_SQL = (f"WITH {features_cte()} SELECT {', '.join(ENRICHED_COLUMNS)} "
+                             "FROM t")
+STREAM_WINDOW_COUNTS_SQL = f"""
+SELECT date_trunc('hour', tpep_pickup_datetime) AS window_start,
+  date_trunc('hour', tpep_pickup_datetime) + INTERVAL 1 HOUR AS window_end,
+  COUNT(*) AS trip_count, {sum2('total_amount')} AS revenue
+FROM yellow_trips
+WHERE {VALID} AND tpep_pickup_datetime >= TIMESTAMP '2016-01-01 00:00:00'
+  AND tpep_pickup_datetime < TIMESTAMP '2016-07-01 00:00:00'
+GROUP BY 1, 2 ORDER BY 1"""

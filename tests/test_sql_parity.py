@@ -14,10 +14,20 @@ from cabsight.plans import quality_queries as qq
 from cabsight.plans import report_queries as rq
 from cabsight.plans import trip_queries as tq
 from cabsight.plans import zone_queries as zq
+from cabsight.streaming import jobs as streams
 from tests.conftest import duck_for, rows_of, same_rows
 
 # (query, its SQL, whether row order is part of the answer)
 CASES = {
+    "monthly_trip_load": (jobs.monthly_trip_load, jobs.MONTHLY_TRIP_LOAD_SQL, False),
+    "hourly_stats_merge": (jobs.hourly_stats_merge, jobs.HOURLY_STATS_MERGE_SQL, True),
+    "invalid_trip_reasons": (jobs.invalid_trip_reasons, jobs.INVALID_TRIP_REASONS_SQL, False),
+    "compact_trip_files": (jobs.compact_trip_files, jobs.COMPACT_TRIP_FILES_SQL, False),
+    "stream_enriched_trips": (streams.enriched_stream_result, streams.STREAM_ENRICHED_TRIPS_SQL,
+                              False),
+    "stream_hourly_stats": (streams.hourly_stream_result, rq.HOURLY_STATS_SQL, True),
+    "stream_window_counts": (streams.window_stream_result, streams.STREAM_WINDOW_COUNTS_SQL,
+                             True),
     "trip_report_job_parquet": (jobs.trip_report_job_parquet, jobs.TRIP_REPORT_JOB_PARQUET_SQL,
                                 False),
     "zone_demand_anomalies": (mq.zone_demand_anomalies, mq.ZONE_DEMAND_ANOMALIES_SQL, True),
