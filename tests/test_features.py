@@ -124,3 +124,16 @@ def test_pickup_range_is_half_open(spark):
     kept = filter_pickup_range(trips_df(spark, rows), "2016-02-01 00:00:00",
                                "2016-03-01 00:00:00")
     assert [r.trip_id for r in kept.collect()] == [1]
+
+
+def test_duration_ignores_session_zone_clock_changes(spark):
+    # 02:30 does not exist in New York on 13 March 2016; wall-clock arithmetic
+    # still gives 40 minutes.
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        f = features(spark, tpep_pickup_datetime=datetime(2016, 3, 13, 2, 30),
+                     tpep_dropoff_datetime=datetime(2016, 3, 13, 3, 10))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert f["trip_duration_minutes"] == 40.0
