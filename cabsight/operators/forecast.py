@@ -56,12 +56,14 @@ def demand_anomalies(trips: DataFrame, weeks: int = 4, min_expected: float = 5.0
 
     Each daily count is sent forward to the dates it is history for and summed
     there, so the history needs one aggregate, and one join against the
-    actual counts, both over per-cell rows rather than trips.
+    actual counts, both over per-cell rows rather than trips. The per-cell
+    counts are checkpointed, so the trips are read once.
     """
+    shared_dir(trips.sparkSession)
     counts = (trips.where(F.col(PICKUP).isNotNull())
               .groupBy("PULocationID", F.hour(PICKUP).alias("pickup_hour"),
                        F.to_date(PICKUP).alias("pickup_date"))
-              .agg(F.count(F.lit(1)).alias("trip_count")))
+              .agg(F.count(F.lit(1)).alias("trip_count"))).checkpoint()
     span = counts.agg(F.min("pickup_date").alias("lo"), F.max("pickup_date").alias("hi"))
     first_judged = F.date_add(span.select("lo").scalar(), 7 * weeks)
     last_judged = span.select("hi").scalar()

@@ -221,8 +221,9 @@ def busiest_keys(df: DataFrame, keys: Sequence[str], k: int = 10) -> DataFrame:
     total = counts.agg(F.sum("trip_count")).scalar()
     top = counts.orderBy(F.col("trip_count").desc(), *[F.col(c).asc() for c in keys]).limit(k)
     order = Window.orderBy(F.col("trip_count").desc(), *[F.col(c).asc() for c in keys])
-    return (top.select(F.row_number().over(order).cast("int").alias("rank"), *keys,
-                       "trip_count", pct_half_up(F.col("trip_count"), total).alias("share_pct"))
+    return (top.withColumn("_total", total)
+            .select(F.row_number().over(order).cast("int").alias("rank"), *keys, "trip_count",
+                    pct_half_up(F.col("trip_count"), F.col("_total")).alias("share_pct"))
             .orderBy("rank"))
 
 

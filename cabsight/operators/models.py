@@ -26,11 +26,11 @@ def is_test_row(trip_id: str = "trip_id", every: int = 10) -> Column:
     return F.pmod(F.col(trip_id), F.lit(every)) == 0
 
 
-def regression_report(scored: DataFrame, label: str, baseline: Column) -> DataFrame:
+def regression_report(scored: DataFrame, label: str, baseline: float) -> DataFrame:
     """One row: test_rows, baseline_rmse (predicting ``baseline``), rmse of
     ``prediction``, and r2 = 1 - rmse^2 / variance of the test labels."""
     err = F.col("prediction") - F.col(label)
-    base = baseline - F.col(label)
+    base = F.lit(baseline) - F.col(label)
     out = scored.agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.sqrt(F.avg(base * base)).alias("baseline_rmse"),
@@ -94,7 +94,7 @@ def train_fare_model(trips: DataFrame, model_path: str) -> TrainedRegression:
     ]
     model = Pipeline(stages=stages).fit(train)
     model.write().save(model_path)
-    mean_label = train.agg(F.avg("label")).scalar()
+    mean_label = train.agg(F.avg("label")).first()[0]
     return TrainedRegression(model, regression_report(model.transform(test), "label", mean_label))
 
 
@@ -131,7 +131,7 @@ def train_tip_model(trips: DataFrame, zones: DataFrame, model_path: str) -> Trai
     ]
     model = Pipeline(stages=stages).fit(train)
     model.write().save(model_path)
-    mean_label = train.agg(F.avg("label")).scalar()
+    mean_label = train.agg(F.avg("label")).first()[0]
     return TrainedRegression(model, regression_report(model.transform(test), "label", mean_label))
 
 
