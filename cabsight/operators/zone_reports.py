@@ -20,7 +20,7 @@ from cabsight.functions.aggregates import (
     sum_half_up,
 )
 from cabsight.operators.reports import salted_stats
-from cabsight.operators.zones import sized_lookup, zone_attributes
+from cabsight.operators.zones import fits_broadcast, sized_lookup, zone_attributes
 
 
 def pickup_zone_stats(df: DataFrame, salts: int | None = 16) -> DataFrame:
@@ -53,9 +53,11 @@ def borough_flow_matrix(df: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips, mean fare and mean distance per pickup and drop-off borough pair
     (NULL borough for a zone id without a lookup row)."""
     parts = _zone_parts(df, ["PULocationID", "DOLocationID"])
-    pu = sized_lookup(zone_attributes(zones, "pickup").select("_zone_key", "pickup_borough"))
+    fits = fits_broadcast(zones)
+    pu = sized_lookup(zone_attributes(zones, "pickup").select("_zone_key", "pickup_borough"),
+                      fits=fits)
     do = sized_lookup(zone_attributes(zones, "dropoff").select(
-        F.col("_zone_key").alias("_do_key"), "dropoff_borough"))
+        F.col("_zone_key").alias("_do_key"), "dropoff_borough"), fits=fits)
     joined = (parts.join(pu, parts["PULocationID"] == pu["_zone_key"], "left")
               .join(do, parts["DOLocationID"] == do["_do_key"], "left"))
     out = joined.groupBy("pickup_borough", "dropoff_borough").agg(

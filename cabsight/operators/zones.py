@@ -19,9 +19,15 @@ def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) ->
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def sized_lookup(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when its size is within ``max_rows`` rows."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+def sized_lookup(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                 fits: bool | None = None) -> DataFrame:
+    """``df`` marked for broadcast when its size is within ``max_rows`` rows.
+
+    ``fits`` passes the result of an earlier :func:`fits_broadcast` on the same
+    lookup, so a query joining it twice checks it once."""
+    if fits is None:
+        fits = fits_broadcast(df, max_rows)
+    return F.broadcast(df) if fits else df
 
 
 def zone_attributes(zones: DataFrame, prefix: str) -> DataFrame:
@@ -37,12 +43,13 @@ def zone_attributes(zones: DataFrame, prefix: str) -> DataFrame:
 
 def join_zones(df: DataFrame, zones: DataFrame, key: str = "PULocationID",
                prefix: str = "pickup", how: str = "left",
-               max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+               max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+               fits: bool | None = None) -> DataFrame:
     """Add ``<prefix>_borough``, ``<prefix>_zone`` and ``<prefix>_service_zone``
     from the zone whose LocationID equals ``key``.
 
     LocationID must be unique in ``zones``, so the row count is unchanged; with
     ``how="left"`` trips without a zone keep NULL attributes.
     """
-    lookup = sized_lookup(zone_attributes(zones, prefix), max_broadcast_rows)
+    lookup = sized_lookup(zone_attributes(zones, prefix), max_broadcast_rows, fits)
     return df.join(lookup, df[key] == lookup["_zone_key"], how).drop("_zone_key")

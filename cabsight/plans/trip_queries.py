@@ -16,7 +16,7 @@ from cabsight.operators.filters import (
 )
 from cabsight.operators.quality import clock_fault_trips, dedup_trips, implausible_speed_trips
 from cabsight.operators.reports import preview_trips
-from cabsight.operators.zones import join_zones
+from cabsight.operators.zones import fits_broadcast, join_zones
 from cabsight.plans import sql_text as q
 from cabsight.plans.common import enriched_trips, raw_trips, valid_trips
 from cabsight.schema import ENRICHED_COLUMNS, FEATURE_COLUMNS, TRIP_COLUMNS
@@ -119,8 +119,9 @@ def zone_enriched_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid trip with its pickup and drop-off borough, zone and service zone."""
     zones = read_zones(spark, folder)
     trips = valid_trips(spark, folder).select("trip_id", "PULocationID", "DOLocationID")
-    joined = join_zones(join_zones(trips, zones, "PULocationID", "pickup"), zones,
-                        "DOLocationID", "dropoff")
+    fits = fits_broadcast(zones)
+    joined = join_zones(join_zones(trips, zones, "PULocationID", "pickup", fits=fits), zones,
+                        "DOLocationID", "dropoff", fits=fits)
     return joined.select("trip_id", "PULocationID", "pickup_borough", "pickup_zone",
                          "pickup_service_zone", "DOLocationID", "dropoff_borough",
                          "dropoff_zone", "dropoff_service_zone")
