@@ -228,3 +228,24 @@ def test_csv_reader_checks_header_names(spark, scratch):
         out.write("VendorID,trip_id\n1,2\n")
     with pytest.raises(Exception):
         read_trips_csv(spark, f"{scratch}/bad.csv").collect()
+
+
+def test_compaction_keeps_partition_layout(spark, sf001, scratch):
+    src, dst = f"{scratch}/by_vendor", f"{scratch}/compact"
+    raw = raw_trips(spark, sf001)
+    raw.repartition(12).write.partitionBy("VendorID").parquet(src)
+    compact_dataset(spark, src, dst, partition_by=["VendorID"])
+    out = spark.read.parquet(dst)
+    assert os.path.isdir(f"{dst}/VendorID=1")
+    assert out.select(*TRIP_COLUMNS).exceptAll(raw).count() == 0
+    assert out.count() == raw.count()
+
+
+def test_hourly_merge_ignores_a_stopped_merge(spark, sf001, scratch):
+    trips = raw_trips(spark, sf001)
+    january = trips.where(F.date_format("tpep_pickup_datetime", "yyyy-MM") == "2016-01")
+    merge_hourly_batch(spark, january, scratch)
+    done = read_hourly_totals(spark, scratch).collect()
+    # A merge that stopped after writing its rows but before recording itself.
+    batch_totals(trips).write.parquet(f"{scratch}/run=99999999T000000000000-stopped/totals")
+    assert same_rows(read_hourly_totals(spark, scratch).collect(), done)
