@@ -160,3 +160,19 @@ def pickup_hotspots(trips: DataFrame, k: int = 8, seed: int = 11, max_iter: int
             .select("cluster", "center_longitude", "center_latitude",
                     F.coalesce("trip_count", F.lit(0)).alias("trip_count"))
             .orderBy("cluster"))
+
+
+def fare_outliers(trips: DataFrame, model: PipelineModel, rmse: float,
+                  k: float = 4.0) -> DataFrame:
+    """Trips whose metered fare is more than ``k`` held-out rmse away from the
+    fare model's estimate for their distance, duration, time and zones: trip_id,
+    fare_amount, estimated_fare and residual (fare minus estimate), largest
+    deviations first. Scoring is a distributed transform of the trips."""
+    rows = fare_features(trips.where(F.col("tpep_pickup_datetime").isNotNull()
+                                     & F.col("tpep_dropoff_datetime").isNotNull()))
+    scored = model.transform(rows).select(
+        "trip_id", F.col("label").alias("fare_amount"),
+        F.col("prediction").alias("estimated_fare"),
+        (F.col("label") - F.col("prediction")).alias("residual"))
+    return (scored.where(F.abs(F.col("residual")) > F.lit(k * rmse))
+            .orderBy(F.abs(F.col("residual")).desc(), "trip_id"))

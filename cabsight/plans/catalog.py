@@ -36,6 +36,7 @@ def catalog() -> dict[str, Query]:
         "pickup_hotspot_clusters": mq.pickup_hotspot_clusters,
         "hourly_demand_forecast": mq.hourly_demand_forecast,
         "zone_demand_anomalies": mq.zone_demand_anomalies,
+        "fare_outlier_trips": mq.fare_outlier_trips,
         "valid_trips": tq.valid_trips_query,
         "occupied_fare_trips": tq.occupied_fare_trips,
         "pickup_window_trips": tq.pickup_window_trips,

@@ -57,3 +57,12 @@ SELECT PULocationID, pickup_date, pickup_hour, trip_count, expected_trips,
        (trip_count - expected_trips) / sd AS z_score
 FROM j WHERE expected_trips >= 5 AND abs((trip_count - expected_trips) / sd) >= 3
 ORDER BY pickup_date, PULocationID, pickup_hour"""
+
+
+def fare_outlier_trips(spark: SparkSession, folder: str, k: float = 4.0) -> DataFrame:
+    """Valid trips whose fare is far (``k`` held-out rmse) from the fare model's
+    estimate, for audit; the model is trained and saved first."""
+    trips = valid_trips(spark, folder)
+    trained = models.train_fare_model(trips, f"{run_dir(spark, 'fare_outlier_trips')}/model")
+    rmse = trained.report.first()["rmse"]
+    return models.fare_outliers(trips, trained.model, rmse, k)

@@ -79,3 +79,19 @@ def test_demand_anomalies_brute_force(spark):
     # Fifth Monday (1 Feb): mean 10, sd 0 -> z = 30. Sixth (8 Feb): history
     # 10, 10, 10, 40 -> mean 17.5, sd 12.99, z = -1.35, not flagged.
     assert out == [(7, 1, 40, 10.0)]
+
+
+def test_fare_outliers_exceed_threshold(spark, sf001, scratch):
+    trips = valid_trips(spark, sf001)
+    trained = models.train_fare_model(trips, f"{scratch}/model")
+    rmse = trained.report.first().rmse
+    out = models.fare_outliers(trips, trained.model, rmse, k=3.0).collect()
+    assert out and all(abs(r.residual) > 3.0 * rmse for r in out)
+    assert all(abs(r.fare_amount - r.estimated_fare - r.residual) < 1e-9 for r in out)
+    residuals = [abs(r.residual) for r in out]
+    assert residuals == sorted(residuals, reverse=True)
+    scored = trained.model.transform(models.fare_features(trips.where(
+        F.col("tpep_pickup_datetime").isNotNull() & F.col("tpep_dropoff_datetime").isNotNull())))
+    brute = [r for r in scored.select("label", "prediction").collect()
+             if abs(r.label - r.prediction) > 3.0 * rmse]
+    assert len(brute) == len(out)
