@@ -62,7 +62,7 @@ def test_window_counts_drop_only_late_rows(spark, scratch):
     stream_window_counts(spark, src, sink, ckpt)
     rows = {r.window_start: (r.trip_count, r.revenue)
             for r in read_stream_report(spark, sink, "windows").collect()}
-    assert rows[start] in ((2, 20.0), (3, 30.0))
+    assert rows[start] == (2, 20.0)  # the row over 72 hours late was dropped
     assert rows[start + timedelta(days=5)] == (1, 10.0)
     assert rows[start + timedelta(days=4, hours=23)] == (1, 10.0)
     assert all(ts.year == 2016 for ts in rows)
