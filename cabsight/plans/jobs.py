@@ -16,15 +16,21 @@ from cabsight.plans.sql_text import VALID, features_cte, sum2
 from cabsight.plans.monthly_load import load_trips_by_month, read_trip_table
 from cabsight.plans.report_job import run_trip_report
 from cabsight.schema import ENRICHED_COLUMNS, TRIP_COLUMNS, TRIP_FILE_COLUMNS, column_type
-from cabsight.session import run_dir
-from cabsight.sources.sinks import compact_dataset, publish_run, write_partitioned
+from cabsight.session import job_root, new_run_id, run_dir
+from cabsight.sources.sinks import (
+    compact_dataset,
+    mark_finished,
+    publish_run,
+    run_path,
+    write_partitioned,
+)
 from cabsight.sources.tables import read_csv_lines
 
 
 def csv_trip_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Parse the raw trip CSV lines into typed rows, quarantining bad lines."""
     return ingest_trip_lines(spark, read_csv_lines(spark, folder),
-                             run_dir(spark, "csv_trip_ingest")).accepted
+                             job_root(spark, "csv_trip_ingest")).accepted
 
 
 def monthly_trip_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +48,7 @@ def hourly_stats_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def invalid_trip_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Invalid records with the checks they fail, written to a quarantine dataset."""
-    root = run_dir(spark, "invalid_trip_reasons")
+    root = job_root(spark, "invalid_trip_reasons")
     run = publish_run(spark, root, {"quarantine": with_reasons(raw_trips(spark, folder))})
     return spark.read.parquet(f"{run}/quarantine").select("trip_id", "reasons")
 
@@ -57,8 +63,11 @@ def compact_trip_files(spark: SparkSession, folder: str,
 
 def processed_trips_sample(spark: SparkSession, folder: str, limit: int = 100_000) -> DataFrame:
     """At most ``limit`` enriched valid trips written by pickup hour, read back."""
-    path = f"{run_dir(spark, 'processed_trips_sample')}/processed_trips"
+    root = job_root(spark, "processed_trips_sample")
+    run_id = new_run_id()
+    path = f"{run_path(root, run_id)}/processed_trips"
     write_partitioned(enriched_trips(spark, folder), path, "pickup_hour", limit)
+    mark_finished(spark, root, run_id, ("processed_trips",))
     return spark.read.parquet(path).select(
         *[F.col(c).cast("int") if c == "pickup_hour" else F.col(c) for c in ENRICHED_COLUMNS])
 
@@ -103,7 +112,7 @@ def trip_report_job_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """The report job over the stored Parquet trip table instead of CSV files:
     the same four reports and capped trip dataset, returned as the enriched
     valid trips."""
-    base = run_dir(spark, "trip_report_job_parquet")
+    base = job_root(spark, "trip_report_job_parquet")
     return run_trip_report(spark, f"{folder.rstrip('/')}/yellow_trips.parquet", base,
                            source_format="parquet").enriched
 

@@ -54,6 +54,13 @@ def new_run_id() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
+def job_root(spark: SparkSession, job: str) -> str:
+    """The stable folder of ``job`` under :func:`shared_dir`; each run of the
+    job publishes a new run folder inside it, and the newest finished run is
+    what readers see."""
+    return _join(shared_dir(spark), "cabsight", job)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under :func:`shared_dir`."""
     return _join(shared_dir(spark), "cabsight", job, new_run_id())
