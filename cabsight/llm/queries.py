@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabsight.llm import bpe, quality, secret_scan, simhash
+from cabsight.llm import bpe, language, phrase_index, quality, secret_scan, simhash
 from cabsight.sources.tables import read_table
 
 
@@ -56,3 +56,21 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.clean_lines(docs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept")
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from the three quarters that are not held out."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    prototypes = language.learn(docs.where(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), language.identify(F.col("text"), prototypes).alias("best"))
+            .select("doc_id", "held_out", F.col("best.lang").alias("lang_pred"), "best.score"))
+
+
+def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in ten-word passages of benchmark items."""
+    index = phrase_index.build_index(read_table(spark, folder, "documents"))
+    found = phrase_index.search(index, read_table(spark, folder, "benchmark"), window=10)
+    return found.select(
+        F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
