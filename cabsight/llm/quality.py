@@ -24,7 +24,7 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
 
 
-def _bound(value: Column, use) -> Column:
+def bound(value: Column, use) -> Column:
     """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
     return F.transform(F.array(value), use)[0]
 
@@ -36,7 +36,7 @@ def repeated_words(words: Column, width: int = 3) -> Column:
         n = F.size(ws) - (width - 1)
         hashes = F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.struct(
             F.xxhash64(*[F.get(ws, i + k) for k in range(width)]).alias("h"), i.alias("i")))
-        return F.when(n > 1, _bound(F.array_sort(hashes), repeats)).otherwise(F.lit(0))
+        return F.when(n > 1, bound(F.array_sort(hashes), repeats)).otherwise(F.lit(0))
 
     def repeats(windows: Column) -> Column:
         twice = F.filter(windows, lambda w, k: (w.h == F.get(windows, k - 1).h)
@@ -47,7 +47,7 @@ def repeated_words(words: Column, width: int = 3) -> Column:
             i.alias("last"), (a.n + F.least(F.lit(width), i - a["last"])).alias("n")),
             lambda a: a.n)
 
-    return _bound(words, covered)
+    return bound(words, covered)
 
 
 def failing_line(line: Column) -> Column:
@@ -83,7 +83,7 @@ def clean_lines(docs: DataFrame, text_col: str = "text", max_lost: float = 0.5,
         "n_words": F.size(words(text)).cast("long"),
         "word_chars": F.length(bare).cast("long"),
         "n_symbols": (F.length(bare) - F.length(F.translate(bare, SYMBOLS, ""))).cast("long"),
-        "n_dup_lines": _bound(filled, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
+        "n_dup_lines": bound(filled, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
         "n_repeat_words": repeated_words(words(text)).cast("long"),
         "clean_text": F.when(F.col(text_col).isNotNull(), F.array_join(
             F.filter(lines, lambda x: ~failing_line(x)), "\n")),

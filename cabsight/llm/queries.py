@@ -8,7 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabsight.llm import bpe, language, phrase_index, quality, secret_scan, simhash
+from cabsight.llm import bpe, language, line_templates, phrase_index, quality, secret_scan, simhash, warc
+from cabsight.session import run_dir
 from cabsight.sources.tables import read_table
 
 
@@ -74,3 +75,25 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that ten or more documents have in common."""
+    return line_templates.drop_recurring_lines(read_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as read back from new archives: its payload's size and digest, and for
+    repeated payloads the page that has the full record."""
+    path = run_dir(spark, "page_archives")
+    warc.write_archives(read_table(spark, folder, "pages"), path)
+    kind = dict(read_table(spark, folder, "pages").dtypes)["page_id"]
+
+    def page(name: str) -> Column:
+        return F.regexp_extract(F.col("headers")[name], r"<urn:page:(.*)>", 1).cast(kind)
+
+    return warc.read_archives(spark, path).where("problem is null").select(
+        page("warc-record-id").alias("page_id"),
+        F.col("http_headers")["content-length"].cast("long").alias("payload_bytes"),
+        F.substring_index(F.col("headers")["warc-payload-digest"], ":", -1).alias("payload_digest"),
+        F.col("headers")["warc-type"].alias("record_type"), page("warc-refers-to").alias("refers_to"))
