@@ -8,7 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabsight.llm import bpe, language, line_templates, phrase_index, quality, secret_scan, simhash, warc
+from cabsight.llm import (bpe, language, line_templates, passages, phrase_index, quality, secret_scan,
+                          simhash, warc)
 from cabsight.session import run_dir
 from cabsight.sources.tables import read_table
 
@@ -97,3 +98,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("http_headers")["content-length"].cast("long").alias("payload_bytes"),
         F.substring_index(F.col("headers")["warc-payload-digest"], ":", -1).alias("payload_digest"),
         F.col("headers")["warc-type"].alias("record_type"), page("warc-refers-to").alias("refers_to"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document, how many lie in repeated passages, and a digest of the rest."""
+    left = passages.drop_repeated_passages(read_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
