@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from cabsight.llm.components import connected_components, saved
 
 SEED = 42
-# Sixteen segments of four bits: counts fit the four bits they replace.
-SEGMENTS = [1 << (4 * i) for i in range(16)]
+# Segments of two bits: a count from 0 to 2 fits the bits it replaces.
+SEGMENTS = range(0, 64, 2)
 
 
 def simhash(text: bytes, shingle_words: int) -> int:
@@ -59,10 +59,10 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
 
 
 def segment_counts(fp: str) -> Column:
-    """Number of set bits in each four-bit segment, in the place of that segment."""
-    low = F.lit(sum(SEGMENTS))
-    bits = [F.shiftrightunsigned(fp, k).bitwiseAND(low) for k in range(4)]
-    return bits[0] + bits[1] + bits[2] + bits[3]
+    """Number of set bits in each two-bit segment, in the place of that segment."""
+    low, high = F.lit(0x5555555555555555), F.shiftrightunsigned(fp, 1)
+    both = F.col(fp).bitwiseAND(high).bitwiseAND(low)
+    return F.shiftleft(both, 1).bitwiseOR(F.col(fp).bitwiseXOR(high).bitwiseAND(low))
 
 
 def near_pairs(spark: SparkSession, fingerprints: DataFrame) -> DataFrame:
@@ -75,11 +75,12 @@ def near_pairs(spark: SparkSession, fingerprints: DataFrame) -> DataFrame:
     placed = fingerprints.select(F.col(fingerprints.columns[0]).alias("fp"))
     placed = placed.withColumn("counts", segment_counts("fp"))
     # Two rows of counts at most two apart meet in a cell at most one step from both.
+    # One step turns a count of 0 into 1 or back by its low bit, and 1 into 2 or back by both.
     steps = [F.col("counts")]
-    for i, one in enumerate(SEGMENTS):
-        count = F.shiftrightunsigned("counts", 4 * i).bitwiseAND(F.lit(15))
-        steps += [F.when(count < 4, F.col("counts") + F.lit(one)),
-                  F.when(count > 0, F.col("counts") - F.lit(one))]
+    for at in SEGMENTS:
+        count = F.shiftrightunsigned("counts", at).bitwiseAND(F.lit(3))
+        for change, possible in ((1, count < 2), (3, count > 0)):
+            steps.append(F.when(possible, F.col("counts").bitwiseXOR(F.shiftleft(F.lit(change).cast("long"), at))))
     cells = placed.select("fp", F.explode(F.array_compact(F.array(*steps))).alias("cell"))
     shared = (cells.groupBy("cell").agg(F.min("fp").alias("lo"), F.max("fp").alias("hi"))
               .where("lo <> hi").select("cell"))
