@@ -23,8 +23,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Words and arcs kept in a worker's memory before the tables start afresh.
-WORD_TABLE_SIZE = 400_000
-ARC_TABLE_SIZE = 300_000
+WORD_TABLE_SIZE = 200_000
+ARC_TABLE_SIZE = 150_000
 
 
 class TokenAutomaton:
@@ -199,6 +199,7 @@ def decode(ids: Column, tokenizer_path: str) -> Column:
     @F.arrow_udf("string")
     def text(rows: pa.Array) -> pa.Array:
         tokenizer = _tokenizer(spec)
-        return pa.array([tokenizer.decode(r or ()) for r in rows.to_pylist()], pa.string())
+        return pa.array([tokenizer.decode(r.values.to_numpy().tolist() if r.is_valid else ())
+                         for r in rows], pa.string())
 
     return text(ids)
