@@ -95,7 +95,7 @@ def phrase_starts(phrase: list[int], postings, slop: int) -> np.ndarray:
 def search(index: DataFrame, phrases: DataFrame, window: int, slop: int = 0) -> DataFrame:
     """Occurrences of passages in every indexed document.
 
-    ``phrases`` has ``item_id`` and ``text``. A passage is looked for by each of its windows
+    ``phrases`` has ``item_id`` (a null one is listed as an empty string) and ``text``. A passage is looked for by each of its windows
     of ``window`` consecutive words, or whole if it is shorter; passages without words are
     never found. With a ``slop`` every word may stand that many places from its place beside
     the phrase's rarest word, at most :data:`GAP` - 1. Returns one row per indexed document:
@@ -113,7 +113,7 @@ def search(index: DataFrame, phrases: DataFrame, window: int, slop: int = 0) ->
     found = index.withColumns({"marks": F.lit(b""), "items": F.lit(None).cast("array<array<string>>")})
     for block in range(blocks):
         rows = phrases.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).select(
-            F.col("item_id").cast("string"), "text").collect()
+            F.coalesce(F.col("item_id").cast("string"), F.lit("")), "text").collect()
         last = block == blocks - 1
         schema = f"id {kind}, n_words long, n_hit long, items array<string>" if last else found.schema
         find = _finder([(r[0], fold_words((r[1] or "").encode())) for r in rows], window, slop, last)
