@@ -196,7 +196,9 @@ def duration_by_period(df: DataFrame, rush_hours: Sequence[int] = DEFAULT_RUSH_H
     big = T.DecimalType(38, 0)
     all_n = F.max(F.when(F.col("_overall") == 1, F.col("trip_count"))).over(everything)
     all_s = F.max(F.when(F.col("_overall") == 1, F.col("secs"))).over(everything)
-    mean_minutes = F.col("secs").cast(big) / (F.col("trip_count") * 60).cast(big)
+    # Narrow types leave the quotient its decimal places, so it is rounded only once.
+    mean_minutes = (F.col("secs").cast(T.DecimalType(20, 0))
+                    / (F.col("trip_count") * 60).cast(T.DecimalType(16, 0)))
     # 100 * (s/n - S/N) / (S/N) = 100 * (s*N - S*n) / (S*n), exact in integers.
     num = (F.col("secs").cast(big) * all_n.cast(big) - all_s.cast(big) * F.col("trip_count")
            .cast(big)) * F.lit(100)

@@ -3,12 +3,12 @@ implausible speeds, and summaries per check and per meter provider."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabsight.functions.aggregates import pct_half_up
 from cabsight.functions.checks import CHECK_NAMES, check_passes, failed_checks, is_invalid
-from cabsight.functions.features import duration_seconds
+from cabsight.functions.features import duration_seconds, seconds_between
 
 
 def with_reasons(df: DataFrame) -> DataFrame:
@@ -29,21 +29,17 @@ def dedup_trips(df: DataFrame, key: str = "trip_id", identical_copies: bool = Tr
 
 
 def data_quality_summary(df: DataFrame) -> DataFrame:
-    """Rows failing each validity check, failing any, and repeated rows (equal
-    to an earlier row in every column), with their share of all rows.
+    """Rows failing each validity check, failing any, and repeated rows (copies
+    of a record, which share its trip_id), with their share of all rows.
 
-    One read and one shuffle: rows are first counted per distinct row (copies
-    collapse within each task before the shuffle), then the checks are
-    weighted by those counts in a final one-row aggregate.
+    One read; only trip ids are shuffled, to count the distinct ones.
     """
     passes = check_passes()
-    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    n = F.col("_copies")
-    counts = distinct.agg(
-        F.coalesce(F.sum(n), F.lit(0)).alias("_rows"),
-        *[F.coalesce(F.sum(F.when(~passes[c], n)), F.lit(0)).alias(c) for c in CHECK_NAMES],
-        F.coalesce(F.sum(F.when(is_invalid(), n)), F.lit(0)).alias("any_check"),
-        F.coalesce(F.sum(n - 1), F.lit(0)).alias("repeated_row"))
+    rows = F.count(F.lit(1))
+    counts = df.agg(
+        rows.alias("_rows"), *[F.count_if(~passes[c]).alias(c) for c in CHECK_NAMES],
+        F.count_if(is_invalid()).alias("any_check"),
+        (rows - F.count_distinct("trip_id")).alias("repeated_row"))
     names = list(CHECK_NAMES) + ["any_check", "repeated_row"]
     long = counts.select("_rows", F.explode(F.array(*[
         F.struct(F.lit(i).alias("_order"), F.lit(c).alias("check"),
@@ -92,3 +88,26 @@ def implausible_speed_trips(df: DataFrame, max_mph: float = 80.0) -> DataFrame:
         F.col("duration_seconds") > 0)
     speed = F.col("trip_distance") / (F.col("duration_seconds") / F.lit(3600.0))
     return timed.withColumn("speed_mph", speed).where(F.col("speed_mph") > max_mph)
+
+
+def late_record_delay(trips: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """How many whole hours after drop-off held-and-forwarded records arrive.
+
+    One row per VendorID and ``delay_hours`` with ``record_count`` and
+    ``cumulative_pct``, the share of the provider's records with a known delay
+    that had arrived by then. A record arrives with its first delivery; unknown
+    delays have their own row with NULL hours. The running share is taken over
+    the counts, of which there are few.
+    """
+    held = trips.where(F.col("store_and_fwd_flag") == "Y").select(
+        "trip_id", "VendorID", "tpep_dropoff_datetime").distinct()
+    arrived = deliveries.groupBy("trip_id").agg(F.min("received_at").alias("received_at"))
+    secs = seconds_between(F.col("tpep_dropoff_datetime"), F.col("received_at"))
+    counts = (held.join(arrived, "trip_id", "left")
+              .groupBy("VendorID", F.floor(secs / 3600).cast("long").alias("delay_hours"))
+              .agg(F.count(F.lit(1)).alias("record_count")))
+    known = F.sum(F.when(F.col("delay_hours").isNotNull(), F.col("record_count")))
+    provider = Window.partitionBy("VendorID")
+    so_far = known.over(provider.orderBy(F.col("delay_hours").asc_nulls_last()))
+    pct = F.lit(100.0) * so_far / known.over(provider)
+    return counts.withColumn("cumulative_pct", F.when(F.col("delay_hours").isNotNull(), pct))

@@ -89,6 +89,7 @@ def catalog() -> dict[str, Query]:
         "unmatched_zone_trips": zq.unmatched_zone_trips,
         "revenue_by_payment_method": zq.revenue_by_payment_method,
         "duration_quantiles_by_borough": zq.duration_quantiles_by_borough,
+        "late_record_delay": qq.late_record_delay,
         "data_quality_summary": qq.data_quality_summary,
         "vendor_data_quality": qq.vendor_data_quality,
     }

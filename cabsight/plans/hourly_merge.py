@@ -27,7 +27,8 @@ KEYS = ("pickup_date", "pickup_hour")
 
 def batch_totals(batch: DataFrame) -> DataFrame:
     """Totals per pickup date and hour over the valid, timed trips of a batch."""
-    trips = dedup_trips(batch.where(is_valid() & F.col(PICKUP).isNotNull()))
+    trips = dedup_trips(batch.where(is_valid() & F.col(PICKUP).isNotNull())
+                        .select("trip_id", PICKUP, "total_amount", "tip_amount"))
     return trips.groupBy(F.to_date(PICKUP).alias("pickup_date"),
                          F.hour(PICKUP).alias("pickup_hour")).agg(
         F.count(F.lit(1)).alias("trip_count"),

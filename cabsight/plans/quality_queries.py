@@ -8,6 +8,7 @@ from cabsight.operators import quality
 from cabsight.plans import sql_text as q
 from cabsight.plans.common import raw_trips
 from cabsight.schema import TRIP_COLUMNS
+from cabsight.sources.tables import read_table
 
 
 def data_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,3 +50,24 @@ SELECT VendorID, COUNT(*) AS raw_rows, COUNT(*) FILTER (WHERE {_FAILS['any_check
   COUNT(*) - COUNT(DISTINCT trip_id) AS repeated_rows
 FROM yellow_trips GROUP BY VendorID ORDER BY VendorID NULLS FIRST"""
 
+
+
+def late_record_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours from drop-off to arrival of held-and-forwarded records, per meter provider."""
+    return quality.late_record_delay(raw_trips(spark, folder),
+                                     read_table(spark, folder, "trip_deliveries"))
+
+
+LATE_RECORD_DELAY_SQL = """
+WITH held AS (SELECT DISTINCT trip_id, VendorID, tpep_dropoff_datetime AS dropped
+              FROM yellow_trips WHERE store_and_fwd_flag = 'Y'),
+first AS (SELECT trip_id, MIN(received_at) AS received_at FROM trip_deliveries GROUP BY trip_id),
+c AS (SELECT VendorID, CAST(floor(date_diff('second', dropped, received_at) / 3600.0) AS BIGINT)
+        AS delay_hours, COUNT(*) AS record_count
+      FROM held LEFT JOIN first USING (trip_id) GROUP BY 1, 2)
+SELECT VendorID, delay_hours, record_count, CASE WHEN delay_hours IS NOT NULL THEN
+    100.0 * (SELECT SUM(record_count) FROM c AS x WHERE x.VendorID = c.VendorID
+             AND x.delay_hours <= c.delay_hours)
+    / (SELECT SUM(record_count) FROM c AS x WHERE x.VendorID = c.VendorID
+       AND x.delay_hours IS NOT NULL) END AS cumulative_pct
+FROM c"""

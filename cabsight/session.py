@@ -34,13 +34,15 @@ def build_session(app_name: str = "cabsight", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """Folder for job outputs and checkpoints that every executor can reach.
 
-    It is the session's checkpoint folder (``spark.checkpoint.dir``). When that
-    is unset on a local master, as in tests, a fresh temporary folder is made
+    It is the folder that ``spark.checkpoint.dir`` names, which stays the same
+    from one application to the next. When that is unset on a local master, as in tests, a fresh temporary folder is made
     and registered as the checkpoint folder; on a cluster it must be set.
     """
     sc = spark.sparkContext
-    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    found = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if found:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(found)
         return found
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")

@@ -22,9 +22,10 @@ def write_report(df: DataFrame, path: str) -> None:
 
 
 def write_partitioned(df: DataFrame, path: str, by: str | Sequence[str] = "pickup_hour",
-                      limit: int | None = 100_000,
+                      limit: int | None = None,
                       order_by: Sequence[str] | None = None, limit_tasks: int = 8) -> None:
-    """Write at most ``limit`` rows as Parquet, one folder per value of ``by``.
+    """Write rows as Parquet, one folder per value of ``by``; with a ``limit``, at most
+    that many.
 
     Without ``order_by``, which rows are taken is unspecified, and the input is
     first narrowed, without a shuffle, to ``limit_tasks`` tasks that each stop

@@ -26,8 +26,9 @@ from cabsight.schema import ENRICHED_COLUMNS, PICKUP, TRIP_SCHEMA
 from cabsight.session import new_run_id, run_dir
 from cabsight.sources.sinks import latest_run, publish_run
 
-# File name of the stored trip table inside a table folder.
-TRIP_FILE = "yellow_trips.parquet"
+# The stored trip table inside a table folder, as a pattern: a stream can read a pattern whether
+# the table is one file or a folder of part files.
+TRIP_FILES = "{yellow_trips.parquet}"
 
 
 def _epoch() -> Column:
@@ -175,17 +176,21 @@ def stream_query_folders(spark: SparkSession, job: str) -> tuple[str, str]:
     return f"{base}/sink", f"{base}/checkpoint"
 
 
+def _trip_files(folder: str) -> str:
+    return f"{folder.rstrip('/')}/{TRIP_FILES}"
+
+
 def enriched_stream_result(spark: SparkSession, folder: str) -> DataFrame:
     """Run the enriched-trips stream over the stored trip table and read its sink."""
     sink, checkpoint = stream_query_folders(spark, "stream_enriched_trips")
-    stream_enriched_trips(spark, folder, sink, checkpoint, file_glob=TRIP_FILE)
+    stream_enriched_trips(spark, _trip_files(folder), sink, checkpoint)
     return spark.read.parquet(sink)
 
 
 def hourly_stream_result(spark: SparkSession, folder: str) -> DataFrame:
     """Run the hourly-report stream over the stored trip table and read the report."""
     sink, checkpoint = stream_query_folders(spark, "stream_hourly_stats")
-    stream_hourly_stats(spark, folder, sink, checkpoint, file_glob=TRIP_FILE)
+    stream_hourly_stats(spark, _trip_files(folder), sink, checkpoint)
     report = read_stream_report(spark, sink)
     if report is None:
         return spark.createDataFrame([], _HOURLY_SCHEMA)
@@ -195,7 +200,7 @@ def hourly_stream_result(spark: SparkSession, folder: str) -> DataFrame:
 def window_stream_result(spark: SparkSession, folder: str) -> DataFrame:
     """Run the windowed-count stream over the stored trip table and read the windows."""
     sink, checkpoint = stream_query_folders(spark, "stream_window_counts")
-    stream_window_counts(spark, folder, sink, checkpoint, file_glob=TRIP_FILE)
+    stream_window_counts(spark, _trip_files(folder), sink, checkpoint)
     windows = read_stream_report(spark, sink, "windows")
     if windows is None:
         return spark.createDataFrame([], _WINDOW_SCHEMA)

@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("yellow_trips", "taxi_zones", "payment_types", "trip_csv_lines")
+TABLES = ("yellow_trips", "taxi_zones", "payment_types", "trip_csv_lines", "trip_deliveries")
 
 
 @pytest.fixture(scope="session")

@@ -249,3 +249,15 @@ def test_hourly_merge_ignores_a_stopped_merge(spark, sf001, scratch):
     # A merge that stopped after writing its rows but before recording itself.
     batch_totals(trips).write.parquet(f"{scratch}/run=99999999T000000000000-stopped/totals")
     assert same_rows(read_hourly_totals(spark, scratch).collect(), done)
+
+
+def test_monthly_files_with_stray_rows_in_any_order(spark, scratch):
+    january = [trip(trip_id=1, tpep_pickup_datetime=datetime(2016, 1, 5, 8)),
+               trip(trip_id=2, tpep_pickup_datetime=datetime(2016, 2, 1, 0))]
+    february = [trip(trip_id=n, tpep_pickup_datetime=datetime(2016, 2, n, 8)) for n in range(3, 13)]
+    files = {"2016-01": january, "2016-02": february}
+    for k, order in enumerate((["2016-01", "2016-02"], ["2016-02", "2016-01", "2016-01"])):
+        table = f"{scratch}/{k}"
+        for month in order:
+            load_trips_by_month(spark, trips_df(spark, files[month]), table, months=[month])
+        assert sorted(r.trip_id for r in read_trip_table(spark, table).collect()) == list(range(1, 13))

@@ -19,6 +19,7 @@ from tests.conftest import duck_for, rows_of, same_rows
 
 # (query, its SQL, whether row order is part of the answer)
 CASES = {
+    "late_record_delay": (qq.late_record_delay, qq.LATE_RECORD_DELAY_SQL, False),
     "monthly_trip_load": (jobs.monthly_trip_load, jobs.MONTHLY_TRIP_LOAD_SQL, False),
     "hourly_stats_merge": (jobs.hourly_stats_merge, jobs.HOURLY_STATS_MERGE_SQL, True),
     "invalid_trip_reasons": (jobs.invalid_trip_reasons, jobs.INVALID_TRIP_REASONS_SQL, False),

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 from cabsight.operators import reports
 from cabsight.plans.common import enrich_valid, raw_trips
+from cabsight.streaming import jobs
 from cabsight.streaming.jobs import (
     read_stream_report,
     stream_enriched_trips,
@@ -82,3 +83,11 @@ def test_window_counts_restart_does_not_double_count(spark, sf001, scratch):
     eligible = raw.where(is_valid() & (ts >= F.lit("2016-01-01").cast("timestamp_ntz"))
                          & (ts < F.lit("2016-07-01").cast("timestamp_ntz")))
     assert sum(r.trip_count for r in first) == eligible.count()
+
+
+def test_streams_read_a_table_of_part_files(spark, sf001, scratch):
+    trips = spark.read.parquet(f"{sf001}/yellow_trips.parquet")
+    trips.repartition(3).write.parquet(f"{scratch}/yellow_trips.parquet")
+    for result in (jobs.hourly_stream_result, jobs.enriched_stream_result):
+        whole, parts = result(spark, sf001), result(spark, scratch)
+        assert whole.count() == parts.count() > 0
