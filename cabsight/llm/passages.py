@@ -16,9 +16,11 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabsight.llm.components import saved
+
 # Words whose hash decides where a block is cut.
 ANCHOR_WORDS = 10
 BASE = 0x9E3779B97F4A7C15
@@ -70,7 +72,8 @@ def cut_blocks(text: bytes | None, window: int) -> tuple[np.ndarray, ...]:
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     """``row`` and ``spans`` (first window and number of windows) of repeated windows.
 
-    ``docs`` has ``row``, a long that tells texts apart, and ``text``. A window is repeated if
+    ``docs`` has ``row``, a long that tells texts apart, and ``text``; other columns do not
+    matter. A window is repeated if
     its words start anywhere else too, in the same text or in another row.
     """
 
@@ -86,7 +89,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                key, text, edges = (batch.column(k)[row].as_py() for k in range(3))
+                key, text, edges = (batch.column(c)[row].as_py() for c in ("row", "text", "edges"))
                 first, n, copies = (np.array([e[c] for e in edges]) for c in ("start", "n", "copies"))
                 at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
                 hashes = Rolling(text.encode()).runs(at, at + window).view(np.int64)
@@ -94,20 +97,25 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
                     [pa.array(np.full(len(at), key)), pa.array(at), pa.array(np.repeat(copies, n)), pa.array(hashes)],
                     ["row", "start", "copies", "words"])
 
-    cut = docs.mapInArrow(blocks, "row long, start long, n long, anchor long, content long")
+    cut = docs.select("row", "text").mapInArrow(blocks, "row long, start long, n long, anchor long, content long")
     # One row for each distinct block, with its number of copies and one place where it stands.
     index = cut.groupBy("content").agg(
         F.count("*").alias("copies"), F.max("anchor").alias("anchor"),
         F.min(F.struct("row", "start", "n")).alias("place"))
+    # Blocks that share an anchor but not all words may still share some windows. They matter
+    # where one of them has no copy as a whole.
+    same = Window.partitionBy("anchor")
+    edge = (F.count("*").over(same) > 1) & (F.min("copies").over(same) == 1)
+    index = saved(docs.sparkSession, index.withColumn("edge", edge).where("copies > 1 or edge")
+                  .select("content", "copies", "place.*", "edge"))
     whole = cut.join(index.where("copies > 1").select("content"), "content").select("row", "start", "n")
-    # Blocks that share an anchor but not all words may still share some windows.
-    shared = index.groupBy("anchor").count().where("count > 1").select("anchor")
-    edges = (index.join(shared, "anchor").select("place.*", "copies").groupBy("row")
-             .agg(F.collect_list(F.struct("start", "n", "copies")).alias("edges")))
-    checked = docs.join(edges, "row").dropDuplicates(["row"]).select("row", "text", "edges").mapInArrow(
+    edges = index.where("edge").groupBy("row").agg(F.collect_list(F.struct("start", "n", "copies")).alias("edges"))
+    # The whole documents are passed on, so that Spark can use their shuffle again.
+    checked = docs.join(edges, "row").select(*docs.columns, "edges").mapInArrow(
         windows, "row long, start long, copies long, words long")
-    twice = checked.groupBy("words").agg(F.sum("copies").alias("n")).where("n > 1").select("words")
-    single = checked.where("copies = 1").join(twice, "words").select("row", "start", F.lit(1).cast("long").alias("n"))
+    total = F.sum("copies").over(Window.partitionBy("words"))
+    single = (checked.withColumn("total", total).where("copies = 1 and total > 1")
+              .select("row", "start", F.lit(1).cast("long").alias("n")))
     return whole.unionByName(single).groupBy("row").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
 
 
@@ -138,6 +146,6 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
             [pa.array(n_words, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.string())],
             ["n_words", "n_removed", "kept_text"])
 
-    spans = repeated_windows(rows.select("row", "text"), window)
+    spans = repeated_windows(rows, window)
     return (rows.join(spans, "row", "left").select("id", kept("text", "spans").alias("kept"))
             .select(F.col("id").alias(id_col), "kept.*"))
