@@ -136,4 +136,5 @@ def identify(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
                                           ["lang", "score"])
 
-    return best(text)
+    # Spark repeats a deterministic function for each use of its result; this one runs once.
+    return best.asNondeterministic()(text)
