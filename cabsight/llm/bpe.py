@@ -22,8 +22,9 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Words and arcs kept in a worker's memory before the tables start afresh.
-WORD_TABLE_SIZE = 200_000
+# Words and arcs kept in a worker's memory before a table starts afresh. The word table before
+# the current one is kept too, so that common words outlive it.
+WORD_TABLE_SIZE = 100_000
 ARC_TABLE_SIZE = 150_000
 
 
@@ -132,6 +133,7 @@ class WordTokenizer:
             regex.escape(t) for t in sorted(specials, key=len, reverse=True)) or r"(?!)")
         self.symbols = _byte_symbols()
         self.words: dict[str, bytes] = {}
+        self.older_words: dict[str, bytes] = {}
 
     def _word(self, piece: str) -> bytes:
         # Latin-1 gives each byte one character, which the table turns into its symbol.
@@ -143,11 +145,11 @@ class WordTokenizer:
         # White space only parts words, so runs of it need no replacing.
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         pieces = self.pieces.findall(text)
-        words = self.words
-        if len(words) > WORD_TABLE_SIZE:
-            words.clear()
+        if len(self.words) > WORD_TABLE_SIZE:
+            self.older_words, self.words = self.words, {}
+        words, older = self.words, self.older_words
         for piece in set(pieces).difference(words):
-            words[piece] = self._word(piece)
+            words[piece] = older[piece] if piece in older else self._word(piece)
         return b"".join(map(words.__getitem__, pieces))
 
     def encode(self, text: str) -> np.ndarray:
@@ -173,6 +175,11 @@ def _read(path: str) -> str:
         return f.read()
 
 
+def _id_rows(rows: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *rows])))
+
+
 def encode(text: Column, tokenizer_path: str) -> Column:
     """Token ids (array of int) of each whole text; null and empty texts have none.
 
@@ -184,13 +191,27 @@ def encode(text: Column, tokenizer_path: str) -> Column:
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         tokenizer = _tokenizer(spec)
-        rows = [tokenizer.encode(t) for t in texts.to_pylist()]
-        ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*rows, []]).astype(np.int32)))
+        return _id_rows([tokenizer.encode(t.as_py()) for t in texts])
 
     return ids(F.coalesce(text, F.lit("")))
 
 
+def encode_and_decode(text: Column, tokenizer_path: str) -> Column:
+    """Struct of ``ids``, as :func:`encode` gives them, and ``decoded``, the text that
+    :func:`decode` makes of them, from one pass and one copy of the tokenizer's tables."""
+    spec = _read(tokenizer_path)
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def both(texts: pa.Array) -> pa.Array:
+        tokenizer = _tokenizer(spec)
+        ids = [tokenizer.encode(t.as_py()) for t in texts]
+        decoded = pa.array([tokenizer.decode(row.tolist()) for row in ids], pa.string())
+        return pa.StructArray.from_arrays([_id_rows(ids), decoded], ["ids", "decoded"])
+
+    # Spark repeats a deterministic function for uses of its result; this one runs once.
+    return both.asNondeterministic()(F.coalesce(text, F.lit("")))
+
+
 def decode(ids: Column, tokenizer_path: str) -> Column:
     """The text of each row of token ids: the labels of its tokens joined by one space.
     Null gives an empty text."""

@@ -49,9 +49,10 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, and the text they decode to."""
-    ids = docs.select("doc_id", "lang", "source", bpe.encode(F.col("text"), tokenizer_path()).alias("token_ids"))
-    return (ids.withColumn("n_tokens", F.size("token_ids").cast("long"))
-            .withColumn("decoded", bpe.decode(F.col("token_ids"), tokenizer_path())))
+    both = bpe.encode_and_decode(F.col("text"), tokenizer_path())
+    return docs.select("doc_id", "lang", "source", both.alias("t")).select(
+        "doc_id", "lang", "source", F.col("t.ids").alias("token_ids"),
+        F.size("t.ids").cast("long").alias("n_tokens"), "t.decoded")
 
 
 STAGES = [
