@@ -21,8 +21,10 @@ def valid_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_valid(df: DataFrame) -> DataFrame:
-    """Valid trips reduced to trip_id and the report columns, plus the features."""
-    return enrich_trips(select_trip_columns(filter_valid(df), keep=("trip_id",)))
+    """Valid trips reduced to trip_id, where there is one, and the report columns, plus the
+    features."""
+    keep = ("trip_id",) if "trip_id" in df.columns else ()
+    return enrich_trips(select_trip_columns(filter_valid(df), keep=keep))
 
 
 def enriched_trips(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,6 +27,8 @@ _STRING_COLUMNS = {"store_and_fwd_flag"}
 
 def column_type(name: str) -> T.DataType:
     """Spark type of a trip file column."""
+    if name == "trip_id":
+        return T.LongType()
     if name in _INT_COLUMNS:
         return T.IntegerType()
     if name in _TS_COLUMNS:

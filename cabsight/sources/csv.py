@@ -15,17 +15,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabsight.schema import TRIP_FILE_HEADER, TRIP_SCHEMA, column_type
+from cabsight.schema import REPORT_COLUMNS, TRIP_COLUMNS, TRIP_FILE_HEADER, column_type
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
-def read_trips_csv(spark: SparkSession, path: str, schema: T.StructType | None = TRIP_SCHEMA,
+def header_schema(spark: SparkSession, path: str) -> T.StructType:
+    """Schema of the trip CSV files at ``path``: the columns that their header names, in its
+    order, each with the type it has in every trip table. Only a header line is read. A header
+    with unknown names, or without a column that the reports need, raises ValueError."""
+    names = spark.read.option("header", True).csv(path).columns
+    wrong = sorted(set(names) - set(TRIP_COLUMNS) | set(REPORT_COLUMNS) - set(names))
+    if wrong:
+        raise ValueError(f"unknown or missing columns in the trip files at {path}: {wrong}")
+    return T.StructType([T.StructField(n, column_type(n)) for n in names])
+
+
+def read_trips_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = "header",
                    timestamp_format: str = TIMESTAMP_FORMAT) -> DataFrame:
     """Read trip CSV files that have a header line.
 
-    With a schema (the default) no inference pass is made, and
-    ``enforceSchema=False`` makes Spark check each file's header against the
+    By default the schema follows the header (see :func:`header_schema`), so files with and
+    without ``trip_id`` or zone ids can be read. With this or a given schema no inference pass
+    is made, and ``enforceSchema=False`` makes Spark check each file's header against the
     schema's column names instead of binding columns by position. With
     ``schema=None`` types are inferred from the values, which scans the input
     once more. Timestamps follow ``timestamp_format``.
@@ -34,6 +46,8 @@ def read_trips_csv(spark: SparkSession, path: str, schema: T.StructType | None =
               .option("timestampFormat", timestamp_format)
               .option("timestampNTZFormat", timestamp_format)
               .option("mode", "PERMISSIVE"))
+    if schema == "header":
+        schema = header_schema(spark, path)
     if schema is None:
         reader = reader.option("inferSchema", True)
     else:

@@ -50,6 +50,18 @@ def test_report_job_from_csv_and_rerun(spark, sf001, scratch):
     assert same_rows(second.hourly_stats.collect(), first.hourly_stats.collect(), True)
 
 
+def test_report_job_reads_files_without_trip_or_zone_ids(spark, sf001, scratch):
+    raw = raw_trips(spark, sf001)
+    columns = [c for c in TRIP_COLUMNS if c not in ("trip_id", "PULocationID", "DOLocationID")]
+    (raw.select(*columns).repartition(3).write.option("header", True)
+     .option("timestampNTZFormat", FMT).csv(f"{scratch}/in"))
+    run = run_trip_report(spark, f"{scratch}/in/*.csv", f"{scratch}/out")
+    expected = enrich_valid(raw)
+    assert same_rows(run.hourly_stats.collect(), reports.hourly_stats(expected).collect(), True)
+    assert same_rows(run.enriched.collect(), expected.drop("trip_id").collect())
+    assert run.processed_trips.columns == list(ENRICHED_COLUMNS[1:])
+
+
 def test_processed_sample_is_capped_subset(spark, sf001):
     out = jobs.processed_trips_sample(spark, sf001, limit=500)
     assert out.columns == list(ENRICHED_COLUMNS)
