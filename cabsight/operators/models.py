@@ -7,6 +7,7 @@ evaluation metrics are Spark aggregates over the scored test rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -48,25 +49,27 @@ class TrainedRegression:
     report: DataFrame
 
 
-def _category(col: str, limit: int = 10_000) -> Column:
-    """A non-negative integer code for one-hot encoding; anything else is 0."""
-    c = F.col(col)
-    return F.when(c.between(0, limit), c).otherwise(F.lit(0))
+def _encoders(columns: Sequence[str]) -> list:
+    """Stages that turn the values of ``columns`` into ``<column>_vec``, one place for each value
+    seen in training and one for NULL and new values."""
+    indexed, encoded = [f"{c}_idx" for c in columns], [f"{c}_vec" for c in columns]
+    return [StringIndexer(inputCols=list(columns), outputCols=indexed, handleInvalid="keep"),
+            OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep")]
 
 
 def fare_features(df: DataFrame) -> DataFrame:
-    """Model inputs of a trip: distance, wall-clock minutes (clipped to 0-240 so
-    meters left running for days do not dominate a linear fit), pickup hour and
-    day of week, both zone ids, and the rate code (0 when NULL)."""
+    """Model inputs of a trip: distance, wall-clock minutes (on a signed log
+    scale, so that meters left running for days do not dominate a linear fit),
+    pickup hour and day of week, both zone ids, and the rate code."""
     minutes = duration_seconds() / F.lit(60.0)
     return df.select(
         "trip_id", F.col("fare_amount").alias("label"), "trip_distance",
-        F.least(F.greatest(minutes, F.lit(0.0)), F.lit(240.0)).alias("trip_minutes"),
+        (F.signum(minutes) * F.log1p(F.abs(minutes))).alias("trip_minutes"),
         F.hour("tpep_pickup_datetime").alias("pickup_hour"),
         F.dayofweek("tpep_pickup_datetime").alias("pickup_dayofweek"),
-        _category("PULocationID").alias("pickup_zone"),
-        _category("DOLocationID").alias("dropoff_zone"),
-        F.coalesce(_category("RateCodeID", 99), F.lit(0)).alias("rate_code"))
+        F.col("PULocationID").alias("pickup_zone"),
+        F.col("DOLocationID").alias("dropoff_zone"),
+        F.col("RateCodeID").alias("rate_code"))
 
 
 _FARE_CATEGORIES = ("pickup_hour", "pickup_dayofweek", "pickup_zone", "dropoff_zone", "rate_code")
@@ -78,19 +81,18 @@ def train_fare_model(trips: DataFrame, model_path: str) -> TrainedRegression:
     present), save it to ``model_path`` and report held-out errors; test rows
     are never used for fitting.
 
-    The normal-equation solver needs a single distributed pass that sums the
-    feature Gram matrix, so training cost grows linearly with the trips.
+    Up to 4,096 features the solver needs a single distributed pass that sums the
+    feature Gram matrix; beyond that it makes several passes over the trips.
     """
     rows = fare_features(trips.where(F.col("tpep_pickup_datetime").isNotNull()
                                      & F.col("tpep_dropoff_datetime").isNotNull()))
     train = rows.where(~is_test_row())
     test = rows.where(is_test_row())
-    encoded = [f"{c}_vec" for c in _FARE_CATEGORIES]
     stages = [
-        OneHotEncoder(inputCols=list(_FARE_CATEGORIES), outputCols=encoded, handleInvalid="keep"),
-        VectorAssembler(inputCols=["trip_distance", "trip_minutes", *encoded],
-                        outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="label", solver="normal"),
+        *_encoders(_FARE_CATEGORIES),
+        VectorAssembler(inputCols=["trip_distance", "trip_minutes",
+                                   *[f"{c}_vec" for c in _FARE_CATEGORIES]], outputCol="features"),
+        LinearRegression(featuresCol="features", labelCol="label", solver="auto"),
     ]
     model = Pipeline(stages=stages).fit(train)
     model.write().save(model_path)
@@ -109,7 +111,7 @@ def tip_features(trips: DataFrame, zones: DataFrame) -> DataFrame:
         "trip_id", F.col("tip_amount").alias("label"), "fare_amount",
         F.hour("tpep_pickup_datetime").alias("pickup_hour"),
         F.dayofweek("tpep_pickup_datetime").alias("pickup_dayofweek"),
-        _category("passenger_count", 9).alias("passenger_count"),
+        "passenger_count",
         F.coalesce("pickup_borough", F.lit("none")).alias("pickup_borough"),
         F.coalesce("dropoff_borough", F.lit("none")).alias("dropoff_borough"))
 
@@ -121,14 +123,13 @@ def train_tip_model(trips: DataFrame, zones: DataFrame, model_path: str) -> Trai
     rows = tip_features(trips, zones)
     train = rows.where(~is_test_row())
     test = rows.where(is_test_row())
-    categories = ["pickup_hour", "pickup_dayofweek", "passenger_count", "pu_idx", "do_idx"]
-    encoded = [f"{c}_vec" for c in categories]
+    categories = ["pickup_hour", "pickup_dayofweek", "passenger_count", "pickup_borough",
+                  "dropoff_borough"]
     stages = [
-        StringIndexer(inputCols=["pickup_borough", "dropoff_borough"],
-                      outputCols=["pu_idx", "do_idx"], handleInvalid="keep"),
-        OneHotEncoder(inputCols=categories, outputCols=encoded, handleInvalid="keep"),
-        VectorAssembler(inputCols=["fare_amount", *encoded], outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="label", solver="normal"),
+        *_encoders(categories),
+        VectorAssembler(inputCols=["fare_amount", *[f"{c}_vec" for c in categories]],
+                        outputCol="features"),
+        LinearRegression(featuresCol="features", labelCol="label", solver="auto"),
     ]
     model = Pipeline(stages=stages).fit(train)
     model.write().save(model_path)

@@ -25,6 +25,16 @@ def test_fare_model_halves_baseline_error(spark, sf001, scratch):
     assert os.path.isdir(f"{scratch}/model/stages")
 
 
+def test_fare_model_takes_any_zone_id_and_duration(spark, sf001, scratch):
+    trips = valid_trips(spark, sf001)
+    far = trips.where("trip_id % 10 = 1").withColumns({
+        "PULocationID": F.lit(90_000), "RateCodeID": F.lit(None).cast("int")})
+    report = models.train_fare_model(trips.unionByName(far), f"{scratch}/model").report.first()
+    assert report.rmse <= 0.5 * report.baseline_rmse
+    zones = models.fare_features(far).select("pickup_zone").distinct().collect()
+    assert zones == [(90_000,)]
+
+
 def _variance(spark, folder):
     test = valid_trips(spark, folder).where(
         F.col("tpep_pickup_datetime").isNotNull() & F.col("tpep_dropoff_datetime").isNotNull()
