@@ -51,8 +51,9 @@ def demand_anomalies(trips: DataFrame, weeks: int = 4, min_expected: float = 5.0
     trips counts 0) and z_score = (trip_count - expected) / max(stddev, 1),
     with the population standard deviation of the earlier counts. Cells with
     ``expected_trips >= min_expected`` and ``|z_score| >= threshold`` are
-    reported, including drops to zero trips. Only dates with a full history
-    inside the observed span are judged.
+    reported, including drops to zero trips. A date is judged if it and the
+    ``weeks`` dates before it each have trips somewhere in the city, so neither
+    days beyond the data nor records with a stray clock are taken for drops.
 
     Each daily count is sent forward to the dates it is history for and summed
     there, so the history needs one aggregate, and one join against the
@@ -64,9 +65,11 @@ def demand_anomalies(trips: DataFrame, weeks: int = 4, min_expected: float = 5.0
               .groupBy("PULocationID", F.hour(PICKUP).alias("pickup_hour"),
                        F.to_date(PICKUP).alias("pickup_date"))
               .agg(F.count(F.lit(1)).alias("trip_count"))).checkpoint()
-    span = counts.agg(F.min("pickup_date").alias("lo"), F.max("pickup_date").alias("hi"))
-    first_judged = F.date_add(span.select("lo").scalar(), 7 * weeks)
-    last_judged = span.select("hi").scalar()
+    covered = (counts.select("pickup_date").distinct()
+               .select(F.explode(F.expr(
+                   f"transform(sequence(0, {int(weeks)}), w -> date_add(pickup_date, 7 * w))"))
+                   .alias("pickup_date"))
+               .groupBy("pickup_date").count().where(F.col("count") == weeks + 1))
     history = (counts.select("PULocationID", "pickup_hour", "trip_count",
                              F.explode(F.sequence(F.lit(1), F.lit(weeks))).alias("_w"),
                              "pickup_date")
@@ -75,8 +78,7 @@ def demand_anomalies(trips: DataFrame, weeks: int = 4, min_expected: float = 5.0
                .groupBy("PULocationID", "pickup_hour", "pickup_date")
                .agg(F.sum("trip_count").alias("_s"),
                     F.sum(F.col("trip_count") * F.col("trip_count")).alias("_ss")))
-    judged = history.where((F.col("pickup_date") >= first_judged)
-                           & (F.col("pickup_date") <= last_judged))
+    judged = history.join(covered, "pickup_date", "left_semi")
     joined = judged.join(counts, ["PULocationID", "pickup_hour", "pickup_date"], "left")
     mean = F.col("_s") / F.lit(float(weeks))
     var = F.col("_ss") / F.lit(float(weeks)) - mean * mean

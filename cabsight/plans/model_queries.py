@@ -44,15 +44,16 @@ WITH c AS (
   SELECT PULocationID, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour,
          CAST(tpep_pickup_datetime AS DATE) AS pickup_date, COUNT(*) AS trip_count
   FROM yellow_trips WHERE {q.VALID} AND tpep_pickup_datetime IS NOT NULL GROUP BY 1, 2, 3),
-s AS (SELECT MIN(pickup_date) + INTERVAL 28 DAY AS lo, MAX(pickup_date) AS hi FROM c),
+s AS (SELECT CAST(pickup_date + w * INTERVAL 7 DAY AS DATE) AS pickup_date
+      FROM (SELECT DISTINCT pickup_date FROM c), range(0, 5) r(w) GROUP BY 1 HAVING COUNT(*) = 5),
 h AS (SELECT PULocationID, pickup_hour, CAST(pickup_date + w * INTERVAL 7 DAY AS DATE) AS pickup_date,
              SUM(trip_count) AS s, SUM(trip_count * trip_count) AS ss
       FROM c, range(1, 5) r(w) GROUP BY 1, 2, 3),
 j AS (SELECT h.PULocationID, h.pickup_date, h.pickup_hour, COALESCE(c.trip_count, 0) AS trip_count,
              h.s / 4.0 AS expected_trips,
              greatest(sqrt(greatest(h.ss / 4.0 - (h.s / 4.0) * (h.s / 4.0), 0)), 1.0) AS sd
-      FROM h LEFT JOIN c USING (PULocationID, pickup_hour, pickup_date), s
-      WHERE h.pickup_date >= s.lo AND h.pickup_date <= s.hi)
+      FROM h LEFT JOIN c USING (PULocationID, pickup_hour, pickup_date)
+      WHERE h.pickup_date IN (SELECT pickup_date FROM s))
 SELECT PULocationID, pickup_date, pickup_hour, trip_count, expected_trips,
        (trip_count - expected_trips) / sd AS z_score
 FROM j WHERE expected_trips >= 5 AND abs((trip_count - expected_trips) / sd) >= 3

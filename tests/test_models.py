@@ -84,6 +84,10 @@ def test_demand_anomalies_brute_force(spark):
                 i += 1
                 rows.append(trip(trip_id=i, PULocationID=zone, tpep_pickup_datetime=day,
                                  tpep_dropoff_datetime=day.replace(minute=20)))
+    # Stray clocks far before and after the history change nothing.
+    for year in (2003, 2031):
+        rows.append(trip(trip_id=year, tpep_pickup_datetime=datetime(year, 1, 1),
+                         tpep_dropoff_datetime=datetime(year, 1, 1, 1)))
     out = [(r.PULocationID, r.pickup_date.day, r.trip_count, r.expected_trips)
            for r in forecast.demand_anomalies(trips_df(spark, rows)).collect()]
     # Fifth Monday (1 Feb): mean 10, sd 0 -> z = 30. Sixth (8 Feb): history
