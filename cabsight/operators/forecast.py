@@ -9,41 +9,36 @@ from cabsight.schema import PICKUP
 from cabsight.session import shared_dir
 
 
-def seasonal_demand_forecast(trips: DataFrame, weeks: int = 4,
-                             min_day_share: float = 0.1) -> DataFrame:
-    """Forecast pickups per pickup zone and hour for the day after the history.
+def _cell_counts(trips: DataFrame, history: tuple[str, str]) -> DataFrame:
+    """Trips per pickup zone, hour and date, for dates from the first of ``history`` up to, and
+    without, the second."""
+    date = F.to_date(PICKUP)
+    first, end = (F.to_date(F.lit(d)) for d in history)
+    return (trips.where((date >= first) & (date < end))
+            .groupBy("PULocationID", F.hour(PICKUP).alias("pickup_hour"), date.alias("pickup_date"))
+            .agg(F.count(F.lit(1)).alias("trip_count")))
 
-    The history ends on the last date whose trip count is at least
-    ``min_day_share`` of the median daily count, so a few records with a far
-    future clock do not move it. The forecast for each zone and hour is the
-    mean count at that hour on the same weekday over the last ``weeks`` weeks
-    (a week without trips counts 0). Everything is computed from one
-    aggregate per date, zone and hour, which is checkpointed to the session's
-    shared checkpoint folder so the trips are read once and the later steps
-    start from the saved counts.
+
+def seasonal_demand_forecast(trips: DataFrame, history: tuple[str, str], weeks: int = 4) -> DataFrame:
+    """Forecast pickups per pickup zone and hour for the day on which ``history`` ends.
+
+    ``history`` is the first date with data and the date after the last. The forecast for each
+    zone and hour is the mean count at that hour on the same weekday over the last ``weeks``
+    weeks (a week without trips counts 0).
     """
-    shared_dir(trips.sparkSession)
-    counts = (trips.where(F.col(PICKUP).isNotNull())
-              .groupBy(F.to_date(PICKUP).alias("pickup_date"), "PULocationID",
-                       F.hour(PICKUP).alias("pickup_hour"))
-              .agg(F.count(F.lit(1)).alias("trips"))).checkpoint()
-    daily = counts.groupBy("pickup_date").agg(F.sum("trips").alias("trips"))
-    median = daily.agg(F.percentile_approx("trips", 0.5)).scalar()
-    last_date = daily.where(F.col("trips") >= median * F.lit(min_day_share)).agg(
-        F.max("pickup_date")).scalar()
-    target = F.date_add(last_date, 1)
+    target = F.to_date(F.lit(history[1]))
     lag_days = F.datediff(target, F.col("pickup_date"))
-    history = counts.where((lag_days % 7 == 0) & (lag_days >= 7) & (lag_days <= 7 * weeks))
-    return (history.groupBy("PULocationID", "pickup_hour")
-            .agg((F.sum("trips") / F.lit(float(weeks))).alias("forecast_trips"),
+    return (_cell_counts(trips, history).where((lag_days % 7 == 0) & (lag_days <= 7 * weeks))
+            .groupBy("PULocationID", "pickup_hour")
+            .agg((F.sum("trip_count") / F.lit(float(weeks))).alias("forecast_trips"),
                  F.count(F.lit(1)).cast("int").alias("weeks_with_trips"))
             .select(target.alias("forecast_date"), "PULocationID", "pickup_hour",
                     "forecast_trips", "weeks_with_trips")
             .orderBy("PULocationID", "pickup_hour"))
 
 
-def demand_anomalies(trips: DataFrame, weeks: int = 4, min_expected: float = 5.0,
-                     threshold: float = 3.0) -> DataFrame:
+def demand_anomalies(trips: DataFrame, history: tuple[str, str], weeks: int = 4,
+                     min_expected: float = 5.0, threshold: float = 3.0) -> DataFrame:
     """Pickup zone and hour cells whose trips on a date deviate strongly from
     the same weekday and hour over the ``weeks`` weeks before.
 
@@ -51,9 +46,9 @@ def demand_anomalies(trips: DataFrame, weeks: int = 4, min_expected: float = 5.0
     trips counts 0) and z_score = (trip_count - expected) / max(stddev, 1),
     with the population standard deviation of the earlier counts. Cells with
     ``expected_trips >= min_expected`` and ``|z_score| >= threshold`` are
-    reported, including drops to zero trips. A date is judged if it and the
-    ``weeks`` dates before it each have trips somewhere in the city, so neither
-    days beyond the data nor records with a stray clock are taken for drops.
+    reported, including drops to zero trips. ``history`` is the first date with
+    data and the date after the last; dates in it with ``weeks`` weeks before
+    them are judged, and records with a stray clock outside it count nowhere.
 
     Each daily count is sent forward to the dates it is history for and summed
     there, so the history needs one aggregate, and one join against the
@@ -61,16 +56,9 @@ def demand_anomalies(trips: DataFrame, weeks: int = 4, min_expected: float = 5.0
     counts are checkpointed, so the trips are read once.
     """
     shared_dir(trips.sparkSession)
-    counts = (trips.where(F.col(PICKUP).isNotNull())
-              .groupBy("PULocationID", F.hour(PICKUP).alias("pickup_hour"),
-                       F.to_date(PICKUP).alias("pickup_date"))
-              .agg(F.count(F.lit(1)).alias("trip_count"))).checkpoint()
-    covered = (counts.select("pickup_date").distinct()
-               .select(F.explode(F.expr(
-                   f"transform(sequence(0, {int(weeks)}), w -> date_add(pickup_date, 7 * w))"))
-                   .alias("pickup_date"))
-               .groupBy("pickup_date").count().where(F.col("count") == weeks + 1))
-    history = (counts.select("PULocationID", "pickup_hour", "trip_count",
+    counts = _cell_counts(trips, history).checkpoint()
+    first, end = (F.to_date(F.lit(d)) for d in history)
+    usual = (counts.select("PULocationID", "pickup_hour", "trip_count",
                              F.explode(F.sequence(F.lit(1), F.lit(weeks))).alias("_w"),
                              "pickup_date")
                .select("PULocationID", "pickup_hour", "trip_count",
@@ -78,7 +66,8 @@ def demand_anomalies(trips: DataFrame, weeks: int = 4, min_expected: float = 5.0
                .groupBy("PULocationID", "pickup_hour", "pickup_date")
                .agg(F.sum("trip_count").alias("_s"),
                     F.sum(F.col("trip_count") * F.col("trip_count")).alias("_ss")))
-    judged = history.join(covered, "pickup_date", "left_semi")
+    judged = usual.where((F.col("pickup_date") >= F.date_add(first, 7 * weeks))
+                         & (F.col("pickup_date") < end))
     joined = judged.join(counts, ["PULocationID", "pickup_hour", "pickup_date"], "left")
     mean = F.col("_s") / F.lit(float(weeks))
     var = F.col("_ss") / F.lit(float(weeks)) - mean * mean

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabsight.functions.features import duration_seconds
-from cabsight.operators.zones import fits_broadcast, join_zones
+from cabsight.operators.zones import join_zones
 
 
 def is_test_row(trip_id: str = "trip_id", every: int = 10) -> Column:
@@ -102,11 +102,10 @@ def train_fare_model(trips: DataFrame, model_path: str) -> TrainedRegression:
 
 def tip_features(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Inputs of a card-paid trip: fare, pickup hour and day of week, party
-    size, and pickup and drop-off borough (from the broadcast zone lookup)."""
+    size, and pickup and drop-off borough (from the zone lookup)."""
     card = trips.where((F.col("payment_type") == 1) & F.col("tpep_pickup_datetime").isNotNull())
-    fits = fits_broadcast(zones)
-    with_zones = join_zones(join_zones(card, zones, "PULocationID", "pickup", fits=fits), zones,
-                            "DOLocationID", "dropoff", fits=fits)
+    with_zones = join_zones(join_zones(card, zones, "PULocationID", "pickup"), zones,
+                            "DOLocationID", "dropoff")
     return with_zones.select(
         "trip_id", F.col("tip_amount").alias("label"), "fare_amount",
         F.hour("tpep_pickup_datetime").alias("pickup_hour"),

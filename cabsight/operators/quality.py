@@ -3,12 +3,13 @@ implausible speeds, and summaries per check and per meter provider."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabsight.functions.aggregates import pct_half_up
+from cabsight.functions.aggregates import exact_sum, pct_half_up
 from cabsight.functions.checks import CHECK_NAMES, check_passes, failed_checks, is_invalid
 from cabsight.functions.features import duration_seconds, seconds_between
+from cabsight.schema import PICKUP
 
 
 def with_reasons(df: DataFrame) -> DataFrame:
@@ -111,3 +112,27 @@ def late_record_delay(trips: DataFrame, deliveries: DataFrame) -> DataFrame:
     so_far = known.over(provider.orderBy(F.col("delay_hours").asc_nulls_last()))
     pct = F.lit(100.0) * so_far / known.over(provider)
     return counts.withColumn("cumulative_pct", F.when(F.col("delay_hours").isNotNull(), pct))
+
+
+def month_close_restatement(trips: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Trips and revenue per pickup month by when they became known: before the month closed,
+    later, or at an unknown time.
+
+    A record arrives with its first delivery, and a month closes when the next one starts.
+    Copies of a record count once, and trips without a pickup time are left out.
+    """
+    once = trips.where(F.col(PICKUP).isNotNull()).select("trip_id", PICKUP, "total_amount").distinct()
+    arrived = deliveries.groupBy("trip_id").agg(F.min("received_at").alias("received_at"))
+    close = F.add_months(F.trunc(F.to_date(PICKUP), "month"), 1).cast("timestamp_ntz")
+    known = F.col("received_at")
+    kinds = {"closed": known < close, "late": known >= close, "undated": known.isNull()}
+
+    def revenue(amount: Column) -> Column:
+        return F.coalesce(exact_sum(amount).cast("double"), F.lit(0.0))
+
+    parts = [c for name, of in kinds.items() for c in (
+        F.count_if(of).alias(f"{name}_trips"),
+        revenue(F.when(of, F.col("total_amount"))).alias(f"{name}_revenue"))]
+    return (once.join(arrived, "trip_id", "left")
+            .groupBy(F.date_format(F.to_date(PICKUP), "yyyy-MM").alias("pickup_ym"))
+            .agg(*parts, revenue(F.col("total_amount")).alias("final_revenue")))

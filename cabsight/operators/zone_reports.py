@@ -20,7 +20,7 @@ from cabsight.functions.aggregates import (
     sum_half_up,
 )
 from cabsight.operators.reports import salted_stats
-from cabsight.operators.zones import fits_broadcast, sized_lookup, zone_attributes
+from cabsight.operators.zones import zone_attributes
 
 
 def pickup_zone_stats(df: DataFrame, salts: int | None = 16) -> DataFrame:
@@ -53,11 +53,8 @@ def borough_flow_matrix(df: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips, mean fare and mean distance per pickup and drop-off borough pair
     (NULL borough for a zone id without a lookup row)."""
     parts = _zone_parts(df, ["PULocationID", "DOLocationID"])
-    fits = fits_broadcast(zones)
-    pu = sized_lookup(zone_attributes(zones, "pickup").select("_zone_key", "pickup_borough"),
-                      fits=fits)
-    do = sized_lookup(zone_attributes(zones, "dropoff").select(
-        F.col("_zone_key").alias("_do_key"), "dropoff_borough"), fits=fits)
+    pu = zone_attributes(zones, "pickup").select("_zone_key", "pickup_borough")
+    do = zone_attributes(zones, "dropoff").select( F.col("_zone_key").alias("_do_key"), "dropoff_borough")
     joined = (parts.join(pu, parts["PULocationID"] == pu["_zone_key"], "left")
               .join(do, parts["DOLocationID"] == do["_do_key"], "left"))
     out = joined.groupBy("pickup_borough", "dropoff_borough").agg(
@@ -106,8 +103,7 @@ def service_zone_stats(df: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips, mean fare, mean tip percentage and mean distance by the pickup's
     service zone (NULL, for no lookup row or a NULL service zone, a group)."""
     parts = _zone_parts(df, ["PULocationID"])
-    lookup = sized_lookup(zone_attributes(zones, "pickup").select("_zone_key",
-                                                                  "pickup_service_zone"))
+    lookup = zone_attributes(zones, "pickup").select("_zone_key", "pickup_service_zone")
     joined = parts.join(lookup, parts["PULocationID"] == lookup["_zone_key"], "left")
     out = joined.groupBy(F.col("pickup_service_zone").alias("service_zone")).agg(
         F.sum("n").alias("trip_count"), F.sum("fare").alias("fare"),
@@ -123,7 +119,7 @@ def service_zone_stats(df: DataFrame, zones: DataFrame) -> DataFrame:
 def borough_daily_revenue(df: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips and revenue per pickup date and pickup borough."""
     parts = _zone_parts(df, ["pickup_date", "PULocationID"])
-    lookup = sized_lookup(zone_attributes(zones, "pickup").select("_zone_key", "pickup_borough"))
+    lookup = zone_attributes(zones, "pickup").select("_zone_key", "pickup_borough")
     joined = parts.join(lookup, parts["PULocationID"] == lookup["_zone_key"], "left")
     out = joined.groupBy("pickup_date", "pickup_borough").agg(
         F.sum("n").alias("trip_count"), F.sum("revenue").alias("revenue"))
@@ -140,7 +136,7 @@ def tip_rate_by_zone(df: DataFrame, zones: DataFrame, min_trips: int = 100) -> D
         F.count(F.lit(1)).alias("trip_count"),
         mean_half_up("tip_percentage").alias("avg_tip_pct")).where(
         F.col("trip_count") >= min_trips)
-    lookup = sized_lookup(zone_attributes(zones, "pickup").select("_zone_key", "pickup_zone"))
+    lookup = zone_attributes(zones, "pickup").select("_zone_key", "pickup_zone")
     return (per_zone.join(lookup, per_zone["PULocationID"] == lookup["_zone_key"], "left")
             .select("PULocationID", F.col("pickup_zone").alias("zone"), "trip_count",
                     "avg_tip_pct")
@@ -151,8 +147,7 @@ def airport_trip_stats(df: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips from and to each airport zone (service zone exactly ``Airport``):
     volume, mean fare, mean total and mean minutes. A trip between two
     airports counts under both. Expects ``duration_seconds``."""
-    airports = sized_lookup(zones.where(F.col("service_zone") == "Airport").select(
-        F.col("LocationID").alias("_airport")))
+    airports = zones.where(F.col("service_zone") == "Airport").select( F.col("LocationID").alias("_airport"))
     ends = df.select(
         F.explode(F.array(
             F.struct(F.col("PULocationID").alias("LocationID"), F.lit("from").alias("direction")),
@@ -178,7 +173,7 @@ def unmatched_zone_trips(df: DataFrame, zones: DataFrame) -> DataFrame:
             F.struct(F.lit("dropoff").alias("end"), F.col("DOLocationID").alias("LocationID")),
         )).alias("_e")).groupBy("_e.end", "_e.LocationID").agg(
         F.count(F.lit(1)).alias("trip_count"))
-    known = sized_lookup(zones.select(F.col("LocationID").alias("_known")))
+    known = zones.select(F.col("LocationID").alias("_known"))
     return (counts.join(known, counts["LocationID"] == known["_known"], "left_anti")
             .orderBy("end", F.col("LocationID").asc_nulls_first()))
 
@@ -190,8 +185,7 @@ def revenue_by_payment_method(df: DataFrame, payment_types: DataFrame) -> DataFr
         F.count(F.lit(1)).alias("trip_count"),
         sum_half_up("total_amount").alias("total_revenue"),
         mean_half_up("tip_amount").alias("avg_tip"))
-    legend = sized_lookup(payment_types.select(F.col("payment_type").alias("_code"),
-                                               "description"))
+    legend = payment_types.select(F.col("payment_type").alias("_code"), "description")
     return (per_code.join(legend, per_code["payment_type"] == legend["_code"], "left")
             .select("payment_type", "description", "trip_count", "total_revenue", "avg_tip")
             .orderBy(F.col("payment_type").asc_nulls_first()))

@@ -1,9 +1,7 @@
 """Zone lookup joins.
 
-The zone lookup is small and fixed, but its size is checked before it is
-broadcast: up to ``max_broadcast_rows`` rows it is shipped to every task and
-trips are joined where they are read, with no shuffle of trips; beyond that
-the join falls back to a shuffled hash or sort-merge join chosen by Spark.
+Spark picks the join by the lookup's size in bytes: a small one is sent to every task and trips
+are joined where they are read, a large one is joined by a shuffle.
 """
 
 from __future__ import annotations
@@ -11,25 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_BROADCAST_ROWS = 100_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def sized_lookup(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-                 fits: bool | None = None) -> DataFrame:
-    """``df`` marked for broadcast when its size is within ``max_rows`` rows.
-
-    ``fits`` passes the result of an earlier :func:`fits_broadcast` on the same
-    lookup, so a query joining it twice checks it once."""
-    if fits is None:
-        fits = fits_broadcast(df, max_rows)
-    return F.broadcast(df) if fits else df
-
-
 def zone_attributes(zones: DataFrame, prefix: str) -> DataFrame:
     """Zone lookup renamed to ``_zone_key, <prefix>_borough, <prefix>_zone,
     <prefix>_service_zone``; text is kept as stored."""
@@ -42,14 +21,12 @@ def zone_attributes(zones: DataFrame, prefix: str) -> DataFrame:
 
 
 def join_zones(df: DataFrame, zones: DataFrame, key: str = "PULocationID",
-               prefix: str = "pickup", how: str = "left",
-               max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-               fits: bool | None = None) -> DataFrame:
+               prefix: str = "pickup", how: str = "left") -> DataFrame:
     """Add ``<prefix>_borough``, ``<prefix>_zone`` and ``<prefix>_service_zone``
     from the zone whose LocationID equals ``key``.
 
     LocationID must be unique in ``zones``, so the row count is unchanged; with
     ``how="left"`` trips without a zone keep NULL attributes.
     """
-    lookup = sized_lookup(zone_attributes(zones, prefix), max_broadcast_rows, fits)
+    lookup = zone_attributes(zones, prefix)
     return df.join(lookup, df[key] == lookup["_zone_key"], how).drop("_zone_key")

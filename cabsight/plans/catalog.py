@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabsight.plans import dispatch_queries as dq
 from cabsight.plans import insight_queries as iq
 from cabsight.plans import jobs
 from cabsight.plans import model_queries as mq
@@ -90,6 +91,9 @@ def catalog() -> dict[str, Query]:
         "revenue_by_payment_method": zq.revenue_by_payment_method,
         "duration_quantiles_by_borough": zq.duration_quantiles_by_borough,
         "late_record_delay": qq.late_record_delay,
+        "month_close_restatement": qq.month_close_restatement,
+        "zone_taxi_balance": dq.zone_taxi_balance,
+        "shared_ride_potential": dq.shared_ride_potential,
         "data_quality_summary": qq.data_quality_summary,
         "vendor_data_quality": qq.vendor_data_quality,
     }

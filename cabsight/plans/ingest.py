@@ -37,7 +37,7 @@ def ingest_trip_lines(spark: SparkSession, lines: DataFrame, out_root: str) -> I
     folder = publish_run(spark, out_root, {"lines": parsed.lines,
                                            "file_headers": parsed.file_headers},
                          partition_by={"lines": ["status"]})
-    written = spark.read.parquet(f"{folder}/lines")
+    written = spark.read.schema(parsed.lines.schema).parquet(f"{folder}/lines")
     accepted = written.where(F.col("status") == ACCEPTED).select(
         "file_name", "line_no", *TRIP_FILE_COLUMNS)
     quarantine = written.where(F.col("status") == REJECTED).select("file_name", "line_no", "line")

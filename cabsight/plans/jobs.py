@@ -5,7 +5,6 @@ what it wrote, read back."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabsight.operators.quality import with_reasons
@@ -66,10 +65,10 @@ def processed_trips_sample(spark: SparkSession, folder: str, limit: int = 100_00
     root = job_root(spark, "processed_trips_sample")
     run_id = new_run_id()
     path = f"{run_path(root, run_id)}/processed_trips"
-    write_partitioned(enriched_trips(spark, folder), path, "pickup_hour", limit)
+    trips = enriched_trips(spark, folder)
+    write_partitioned(trips, path, "pickup_hour", limit)
     mark_finished(spark, root, run_id, ("processed_trips",))
-    return spark.read.parquet(path).select(
-        *[F.col(c).cast("int") if c == "pickup_hour" else F.col(c) for c in ENRICHED_COLUMNS])
+    return spark.read.schema(trips.schema).parquet(path).select(*ENRICHED_COLUMNS)
 
 
 def _csv_ingest_sql() -> str:

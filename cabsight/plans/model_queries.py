@@ -11,6 +11,10 @@ from cabsight.session import run_dir
 from cabsight.sources.tables import read_zones
 
 
+# The first date of the stored trips and the date after the last. Records outside have a wrong clock.
+HISTORY = ("2016-01-01", "2016-07-01")
+
+
 def fare_estimate_model(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out errors of a fare model trained on valid trips; the model is saved."""
     path = f"{run_dir(spark, 'fare_estimate_model')}/model"
@@ -31,21 +35,20 @@ def pickup_hotspot_clusters(spark: SparkSession, folder: str, k: int = 8) -> Dat
 
 def hourly_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Next-day pickups per zone and hour from the history of valid trips."""
-    return forecast.seasonal_demand_forecast(valid_trips(spark, folder))
+    return forecast.seasonal_demand_forecast(valid_trips(spark, folder), HISTORY)
 
 
 def zone_demand_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Zone and hour cells of valid trips far above or below their usual level."""
-    return forecast.demand_anomalies(valid_trips(spark, folder))
+    return forecast.demand_anomalies(valid_trips(spark, folder), HISTORY)
 
 
 ZONE_DEMAND_ANOMALIES_SQL = f"""
 WITH c AS (
   SELECT PULocationID, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour,
          CAST(tpep_pickup_datetime AS DATE) AS pickup_date, COUNT(*) AS trip_count
-  FROM yellow_trips WHERE {q.VALID} AND tpep_pickup_datetime IS NOT NULL GROUP BY 1, 2, 3),
-s AS (SELECT CAST(pickup_date + w * INTERVAL 7 DAY AS DATE) AS pickup_date
-      FROM (SELECT DISTINCT pickup_date FROM c), range(0, 5) r(w) GROUP BY 1 HAVING COUNT(*) = 5),
+  FROM yellow_trips WHERE {q.VALID} AND tpep_pickup_datetime >= TIMESTAMP '{HISTORY[0]}'
+    AND tpep_pickup_datetime < TIMESTAMP '{HISTORY[1]}' GROUP BY 1, 2, 3),
 h AS (SELECT PULocationID, pickup_hour, CAST(pickup_date + w * INTERVAL 7 DAY AS DATE) AS pickup_date,
              SUM(trip_count) AS s, SUM(trip_count * trip_count) AS ss
       FROM c, range(1, 5) r(w) GROUP BY 1, 2, 3),
@@ -53,7 +56,7 @@ j AS (SELECT h.PULocationID, h.pickup_date, h.pickup_hour, COALESCE(c.trip_count
              h.s / 4.0 AS expected_trips,
              greatest(sqrt(greatest(h.ss / 4.0 - (h.s / 4.0) * (h.s / 4.0), 0)), 1.0) AS sd
       FROM h LEFT JOIN c USING (PULocationID, pickup_hour, pickup_date)
-      WHERE h.pickup_date IN (SELECT pickup_date FROM s))
+      WHERE h.pickup_date >= DATE '{HISTORY[0]}' + 28 AND h.pickup_date < DATE '{HISTORY[1]}')
 SELECT PULocationID, pickup_date, pickup_hour, trip_count, expected_trips,
        (trip_count - expected_trips) / sd AS z_score
 FROM j WHERE expected_trips >= 5 AND abs((trip_count - expected_trips) / sd) >= 3

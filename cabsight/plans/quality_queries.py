@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabsight.operators import quality
 from cabsight.plans import sql_text as q
-from cabsight.plans.common import raw_trips
+from cabsight.plans.common import raw_trips, valid_trips
 from cabsight.schema import TRIP_COLUMNS
 from cabsight.sources.tables import read_table
 
@@ -71,3 +71,25 @@ SELECT VendorID, delay_hours, record_count, CASE WHEN delay_hours IS NOT NULL TH
     / (SELECT SUM(record_count) FROM c AS x WHERE x.VendorID = c.VendorID
        AND x.delay_hours IS NOT NULL) END AS cumulative_pct
 FROM c"""
+
+
+def month_close_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's trips and revenue as known at its close, and what came in later."""
+    return quality.month_close_restatement(valid_trips(spark, folder),
+                                           read_table(spark, folder, "trip_deliveries"))
+
+
+_CLOSE = "date_trunc('month', tpep_pickup_datetime) + INTERVAL 1 MONTH"
+_KNOWN = {"closed": f"received_at < {_CLOSE}", "late": f"received_at >= {_CLOSE}",
+          "undated": "received_at IS NULL"}
+_KNOWN_SUMS = ", ".join(
+    f"COUNT(*) FILTER (WHERE {c}) AS {n}_trips, COALESCE("
+    + q.exact_sum(f"CASE WHEN {c} THEN total_amount END") + f", 0.0) AS {n}_revenue"
+    for n, c in _KNOWN.items())
+MONTH_CLOSE_RESTATEMENT_SQL = f"""
+WITH t AS (SELECT DISTINCT trip_id, tpep_pickup_datetime, total_amount FROM yellow_trips
+           WHERE {q.VALID} AND tpep_pickup_datetime IS NOT NULL),
+a AS (SELECT trip_id, MIN(received_at) AS received_at FROM trip_deliveries GROUP BY trip_id)
+SELECT strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_ym, {_KNOWN_SUMS},
+  {q.exact_sum('total_amount')} AS final_revenue
+FROM t LEFT JOIN a USING (trip_id) GROUP BY 1"""

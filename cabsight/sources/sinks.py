@@ -47,7 +47,8 @@ def write_partitioned(df: DataFrame, path: str, by: str | Sequence[str] = "picku
 
 
 _COMPACTION_CONF = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes",
-                    "spark.sql.files.minPartitionNum")
+                    "spark.sql.files.minPartitionNum",
+                    "spark.sql.adaptive.advisoryPartitionSizeInBytes")
 
 
 def compact_dataset(spark: SparkSession, src: str, dst: str,
@@ -55,9 +56,11 @@ def compact_dataset(spark: SparkSession, src: str, dst: str,
                     partition_by: Sequence[str] = ()) -> None:
     """Rewrite the Parquet dataset at ``src`` as files of about ``target_bytes``.
 
-    No shuffle: the scan packs input files into read partitions of at most
-    ``target_bytes`` of stored bytes, and each partition is written as one
-    file. Rows, columns, types, NULLs and repeated rows are unchanged. ``dst``
+    Without ``partition_by`` nothing is shuffled: the scan packs input files into
+    read partitions of at most ``target_bytes`` of stored bytes, and each is
+    written as one file. With it, rows are first brought together by those
+    columns, in tasks of about ``target_bytes``, so that a folder does not get a
+    small file from every task. Rows, columns, types, NULLs and repeated rows are unchanged. ``dst``
     must be a new path; ``src`` is never written.
     """
     if src.rstrip("/") == dst.rstrip("/"):
@@ -67,11 +70,12 @@ def compact_dataset(spark: SparkSession, src: str, dst: str,
     # A small per-file cost lets many small files share one read partition.
     spark.conf.set("spark.sql.files.openCostInBytes", str(max(int(target_bytes) // 128, 1)))
     spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(int(target_bytes)))
     try:
-        writer = spark.read.parquet(src).write.mode("errorifexists")
+        df = spark.read.parquet(src)
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(dst)
+            df = df.hint("rebalance", *partition_by)
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(dst)
     finally:
         for key, value in saved.items():
             if value is None:

@@ -108,7 +108,7 @@ def stream_hourly_stats(spark: SparkSession, source: str, sink: str, checkpoint:
                                                   file_glob))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_run(batch.sparkSession, sink, {"report": batch.coalesce(1)},
+        publish_run(batch.sparkSession, sink, {"report": batch.repartition(1)},
                     run_id=_version(batch_id))
 
     query = _writer(report, checkpoint, trigger_once, "complete").foreachBatch(publish).start()
@@ -164,7 +164,7 @@ def stream_window_counts(spark: SparkSession, source: str, sink: str, checkpoint
         current = read_stream_report(session, sink, "windows")
         merged = batch if current is None else current.join(
             batch.select("window_start"), "window_start", "left_anti").unionByName(batch)
-        publish_run(session, sink, {"windows": merged.coalesce(1)}, run_id=_version(batch_id))
+        publish_run(session, sink, {"windows": merged.repartition(1)}, run_id=_version(batch_id))
 
     query = _writer(counts, checkpoint, trigger_once, "update").foreachBatch(upsert).start()
     return _run(query, trigger_once)

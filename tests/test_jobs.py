@@ -248,7 +248,7 @@ def test_compaction_keeps_partition_layout(spark, sf001, scratch):
     raw.repartition(12).write.partitionBy("VendorID").parquet(src)
     compact_dataset(spark, src, dst, partition_by=["VendorID"])
     out = spark.read.parquet(dst)
-    assert os.path.isdir(f"{dst}/VendorID=1")
+    assert [f.endswith(".parquet") for f in os.listdir(f"{dst}/VendorID=1")].count(True) == 1
     assert out.select(*TRIP_COLUMNS).exceptAll(raw).count() == 0
     assert out.count() == raw.count()
 

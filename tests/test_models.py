@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 from datetime import timedelta
+from functools import lru_cache
 
 from pyspark.sql import functions as F
 
-from cabsight.operators import forecast, models
+from cabsight.operators import dispatch, forecast, models
 from cabsight.plans import model_queries
 from cabsight.plans.common import valid_trips
 from cabsight.sources.tables import read_zones
@@ -59,7 +60,7 @@ def test_hotspots_cover_located_trips(spark, sf001):
 
 def test_forecast_is_mean_of_same_weekday(spark, sf001):
     trips = valid_trips(spark, sf001)
-    out = forecast.seasonal_demand_forecast(trips, weeks=4)
+    out = forecast.seasonal_demand_forecast(trips, model_queries.HISTORY)
     rows = out.collect()
     assert rows and len({r.forecast_date for r in rows}) == 1
     target = rows[0].forecast_date
@@ -89,7 +90,7 @@ def test_demand_anomalies_brute_force(spark):
         rows.append(trip(trip_id=year, tpep_pickup_datetime=datetime(year, 1, 1),
                          tpep_dropoff_datetime=datetime(year, 1, 1, 1)))
     out = [(r.PULocationID, r.pickup_date.day, r.trip_count, r.expected_trips)
-           for r in forecast.demand_anomalies(trips_df(spark, rows)).collect()]
+           for r in forecast.demand_anomalies(trips_df(spark, rows), ("2016-01-04", "2016-02-09")).collect()]
     # Fifth Monday (1 Feb): mean 10, sd 0 -> z = 30. Sixth (8 Feb): history
     # 10, 10, 10, 40 -> mean 17.5, sd 12.99, z = -1.35, not flagged.
     assert out == [(7, 1, 40, 10.0)]
@@ -109,3 +110,33 @@ def test_fare_outliers_exceed_threshold(spark, sf001, scratch):
     brute = [r for r in scored.select("label", "prediction").collect()
              if abs(r.label - r.prediction) > 3.0 * rmse]
     assert len(brute) == len(out)
+
+
+def test_shared_rides_equal_largest_matching(spark):
+    import random
+    from datetime import datetime
+    from tests.rows import trip, trips_df
+    pick = random.Random(3)
+    rows = [trip(trip_id=i, PULocationID=1 + i % 4, DOLocationID=5,
+                 tpep_pickup_datetime=datetime(2016, 1, 1, 23, 30) + timedelta(seconds=pick.randrange(9000)))
+            for i in range(60)]
+    want = {}
+    for zone in range(1, 5):
+        times = sorted(r["tpep_pickup_datetime"] for r in rows if r["PULocationID"] == zone)
+        near = [[a != b and abs(times[a] - times[b]) <= timedelta(minutes=5) for b in range(len(times))]
+                for a in range(len(times))]
+        want[zone] = (len(times), sum(map(any, near)), _largest_matching(near))
+    out = dispatch.shared_ride_potential(trips_df(spark, rows + rows[:5])).collect()
+    assert {r.PULocationID: (r.trip_count, r.shareable_trips, r.saved_rides) for r in out} == want
+
+
+def _largest_matching(near: list[list[bool]]) -> int:
+    @lru_cache(None)
+    def best(left: frozenset) -> int:
+        if len(left) < 2:
+            return 0
+        first = min(left)
+        rest = left - {first}
+        return max([best(rest)] + [1 + best(rest - {k}) for k in rest if near[first][k]])
+
+    return best(frozenset(range(len(near))))

@@ -69,8 +69,13 @@ def test_zone_join_keeps_rows_and_broadcasts(spark, sf001):
 
 def test_zone_join_falls_back_when_lookup_is_large(spark, sf001):
     trips = valid_trips(spark, sf001)
-    joined = join_zones(trips, read_zones(spark, sf001), max_broadcast_rows=10)
-    assert joined.count() == trips.count()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10")
+    try:
+        joined = join_zones(trips, read_zones(spark, sf001))
+        assert "SortMergeJoin" in plan_text(joined)
+        assert joined.count() == trips.count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def test_parquet_scan_pushes_filters_and_prunes_columns(spark, sf001):

@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from cabsight.plans import dispatch_queries as dq
 from cabsight.plans import insight_queries as iq
 from cabsight.plans import jobs
 from cabsight.plans import model_queries as mq
@@ -19,6 +20,8 @@ from tests.conftest import duck_for, rows_of, same_rows
 
 # (query, its SQL, whether row order is part of the answer)
 CASES = {
+    "month_close_restatement": (qq.month_close_restatement, qq.MONTH_CLOSE_RESTATEMENT_SQL, False),
+    "zone_taxi_balance": (dq.zone_taxi_balance, dq.ZONE_TAXI_BALANCE_SQL, False),
     "late_record_delay": (qq.late_record_delay, qq.LATE_RECORD_DELAY_SQL, False),
     "monthly_trip_load": (jobs.monthly_trip_load, jobs.MONTHLY_TRIP_LOAD_SQL, False),
     "hourly_stats_merge": (jobs.hourly_stats_merge, jobs.HOURLY_STATS_MERGE_SQL, True),
