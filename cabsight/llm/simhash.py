@@ -52,8 +52,8 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
 
     @F.arrow_udf("long")
     def bits(texts: pa.Array) -> pa.Array:
-        raw = texts.cast(pa.large_binary()).to_pylist()
-        return pa.array([simhash(t or b"", shingle_words) for t in raw], pa.int64())
+        raw = texts.cast(pa.large_binary())
+        return pa.array([simhash(t.as_py() or b"", shingle_words) for t in raw], pa.int64())
 
     return bits(text)
 
@@ -73,6 +73,8 @@ def near_pairs(spark: SparkSession, fingerprints: DataFrame) -> DataFrame:
     that is as near to both.
     """
     placed = fingerprints.select(F.col(fingerprints.columns[0]).alias("fp"))
+    # Each fingerprint becomes 65 rows, so they are spread over many tasks first.
+    placed = placed.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
     placed = placed.withColumn("counts", segment_counts("fp"))
     # Two rows of counts at most two apart meet in a cell at most one step from both.
     # One step turns a count of 0 into 1 or back by its low bit, and 1 into 2 or back by both.
