@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 DIMENSIONS = 1024
 # Letter vectors; letters of code points that leave the same remainder share one.
 LETTERS = 2048
+# Trigrams whose vectors are held at a time.
+TRIGRAMS = 1024
 UNKNOWN = "und"
 
 
@@ -51,19 +53,21 @@ class Profiler:
     def profiles(self, texts: list[str]) -> np.ndarray:
         """One row per text; texts without letters have a row of zeros."""
         found = [self.trigrams(t) for t in texts]
+        rows = np.repeat(np.arange(len(texts)), [len(g) for g, _ in found])
         grams, place = np.unique(np.concatenate([g for g, _ in found]), return_inverse=True)
-        counts = np.zeros((len(texts), len(grams)), np.float32)
-        at = 0
-        for row, (g, n) in zip(counts, found):
-            row[place[at:at + len(g)]] = n
-            at += len(g)
+        order = np.argsort(place, kind="stable")
+        rows, place, n = rows[order], place[order], np.concatenate([n for _, n in found])[order]
         out = np.zeros((len(texts), DIMENSIONS), np.float32)
-        for k in range(0, len(grams), 4096):
-            g = grams[k:k + 4096]
+        # A few trigrams at a time, so that memory does not grow with their number.
+        for k in range(0, len(grams), TRIGRAMS):
+            g = grams[k:k + TRIGRAMS]
+            here = slice(*np.searchsorted(place, (k, k + TRIGRAMS)))
+            counts = np.zeros((len(texts), len(g)), np.float32)
+            counts[rows[here], place[here] - k] = n[here]
             bound = self.places[0][g // LETTERS ** 2]
             bound *= self.places[1][g // LETTERS % LETTERS]
             bound *= self.places[2][g % LETTERS]
-            out += counts[:, k:k + 4096] @ bound
+            out += counts @ bound
         size = np.linalg.norm(out, axis=1, keepdims=True)
         return np.divide(out, size, out=np.zeros_like(out), where=size > 0)
 
@@ -78,9 +82,9 @@ def profiler() -> Profiler:
     return _profiler
 
 
-def _groups(texts: list, size: int = 256) -> Iterator[list[str]]:
+def _groups(texts: pa.Array, size: int = 256) -> Iterator[list[str]]:
     for k in range(0, len(texts), size):
-        yield [t or "" for t in texts[k:k + size]]
+        yield [t or "" for t in texts.slice(k, size).to_pylist()]
 
 
 def learn(docs: DataFrame, lang_col: str = "lang", text_col: str = "text",
@@ -97,10 +101,10 @@ def learn(docs: DataFrame, lang_col: str = "lang", text_col: str = "text",
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            langs = np.array(batch.column(0).to_pylist(), object)
-            rows = [profiler().profiles(g) for g in _groups(batch.column(1).to_pylist())]
-            for lang in set(langs):
-                sums[lang] = sums.get(lang, 0) + np.concatenate(rows)[langs == lang].sum(0)
+            for langs, texts in zip(_groups(batch.column(0)), _groups(batch.column(1))):
+                rows = profiler().profiles(texts)
+                for lang in set(langs):
+                    sums[lang] = sums.get(lang, 0) + rows[np.array(langs) == lang].sum(0)
         yield pa.RecordBatch.from_pydict(
             {"lang": list(sums), "total": [v.astype(float).tolist() for v in sums.values()]},
             pa.schema([("lang", pa.string()), ("total", pa.list_(pa.float64()))]))
@@ -126,7 +130,7 @@ def identify(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
     @F.arrow_udf("struct<lang:string,score:double>")
     def best(texts: pa.Array) -> pa.Array:
         langs, scores = [], []
-        for group in _groups(texts.to_pylist()):
+        for group in _groups(texts):
             rows = profiler().profiles(group)
             cosines = rows @ matrix
             top = cosines.argmax(1)
