@@ -273,3 +273,10 @@ def test_monthly_files_with_stray_rows_in_any_order(spark, scratch):
         for month in order:
             load_trips_by_month(spark, trips_df(spark, files[month]), table, months=[month])
         assert sorted(r.trip_id for r in read_trip_table(spark, table).collect()) == list(range(1, 13))
+
+
+def test_jobs_over_empty_tables(spark, sf001, scratch):
+    for table in ("yellow_trips", "trip_csv_lines"):
+        spark.read.parquet(f"{sf001}/{table}.parquet").limit(0).write.parquet(f"{scratch}/{table}.parquet")
+    for job in (jobs.processed_trips_sample, jobs.csv_trip_ingest, jobs.trip_report_job_parquet):
+        assert job(spark, scratch).count() == 0
