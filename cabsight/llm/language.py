@@ -118,7 +118,7 @@ def learn(docs: DataFrame, lang_col: str = "lang", text_col: str = "text",
 
 
 def identify(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
-    """Struct of ``lang`` and ``score`` for each whole text.
+    """Struct of ``lang``, ``score`` and ``has_letters`` for each whole text.
 
     The score is the cosine with the chosen prototype, at least 0. Null texts, texts without a
     letter, and all texts if there is no prototype get ``und`` and 0. Of equal cosines the
@@ -127,18 +127,21 @@ def identify(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
     names = sorted(prototypes)
     matrix = np.array([prototypes[n] for n in names] or [[0.0] * DIMENSIONS], np.float32).T
 
-    @F.arrow_udf("struct<lang:string,score:double>")
+    @F.arrow_udf("struct<lang:string,score:double,has_letters:boolean>")
     def best(texts: pa.Array) -> pa.Array:
-        langs, scores = [], []
+        langs, scores, lettered = [], [], []
         for group in _groups(texts):
             rows = profiler().profiles(group)
             cosines = rows @ matrix
             top = cosines.argmax(1)
-            known = rows.any(1) & bool(names)
+            letters = rows.any(1)
+            known = letters & bool(names)
             langs += [names[k] if ok else UNKNOWN for k, ok in zip(top, known)]
             scores += np.where(known, np.clip(cosines.max(1), 0, 1), 0).tolist()
-        return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
-                                          ["lang", "score"])
+            lettered += letters.tolist()
+        return pa.StructArray.from_arrays(
+            [pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(lettered, pa.bool_())],
+            ["lang", "score", "has_letters"])
 
     # Spark repeats a deterministic function for each use of its result; this one runs once.
     return best.asNondeterministic()(text)

@@ -17,14 +17,15 @@ from cabsight.sources.tables import read_table
 
 
 def identified_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told; a missing language label is filled in.
+    """Documents with a letter in their text; a missing language label is filled in.
 
-    Prototypes are learned from the labelled documents. Texts that are null or have no letter
-    have no language and go.
+    Prototypes are learned from the labelled documents. If there are none, missing labels stay
+    null. Texts that are null or have no letter have no language and go.
     """
-    found = language.identify(F.col("text"), language.learn(docs)).lang
-    return (docs.withColumn("_lang", found).where(F.col("_lang") != language.UNKNOWN)
-            .withColumn("lang", F.coalesce("lang", "_lang")).select(*docs.columns))
+    found = language.identify(F.col("text"), language.learn(docs))
+    told = F.nullif(F.col("_found.lang"), F.lit(language.UNKNOWN))
+    return (docs.withColumn("_found", found).where("_found.has_letters")
+            .withColumn("lang", F.coalesce("lang", told)).select(*docs.columns))
 
 
 def distinct_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
