@@ -2,7 +2,7 @@
 
 Each stage takes the documents that the stage before it kept. ``run`` writes every stage's
 result to the shared checkpoint folder and reads it again, so a lost executor costs one stage
-at most.
+at most. Document ids may be missing or repeated, so rows are told apart by a key of their own.
 """
 
 from __future__ import annotations
@@ -15,17 +15,32 @@ from cabsight.llm.queries import tokenizer_path
 from cabsight.session import run_dir
 from cabsight.sources.tables import read_table
 
+ROW = "_row"
+
+
+def keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored key for every row: the one it has, or a new one, written out so
+    that reading the rows again cannot change it."""
+    if ROW in docs.columns:
+        return docs
+    path = run_dir(spark, "corpus_rows")
+    rows = docs.withColumn(ROW, F.monotonically_increasing_id())
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
 
 def identified_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with a letter in their text; a missing language label is filled in.
 
     Prototypes are learned from the labelled documents. If there are none, missing labels stay
-    null. Texts that are null or have no letter have no language and go.
+    null. Texts that are null or have no letter have no language and go. The rows that are left
+    get the key that later stages tell them apart by.
     """
     found = language.identify(F.col("text"), language.learn(docs))
     told = F.nullif(F.col("_found.lang"), F.lit(language.UNKNOWN))
     return (docs.withColumn("_found", found).where("_found.has_letters")
-            .withColumn("lang", F.coalesce("lang", told)).select(*docs.columns))
+            .withColumn("lang", F.coalesce("lang", told))
+            .select(*docs.columns, F.monotonically_increasing_id().alias(ROW)))
 
 
 def distinct_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,17 +50,22 @@ def distinct_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id."""
-    repeats = simhash.simhash_groups(spark, docs).where("doc_id <> component_id")
-    return docs.join(repeats.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each near-duplicate group: the first of those with the smallest id, or of
+    those without an id if the group has no other."""
+    rows = keyed(spark, docs)
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)
+    groups = simhash.simhash_groups(spark, rows.select(order.alias("place"), "text"), "place")
+    repeats = groups.where("place <> component_id").select(f"place.{ROW}")
+    return rows.join(repeats, ROW, "left_anti").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that have no ten-word passage of a benchmark item."""
-    found = phrase_index.search(phrase_index.build_index(docs),
+    rows = keyed(spark, docs)
+    found = phrase_index.search(phrase_index.build_index(rows, ROW),
                                 read_table(spark, folder, "benchmark"), window=10)
-    leaks = found.where("n_hit > 0").select(F.col("id").alias("doc_id"))
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    leaks = found.where("n_hit > 0").select(F.col("id").alias(ROW))
+    return rows.join(leaks, ROW, "left_anti").select(*docs.columns)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from tests.llm.test_corpus_operators import prose
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -10,4 +11,17 @@ DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 def test_unlabelled_documents_stay_without_a_language(spark):
     rows = [(1, "some words", None, "s", 10), (2, "12 !", None, "s", 4), (3, None, None, "s", None)]
     out = corpus_pipeline.identified_languages(spark, spark.createDataFrame(rows, DOCS), "").collect()
-    assert [tuple(r) for r in out] == rows[:1]
+    assert [tuple(r)[:5] for r in out] == rows[:1]
+
+
+def test_rows_with_missing_and_repeated_ids_are_dropped_one_by_one(spark, scratch):
+    a, b, c, leak = (prose(k, 60) for k in range(4))
+    rows = [(1, a), (1, a), (None, a), (2, b), (2, a), (None, c), (None, c), (3, leak), (None, leak)]
+    docs = spark.createDataFrame([(i, t, "x", "s", len(t)) for i, t in rows], DOCS)
+    kept = corpus_pipeline.distinct_documents(spark, docs, scratch).select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (2, b), (None, c), (3, leak)], key=str)
+
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    mixed = docs.where("doc_id = 3 or doc_id is null").unionByName(docs.where("doc_id = 2").replace(2, 3, "doc_id"))
+    kept = corpus_pipeline.without_benchmarks(spark, mixed, scratch).select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(None, a), (None, c), (None, c), (3, b), (3, a)], key=str)
