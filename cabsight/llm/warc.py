@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 RECORD = ("file string, offset long, length long, problem string, "
           "headers map<string,string>, http_headers map<string,string>, payload binary")
 MEMBER, VERSION = b"\x1f\x8b\x08", b"WARC/1."
+MARK = re.compile(re.escape(MEMBER) + b"|" + re.escape(VERSION))
+WRONG_SUM = "wrong checksum"
 # A gzip member that holds nothing. The text sink puts its separator after every row, and this
 # one leaves the file a plain row of members.
 EMPTY_MEMBER = gzip.compress(b"", mtime=0)
@@ -102,62 +104,83 @@ def _parse(data: bytes, at: int) -> tuple[int, dict]:
     return end + 4, {"problem": None, "headers": headers, "http_headers": http, "payload": payload}
 
 
-def _unzip(data: memoryview, at: int) -> tuple[int, bytes]:
-    """The gzip member at ``at`` and its end; raises ValueError if it is damaged."""
-    unzip, out = zlib.decompressobj(31), []
-    try:
-        while not unzip.eof:
-            if at >= len(data):
-                raise ValueError("member breaks off")
-            out.append(unzip.decompress(data[at:at + CHUNK]))
-            at = min(at + CHUNK, len(data)) - len(unzip.unused_data)
-    except zlib.error as e:
-        raise ValueError("damaged member") from e
-    return at, b"".join(out)
+def _unzip(data: memoryview, at: int) -> tuple[int, bytes, str | None]:
+    """Where the gzip member at ``at`` ends, what it holds, and what is wrong with it.
 
-
-def _salvage(data: bytes, mark: bytes, read) -> Iterator[dict]:
-    """Units that ``read(at)`` finds, and a gap for each stretch where it fails."""
-    at, gap, problem = 0, 0, None
-    while at < len(data):
+    A damaged member ends where the damage shows, and holds what came before that.
+    """
+    unzip, out, step = zlib.decompressobj(31), [], CHUNK
+    while not unzip.eof:
+        if at >= len(data):
+            return at, b"".join(out), "member breaks off"
+        before = unzip.copy()
         try:
-            end, found = read(at)
-        except ValueError as e:
-            problem = problem or str(e)
-            at = data.find(mark, at + 1)
-            if at < 0:
-                break
+            out.append(unzip.decompress(data[at:at + step]))
+        except zlib.error as e:
+            if step == 1:
+                return at, b"".join(out), WRONG_SUM if "incorrect data" in str(e) else "damaged member"
+            # A failed step gives nothing, so it is taken again byte by byte.
+            unzip, step = before, 1
             continue
-        if problem:
-            yield {"offset": gap, "length": at - gap, "problem": problem}
-        yield from ({"offset": at, "length": end - at} | r for r in found)
-        at = gap = end
-        problem = None
+        at = min(at + step, len(data)) - len(unzip.unused_data)
+    return at, b"".join(out), None
+
+
+def _packed_end(data: memoryview, at: int, size: int) -> int:
+    """Where the first ``size`` bytes that the gzip member at ``at`` holds end in the file."""
+    # With one byte left to come, the member's checksum is not reached.
+    unzip, size = zlib.decompressobj(31), size - 1
+    while size:
+        size -= len(unzip.decompress(data[at:at + CHUNK], size))
+        at = min(at + CHUNK, len(data)) - len(unzip.unconsumed_tail)
+    return at
+
+
+def _member(data: bytes, at: int) -> tuple[int, list[dict], str | None]:
+    """Records and gaps of the gzip member at ``at``, their end, and what is wrong after it."""
+    view = memoryview(data)
+    end, inner, problem = _unzip(view, at)
+    found = list(records(inner))
+    good = [k for k, r in enumerate(found) if not r["problem"]]
+    if found and not good:
+        return at, [], problem or found[0]["problem"]
     if problem:
-        yield {"offset": gap, "length": len(data) - gap, "problem": problem}
+        # A wrong checksum has no place. If every record passes, any of them may be the damaged one.
+        if not good or problem == WRONG_SUM and len(good) == len(found):
+            return at, [], problem
+        last = found[good[-1]]
+        found, end = found[:good[-1] + 1], _packed_end(view, at, last["offset"] + last["length"])
+    return end, [{k: v for k, v in r.items() if k not in ("offset", "length")} for r in found], problem
 
 
 def records(data: bytes) -> Iterator[dict]:
     """Records and gaps of a whole archive, compressed by record, as a whole or not at all.
 
-    Offsets and lengths are those of the bytes in the file; for records they span the member.
+    Offsets and lengths are those of the bytes in the file; for records they span the member, or
+    the part of a damaged member that could be read.
     """
-
-    def plain(at: int) -> tuple[int, list[dict]]:
-        end, record = _parse(data, at)
-        return end, [record]
-
-    def member(at: int) -> tuple[int, list[dict]]:
-        end, inner = _unzip(view, at)
-        found = list(records(inner))
-        if found and all(r["problem"] for r in found):
-            raise ValueError(found[0]["problem"])
-        return end, [{k: v for k, v in r.items() if k not in ("offset", "length")} for r in found]
-
-    view = memoryview(data)
-    first = [x for x in (data.find(MEMBER), data.find(VERSION)) if x >= 0]
-    zipped = bool(first) and data.startswith(MEMBER, min(first))
-    return _salvage(data, MEMBER if zipped else VERSION, member if zipped else plain)
+    at, gap, problem = 0, 0, None
+    while at < len(data):
+        if data.startswith(MEMBER, at):
+            end, found, trouble = _member(data, at)
+        else:
+            try:
+                end, record = _parse(data, at)
+                found, trouble = [record], None
+            except ValueError as e:
+                end, found, trouble = at, [], str(e)
+        if end > at:
+            if problem:
+                yield {"offset": gap, "length": at - gap, "problem": problem}
+            yield from ({"offset": at, "length": end - at} | r for r in found)
+            gap, problem = end, None
+        if trouble:
+            problem = problem or trouble
+            mark = MARK.search(data, max(end, at + 1))
+            end = mark.start() if mark else len(data)
+        at = end
+    if problem and gap < len(data):
+        yield {"offset": gap, "length": len(data) - gap, "problem": problem}
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
