@@ -8,7 +8,6 @@ a text gets the language whose prototype has the largest cosine with its profile
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -91,12 +90,22 @@ def learn(docs: DataFrame, lang_col: str = "lang", text_col: str = "text",
           most_docs: int = 20_000) -> dict[str, np.ndarray]:
     """Prototype of every language among labelled documents.
 
-    About ``most_docs`` documents at most are used, chosen by a hash of their text; rows with a
-    null language or text are left out. Only one vector per language reaches the driver.
+    Every distinct text counts once, and rows with a null language or text are left out. About
+    ``most_docs`` texts at most are used. Languages share them evenly, so that small ones are
+    used whole; of larger ones the texts with the smallest hashes are used, one at least. Only
+    one vector per language reaches the driver.
     """
     known = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
-    one_in = max(1, math.ceil(docs.where(F.col(lang_col).isNotNull()).count() / most_docs))
-    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(one_in)) == 0)
+    sizes = (known.select("lang", F.xxhash64("text").alias("hash")).distinct()
+             .groupBy("lang").agg(F.count("*").alias("n"), F.min("hash").alias("least")).collect())
+    tops, left = [], most_docs
+    for k, r in enumerate(sorted(sizes, key=lambda r: r.n)):
+        share = min(r.n, left / (len(sizes) - k))
+        left -= share
+        tops.append((r.lang, max(r.least, int(share / r.n * (2 ** 64 - 1)) - 2 ** 63 if share < r.n else 2 ** 63 - 1)))
+    limits = docs.sparkSession.createDataFrame(tops, "lang string, top long")
+    chosen = (known.join(F.broadcast(limits), "lang").where(F.xxhash64("text") <= F.col("top"))
+              .select("lang", "text").distinct())
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
