@@ -8,8 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabsight.llm import (bpe, language, line_templates, passages, phrase_index, quality, secret_scan,
-                          simhash, warc)
+from cabsight.llm import (bpe, collocations, language, line_templates, passages, phrase_index, quality,
+                          secret_scan, simhash, warc)
 from cabsight.session import run_dir
 from cabsight.sources.tables import read_table
 
@@ -104,3 +104,8 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
     """Words of every document, how many lie in repeated passages, and a digest of the rest."""
     left = passages.drop_repeated_passages(read_table(spark, folder, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of every language of the corpus."""
+    return collocations.collocations(spark, read_table(spark, folder, "documents"))
