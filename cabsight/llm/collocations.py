@@ -5,11 +5,11 @@ starts a word later. Every place of a text is the start of one edge, weighted by
 four words occur; near the end of a piece of text, where fewer words are left, it is the start
 of a shorter one. So the graph holds the counts of all phrases up to four words: the flow
 through a node, edges that leave it and pieces that end there, is how often its words occur,
-and the flows of all nodes with the same first words add up to the counts of shorter phrases.
+and the flows of all nodes with the same two first words add up to the count of these.
 
-Each task builds the graph of some texts at a time and joins unary paths, where all of the flow
-goes on from edge to edge, into one row of text. Copied passages thus become a single path with
-a weight, and a text is not written out once for every word.
+Each task counts the edges of some texts at a time. Edges with the same two first words then
+meet in one task, which adds up the flows and joins unary paths: where all of the flow goes on
+over one edge, the shorter phrase is stored with the longer one.
 """
 
 from __future__ import annotations
@@ -19,15 +19,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import xxhash
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabsight.llm.components import saved
 
 # Words of an edge.
 EDGE = 4
-# Words whose graph a task builds at a time.
+# Words whose edges a task counts at a time.
 GRAPH_WORDS = 1_000_000
+# Parts of the graph for each shuffle partition; a task holds one part at a time.
+PARTS = 16
 # Letters A-Z become lower case, and the characters that part pieces a line feed.
 FOLD = bytes(10 if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256)).lower()
 # Stands for the end of a piece. No UTF-8 text has this byte.
@@ -44,105 +47,147 @@ class _Numbers(dict):
         self[word] = n = len(self)
         return n
 
+    def of(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
-def _numbered(text: bytes, numbers: _Numbers) -> np.ndarray:
-    words = text.translate(FOLD).replace(b"\n", b" \xff ").split()
-    words.append(END)
-    return np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
 
-
-def _paths(words: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Paths of the graph of some numbered words: where each path starts in ``words`` and where
-    its text ends, the number of its edges and their weight."""
+def _edges(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct edges of some numbered words, one row of four words each, and their weights. A
+    row for each single word and one of zeros for all words follow."""
     ahead = np.append(words, np.zeros(EDGE, np.int64))
-    # The number of the run of words at each place, first of one word and then of up to four.
-    run, inside = words, words > 0
+    columns, run = [words], words
     for k in range(1, EDGE):
-        inside = inside & (ahead[k:len(words) + k] > 0)
-        keys = run << 32 | np.where(inside, ahead[k:len(words) + k], 0)
-        flow = None if k == 1 else weight
-        _, first, run, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-        weight = counts[run]
-    new = np.zeros(len(words), bool)
-    new[first] = True
-    new &= words > 0
-    # An edge continues the one before it if the node between them has no other flow.
-    goes_on = np.zeros(len(words), bool)
-    goes_on[1:] = new[1:] & new[:-1] & (weight[:-1] == flow[1:]) & (weight[1:] == flow[1:])
-    starts = np.flatnonzero(new & ~goes_on)
-    edges = np.diff(np.append(np.flatnonzero((new & ~goes_on)[new]), new.sum()))
-    piece_ends = np.flatnonzero(words == 0)
-    ends = np.minimum(starts + edges + EDGE - 1, piece_ends[np.searchsorted(piece_ends, starts)])
-    return starts, ends, edges, weight[starts]
-
-
-def _graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: dict[str, list[np.ndarray]] = {}
-    numbers, size = _Numbers(), 0
-
-    def rows() -> Iterator[pa.RecordBatch]:
-        labels = pa.array(list(numbers), pa.binary())
-        for lang, parts in held.items():
-            words = np.concatenate(parts)
-            starts, ends, edges, weight = _paths(words)
-            sizes = ends - starts
-            offsets = np.append(0, np.cumsum(sizes))
-            at = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
-            texts = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), labels.take(pa.array(words[at])))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(starts), pa.string()), pc.binary_join(texts, b" ").cast(pa.string()),
-                 pa.array(edges, pa.int32()), pa.array(weight, pa.int64())], ["lang", "path", "edges", "n"])
-
-    for batch in batches:
-        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.large_binary())):
-            part = _numbered(text.as_py() or b"", numbers)
-            held.setdefault(lang, []).append(part)
-            size += len(part)
-            if size >= GRAPH_WORDS:
-                yield from rows()
-                held, numbers, size = {}, _Numbers(), 0
-    if held:
-        yield from rows()
-
-
-def _first_words(phrase: str, n: int) -> Column:
-    return F.substring_index(phrase, " ", n)
+        columns.append(np.where(columns[-1] > 0, ahead[k:len(words) + k], 0))
+        _, first, run, weights = np.unique(run << 32 | columns[-1], return_index=True, return_inverse=True,
+                                           return_counts=True)
+    rows = np.stack([c[first] for c in columns], 1)
+    edges = rows[:, 1] > 0
+    flow = np.bincount(words)
+    flow[0] = len(words) - flow[0]
+    single = np.flatnonzero(flow)
+    alone = np.zeros((len(single), EDGE), np.int64)
+    alone[:, 0] = single
+    return np.concatenate([rows[edges], alone]), np.concatenate([weights[edges], flow[single]])
+
+
+def _graph(n_parts: int):
+    """Lists the edges of texts by language and part. A part has all edges that begin with the
+    same two words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, list[np.ndarray]] = {}
+        numbers, size = _Numbers(), 0
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            labels = pa.array(list(numbers), pa.binary())
+            hashes = np.fromiter(map(xxhash.xxh64_intdigest, numbers), np.uint64, len(numbers))
+            for lang, texts in held.items():
+                edges, weights = _edges(np.concatenate(texts))
+                if not len(edges):
+                    continue
+                part = (hashes[edges[:, 0]] * np.uint64(31) + hashes[edges[:, 1]]) % np.uint64(n_parts)
+                order = np.argsort(part, kind="stable")
+                parts, starts = np.unique(part[order], return_index=True)
+                ends = np.append(starts[1:], len(order))
+                words = pa.ListArray.from_arrays(pa.array(np.append(0, ends) * EDGE, pa.int32()),
+                                                 labels.take(pa.array(edges[order].ravel())))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(parts), pa.string()), pa.array(parts.astype(np.int32)),
+                     pc.binary_join(words, b" "),
+                     pa.array([weights[order[a:b]].tobytes() for a, b in zip(starts, ends)], pa.binary())],
+                    ["lang", "part", "edges", "weights"])
+
+        for batch in batches:
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.large_binary())):
+                words = (text.as_py() or b"").translate(FOLD).replace(b"\n", b" \xff ").split()
+                held.setdefault(lang, []).append(numbers.of([*words, END]))
+                size += len(words) + 1
+                if size >= GRAPH_WORDS:
+                    yield from rows()
+                    held, numbers, size = {}, _Numbers(), 0
+        if held:
+            yield from rows()
+
+    return run
+
+
+def _flows(edges: np.ndarray, weights: np.ndarray, least: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Phrases of one part of the graph that occur ``least`` times or more, as rows of words, with
+    their counts and the size of the shortest phrase on the same unary path."""
+    words, place = np.unique(edges[:, 0] << 32 | edges[:, 1], return_inverse=True)
+    levels = []
+    for size in range(2, EDGE + 1):
+        flow = np.bincount(place, weights, len(words)).astype(np.int64)
+        first = np.zeros(len(words), np.int64)
+        first[place] = np.arange(len(place))
+        # Whatever begins rarely goes on rarely. Totals of single words and of all words stay.
+        often = flow >= (least if size > 2 else np.where(edges[first, 0] > 0, least, 0))
+        if size > 2:
+            often &= edges[first, size - 1] > 0
+            # The phrase without the last word, and whether all of its flow comes here.
+            before = parent[first]
+            unary = often & (flow == levels[-1][1][before])
+            shortest = np.where(unary, levels[-1][2][before], size)
+            levels[-1][3][before[unary]] = False
+        else:
+            shortest = np.where(edges[first, 1] > 0, 2, np.minimum(edges[first, 0], 1))
+        levels.append((edges[first], flow, shortest, often.copy()))
+        if size < EDGE:
+            on = often[place]
+            edges, weights, parent = edges[on], weights[on], place[on]
+            words, place = np.unique(parent << 32 | edges[:, size], return_inverse=True)
+    for size, (rows, flow, shortest, own) in enumerate(levels, 2):
+        rows = rows[own].copy()
+        rows[:, size:] = 0
+        yield rows, flow[own], shortest[own]
+
+
+def _counter(least: int):
+    """Adds up the parts of the graph, which come sorted."""
+
+    def counted(lang: str, rows: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
+        numbers = _Numbers()
+        edges = np.concatenate([numbers.of(e.split(b" ")) for e, _ in rows]).reshape(-1, EDGE)
+        weights = np.concatenate([np.frombuffer(w, np.int64) for _, w in rows])
+        labels, out = list(numbers), []
+        for found, flow, shortest in _flows(edges, weights, least):
+            out += [(b" ".join(labels[w] for w in row if w).decode(), sum(w > 0 for w in row), low, n)
+                    for row, n, low in zip(found.tolist(), flow.tolist(), shortest.tolist())]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([lang] * len(out), pa.string()), *[pa.array([r[j] for r in out], t) for j, t in enumerate(
+                (pa.string(), pa.int32(), pa.int32(), pa.int64()))]], ["lang", "phrase", "size", "shortest", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, rows = None, []
+        for batch in batches:
+            for k in range(len(batch)):
+                lang, part, edges, weights = (c[k].as_py() for c in batch.columns)
+                if rows and (lang, part) != key:
+                    yield counted(key[0], rows)
+                    rows = []
+                key = lang, part
+                rows.append((edges, weights))
+        if rows:
+            yield counted(key[0], rows)
+
+    return run
 
 
 def phrase_counts(docs: DataFrame, min_count: int, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
     """Counts of the phrases of one to four words that occur ``min_count`` times or more.
 
-    Columns: ``lang`` (null is ``und``), ``phrase``, ``size`` (its words) and ``n``. The empty
-    phrase, of size 0, stands at every word, so its count is the number of words; it is always
-    there. Texts are parted into pieces at ``. , ; : ! ?`` and line ends, and phrases do not
-    cross them. Letters A-Z count as lower case. Null and empty texts have no words.
+    Columns: ``lang`` (null is ``und``), ``phrase``, ``size`` (its words), ``shortest`` and ``n``.
+    The first words of a phrase, ``shortest`` of them or more, occur ``n`` times too and have no
+    row of their own. The empty phrase, of size 0, stands at every word, so its count is the
+    number of words; single words are always there with their count. Texts are parted into
+    pieces at ``. , ; : ! ?`` and line ends, and phrases do not cross them. Letters A-Z count as
+    lower case. Null and empty texts have no words.
     """
-    paths = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), text_col).mapInArrow(
-        _graph, "lang string, path string, edges int, n long")
-    words = F.split("path", " ")
-    edges = (paths.select("lang", "n", words.alias("words"), F.explode(F.sequence(F.lit(1), "edges")).alias("at"))
-             .select("lang", F.array_join(F.slice("words", F.col("at"), F.lit(EDGE - 1)), " ").alias("node"),
-                     F.get("words", F.col("at") + (EDGE - 2)).alias("next"), "n"))
-    # All edges of a node meet in one task, which adds up its flow without another shuffle.
-    weights = edges.repartition("lang", "node").groupBy("lang", "node", "next").agg(F.sum("n").alias("n"))
-    frequent = F.when(F.col("next").isNotNull() & (F.col("n") >= min_count), F.struct("next", "n"))
-    nodes = weights.groupBy("lang", "node").agg(F.sum("n").alias("flow"), F.collect_list(frequent).alias("onward"))
-
-    size = F.length("node") - F.length(F.replace("node", F.lit(" "))) + 1
-
-    def phrase(text: Column, n_words: int, count: Column) -> Column:
-        return F.struct(text.alias("phrase"), F.lit(n_words).alias("size"), count.alias("n"))
-
-    flow = F.col("flow")
-    parts = F.concat(
-        F.transform("onward", lambda e: phrase(F.concat_ws(" ", "node", e.next), EDGE, e.n)),
-        F.array_compact(F.array(
-            F.when((size == 3) & (flow >= min_count), phrase(F.col("node"), 3, flow)),
-            F.when(size >= 2, phrase(_first_words("node", 2), 2, flow)),
-            phrase(_first_words("node", 1), 1, flow), phrase(F.lit(""), 0, flow))))
-    return (nodes.select("lang", F.explode(parts).alias("p")).select("lang", "p.*")
-            .groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
-            .where((F.col("n") >= min_count) | (F.col("size") == 0)))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * PARTS
+    edges = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), text_col).mapInArrow(
+        _graph(parts), "lang string, part int, edges binary, weights binary")
+    return edges.repartition("lang", "part").sortWithinPartitions("lang", "part").mapInArrow(
+        _counter(min_count), "lang string, phrase string, size int, shortest int, n long")
 
 
 def collocations(spark: SparkSession, docs: DataFrame, min_count: int = 30, most: int = 2000,
@@ -156,7 +201,9 @@ def collocations(spark: SparkSession, docs: DataFrame, min_count: int = 30, most
     to the more frequent phrase, then to the first in byte order.
     """
     counts = saved(spark, phrase_counts(docs, min_count, lang_col, text_col))
-    known = counts.select("lang", "phrase", "n")
+    known = counts.select("lang", F.explode(F.transform(
+        F.sequence("shortest", "size"), lambda k: F.call_function("substring_index", "phrase", F.lit(" "), k)))
+        .alias("phrase"), "n")
     phrases = counts.where("size >= 2").withColumnRenamed("n", "a")
     cuts = phrases.select("lang", "phrase", "a", "size", F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("k")).select(
         "lang", "phrase", "a", "size", "k", F.call_function("substring_index", "phrase", F.lit(" "), F.col("k")).alias("left"),

@@ -51,11 +51,10 @@ def test_collocations_equal_brute_force(spark, monkeypatch):
             assert sorted(map(tuple, got)) == sorted(brute_force(rows, least, most))
 
 
-def test_copied_passage_is_one_path():
-    numbers = collocations._Numbers()
-    text = b"a b c d e f g h. "
-    starts, ends, edges, weight = collocations._paths(collocations._numbered(text * 3, numbers))
-    assert (starts.tolist(), ends.tolist(), edges.tolist(), weight.tolist()) == ([0], [8], [8], [3])
+def test_phrases_that_always_go_on_are_stored_with_the_longer_one(spark):
+    docs = spark.createDataFrame([("en", "a b c d. a b c d. a x", "x", 1)] * 2, DOCS)
+    got = {(r.phrase, r.shortest, r.n) for r in collocations.phrase_counts(docs, 2).collect() if r["size"] > 1}
+    assert got == {("a b c d", 2, 4), ("b c d", 2, 4), ("c d", 2, 4), ("a x", 2, 2)}
 
 
 def test_collocations_of_no_documents(spark):
