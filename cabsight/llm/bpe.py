@@ -14,18 +14,22 @@ from __future__ import annotations
 
 import json
 import unicodedata
-from functools import lru_cache
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabsight.llm.worker import kept_tables
+
 # Words and arcs kept in a worker's memory before a table starts afresh. The word table before
 # the current one is kept too, so that common words outlive it.
 WORD_TABLE_SIZE = 100_000
 ARC_TABLE_SIZE = 150_000
+# Texts whose tokens are held at a time.
+TEXTS = 256
 
 
 class TokenAutomaton:
@@ -165,9 +169,8 @@ class WordTokenizer:
         return " ".join(map(self.labels.__getitem__, ids))
 
 
-@lru_cache(maxsize=2)
 def _tokenizer(spec: str) -> WordTokenizer:
-    return WordTokenizer(spec)
+    return kept_tables(("tokenizer", spec), lambda: WordTokenizer(spec))
 
 
 def _read(path: str) -> str:
@@ -196,20 +199,26 @@ def encode(text: Column, tokenizer_path: str) -> Column:
     return ids(F.coalesce(text, F.lit("")))
 
 
-def encode_and_decode(text: Column, tokenizer_path: str) -> Column:
-    """Struct of ``ids``, as :func:`encode` gives them, and ``decoded``, the text that
-    :func:`decode` makes of them, from one pass and one copy of the tokenizer's tables."""
+def tokenize(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``token_ids``, as :func:`encode` gives them, and ``decoded``, the text that
+    :func:`decode` makes of them, in place of the text and of columns with these names.
+
+    Both come from one pass and one copy of the tokenizer's tables, a few texts at a time.
+    """
     spec = _read(tokenizer_path)
+    rest = [c for c in docs.columns if c not in (text_col, "token_ids", "decoded")]
+    out = docs.select(*rest, F.lit(None).cast("array<int>").alias("token_ids"), F.lit("").alias("decoded")).schema
 
-    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
-    def both(texts: pa.Array) -> pa.Array:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(spec)
-        ids = [tokenizer.encode(t.as_py()) for t in texts]
-        decoded = pa.array([tokenizer.decode(row.tolist()) for row in ids], pa.string())
-        return pa.StructArray.from_arrays([_id_rows(ids), decoded], ["ids", "decoded"])
-
-    # Spark repeats a deterministic function for uses of its result; this one runs once.
-    return both.asNondeterministic()(F.coalesce(text, F.lit("")))
+        for batch in batches:
+            for k in range(0, len(batch), TEXTS):
+                *others, texts = batch.slice(k, TEXTS).columns
+                ids = [tokenizer.encode(t.as_py() or "") for t in texts]
+                decoded = pa.array([tokenizer.decode(row.tolist()) for row in ids], pa.string())
+                yield pa.RecordBatch.from_arrays([*others, _id_rows(ids), decoded], out.names)
+
+    return docs.select(*rest, text_col).mapInArrow(run, out)
 
 
 def decode(ids: Column, tokenizer_path: str) -> Column:

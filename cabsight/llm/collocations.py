@@ -71,8 +71,8 @@ def _edges(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _graph(n_parts: int):
-    """Lists the edges of texts by language and part. A part has all edges that begin with the
-    same two words."""
+    """Lists the edges of texts by part. A part has all edges that begin with the same two words,
+    those of each language side by side."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list[np.ndarray]] = {}
@@ -81,21 +81,22 @@ def _graph(n_parts: int):
         def rows() -> Iterator[pa.RecordBatch]:
             labels = pa.array(list(numbers), pa.binary())
             hashes = np.fromiter(map(xxhash.xxh64_intdigest, numbers), np.uint64, len(numbers))
-            for lang, texts in held.items():
-                edges, weights = _edges(np.concatenate(texts))
-                if not len(edges):
-                    continue
-                part = (hashes[edges[:, 0]] * np.uint64(31) + hashes[edges[:, 1]]) % np.uint64(n_parts)
-                order = np.argsort(part, kind="stable")
-                parts, starts = np.unique(part[order], return_index=True)
-                ends = np.append(starts[1:], len(order))
-                words = pa.ListArray.from_arrays(pa.array(np.append(0, ends) * EDGE, pa.int32()),
-                                                 labels.take(pa.array(edges[order].ravel())))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(parts), pa.string()), pa.array(parts.astype(np.int32)),
-                     pc.binary_join(words, b" "),
-                     pa.array([weights[order[a:b]].tobytes() for a, b in zip(starts, ends)], pa.binary())],
-                    ["lang", "part", "edges", "weights"])
+            names = list(held)
+            counted = [_edges(np.concatenate(held[lang])) for lang in names]
+            langs = np.repeat(np.arange(len(names)), [len(w) for _, w in counted])
+            edges, weights = (np.concatenate(x) for x in zip(*counted))
+            part = (hashes[edges[:, 0]] * np.uint64(31) + hashes[edges[:, 1]]) % np.uint64(n_parts)
+            order = np.argsort(part, kind="stable")
+            parts, starts = np.unique(part[order], return_index=True)
+            ends = np.append(starts, len(order))[1:]
+            sizes = [np.unique(langs[order[a:b]], return_counts=True) for a, b in zip(starts, ends)]
+            words = pa.ListArray.from_arrays(pa.array(np.append(starts, len(order)) * EDGE, pa.int32()),
+                                             labels.take(pa.array(edges[order].ravel())))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(parts.astype(np.int32)), pa.array([[names[k] for k in own] for own, _ in sizes], pa.list_(pa.string())),
+                 pa.array([n.astype(np.int32) for _, n in sizes], pa.list_(pa.int32())), pc.binary_join(words, b" "),
+                 pa.array([weights[order[a:b]].tobytes() for a, b in zip(starts, ends)], pa.binary())],
+                ["part", "langs", "sizes", "edges", "weights"])
 
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.large_binary())):
@@ -145,30 +146,36 @@ def _flows(edges: np.ndarray, weights: np.ndarray, least: int) -> Iterator[tuple
 def _counter(least: int):
     """Adds up the parts of the graph, which come sorted."""
 
-    def counted(lang: str, rows: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
+    def counted(rows: list[dict]) -> Iterator[pa.RecordBatch]:
         numbers = _Numbers()
-        edges = np.concatenate([numbers.of(e.split(b" ")) for e, _ in rows]).reshape(-1, EDGE)
-        weights = np.concatenate([np.frombuffer(w, np.int64) for _, w in rows])
-        labels, out = list(numbers), []
-        for found, flow, shortest in _flows(edges, weights, least):
-            out += [(b" ".join(labels[w] for w in row if w).decode(), sum(w > 0 for w in row), low, n)
-                    for row, n, low in zip(found.tolist(), flow.tolist(), shortest.tolist())]
-        return pa.RecordBatch.from_arrays(
-            [pa.array([lang] * len(out), pa.string()), *[pa.array([r[j] for r in out], t) for j, t in enumerate(
-                (pa.string(), pa.int32(), pa.int32(), pa.int64()))]], ["lang", "phrase", "size", "shortest", "n"])
+        held: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
+        for row in rows:
+            edges = numbers.of(row["edges"].split(b" ")).reshape(-1, EDGE)
+            weights, at = np.frombuffer(row["weights"], np.int64), 0
+            for lang, n in zip(row["langs"], row["sizes"]):
+                held.setdefault(lang, []).append((edges[at:at + n], weights[at:at + n]))
+                at += n
+        labels = list(numbers)
+        for lang, parts in held.items():
+            out = []
+            for found, flow, shortest in _flows(*map(np.concatenate, zip(*parts)), least):
+                out += [(b" ".join(labels[w] for w in row if w).decode(), sum(w > 0 for w in row), low, n)
+                        for row, n, low in zip(found.tolist(), flow.tolist(), shortest.tolist())]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(out), pa.string()), *[pa.array([r[j] for r in out], t) for j, t in enumerate(
+                    (pa.string(), pa.int32(), pa.int32(), pa.int64()))]], ["lang", "phrase", "size", "shortest", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, rows = None, []
+        rows = []
         for batch in batches:
             for k in range(len(batch)):
-                lang, part, edges, weights = (c[k].as_py() for c in batch.columns)
-                if rows and (lang, part) != key:
-                    yield counted(key[0], rows)
+                row = {name: batch.column(name)[k].as_py() for name in batch.schema.names}
+                if rows and row["part"] != rows[0]["part"]:
+                    yield from counted(rows)
                     rows = []
-                key = lang, part
-                rows.append((edges, weights))
+                rows.append(row)
         if rows:
-            yield counted(key[0], rows)
+            yield from counted(rows)
 
     return run
 
@@ -185,8 +192,8 @@ def phrase_counts(docs: DataFrame, min_count: int, lang_col: str = "lang", text_
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * PARTS
     edges = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), text_col).mapInArrow(
-        _graph(parts), "lang string, part int, edges binary, weights binary")
-    return edges.repartition("lang", "part").sortWithinPartitions("lang", "part").mapInArrow(
+        _graph(parts), "part int, langs array<string>, sizes array<int>, edges binary, weights binary")
+    return edges.repartition("part").sortWithinPartitions("part").mapInArrow(
         _counter(min_count), "lang string, phrase string, size int, shortest int, n long")
 
 

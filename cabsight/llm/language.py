@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabsight.llm.worker import kept_tables
+
 DIMENSIONS = 1024
 # Letter vectors; letters of code points that leave the same remainder share one.
 LETTERS = 2048
@@ -71,14 +73,9 @@ class Profiler:
         return np.divide(out, size, out=np.zeros_like(out), where=size > 0)
 
 
-_profiler: Profiler | None = None
-
-
 def profiler() -> Profiler:
-    """This worker's profiler, made on first use."""
-    global _profiler
-    _profiler = _profiler or Profiler()
-    return _profiler
+    """This worker's profiler."""
+    return kept_tables("language profiler", Profiler)
 
 
 def _groups(texts: pa.Array, size: int = 256) -> Iterator[list[str]]:

@@ -42,14 +42,20 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     text, key = F.col(text_col), F.col(id_col)
     lines = F.split(text, "\n")
-    paths = docs.where(key.isNotNull()).select(key.alias("_id"), F.explode(F.array_distinct(
-        F.array_compact(F.transform(lines, template)))).alias("path"))
-    recurring = (paths.groupBy("path").agg(F.count("*").alias("n"), F.min("_id").alias("first"))
+    known = docs.where(key.isNotNull()).select(
+        key.alias("id"), F.xxhash64(text).alias("hash"), F.transform(lines, template).alias("paths"))
+    recurring = (known.select("id", F.explode(F.array_distinct(F.array_compact("paths"))).alias("path"))
+                 .groupBy("path").agg(F.count("*").alias("n"), F.min("id").alias("first"))
                  .where(F.col("n") >= min_docs).select("path", "first"))
-    drops = (paths.join(recurring, "path").where("_id <> first")
-             .groupBy("_id").agg(F.collect_set("path").alias("_drops")))
-    kept = F.array_join(F.filter(lines, lambda x: ~F.coalesce(
-        F.array_contains("_drops", template(x)), F.lit(False))), "\n")
-    return (docs.join(drops, key == F.col("_id"), "left")
-            .withColumn(text_col, F.when(F.col("_drops").isNull(), text).otherwise(kept))
-            .select(*docs.columns))
+    # Rows with one id are told apart by their text, since lines are dropped by their place.
+    drops = (known.select("id", "hash", F.posexplode("paths").alias("at", "path")).join(recurring, "path")
+             .where("id <> first").groupBy("id", "hash").agg(F.array_sort(F.collect_set("at")).alias("at")))
+    between = F.arrays_zip(F.concat(F.array(F.lit(-1)), "at").alias("after"),
+                           F.concat("at", F.array(F.size(F.split(F.col(f"doc.{text_col}"), "\n")))).alias("before"))
+    kept = F.array_join(F.flatten(F.transform(between, lambda b: F.slice(
+        F.split(F.col(f"doc.{text_col}"), "\n"), b.after + 2, b.before - b.after - 1))), "\n")
+    whole = docs.select(F.struct("*").alias("doc"))
+    same = (F.col(f"doc.{id_col}") == F.col("id")) & (F.xxhash64(f"doc.{text_col}") == F.col("hash"))
+    return whole.join(drops, same, "left").select(*[
+        F.when(F.col("at").isNull(), F.col(f"doc.{c}")).otherwise(kept).alias(c) if c == text_col
+        else F.col(f"doc.{c}") for c in docs.columns])

@@ -27,10 +27,9 @@ def tokenizer_path() -> str:
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Number of tokens of every document, and digests of its ids and of the decoded text."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    tokens = docs.select("doc_id", bpe.encode_and_decode(F.col("text"), tokenizer_path()).alias("t"))
-    return tokens.select("doc_id", F.size("t.ids").cast("long").alias("n_tokens"),
-                         F.sha2(F.array_join("t.ids", " "), 256).alias("ids_sha256"),
-                         F.sha2("t.decoded", 256).alias("decoded_sha256"))
+    return bpe.tokenize(docs, tokenizer_path()).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:

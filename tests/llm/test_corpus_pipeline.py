@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.test_corpus_operators import prose
 
@@ -25,3 +27,20 @@ def test_rows_with_missing_and_repeated_ids_are_dropped_one_by_one(spark, scratc
     mixed = docs.where("doc_id = 3 or doc_id is null").unionByName(docs.where("doc_id = 2").replace(2, 3, "doc_id"))
     kept = corpus_pipeline.without_benchmarks(spark, mixed, scratch).select("doc_id", "text").collect()
     assert sorted(map(tuple, kept), key=str) == sorted([(None, a), (None, c), (None, c), (3, b), (3, a)], key=str)
+
+
+def test_all_stages_over_documents_without_ids_and_with_clashing_columns(spark, scratch):
+    shared, leak = prose(50, 9), prose(51, 30)
+    texts = [f"{shared}\n{prose(k, 80)}" for k in range(12)]
+    rows = [(None if k % 2 else k, t, "x", "s", len(t)) for k, t in enumerate(
+        [*texts, texts[3], f"{prose(60, 20)} {leak}", "1 2", ""])]
+    docs = spark.createDataFrame([*rows, (99, None, "x", "s", None)], DOCS)
+    docs = docs.withColumns({c: F.lit("x") for c in (corpus_pipeline.ROW, "doc", "found", "id", "at", "token_ids")})
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    out = corpus_pipeline.run(spark, scratch).collect()
+    # The copy, the leaked passage and texts without letters are gone.
+    assert len(out) == len(texts) and all(r.n_tokens == len(r.token_ids) > 80 for r in out)
+    docs.limit(0).write.parquet(f"{scratch}/empty/documents.parquet")
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{scratch}/empty/benchmark.parquet")
+    assert corpus_pipeline.run(spark, f"{scratch}/empty").count() == 0
