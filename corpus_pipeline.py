@@ -34,18 +34,18 @@ def identified_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Prototypes are learned from the labelled documents. If there are none, missing labels stay
     null. Texts that are null or have no letter have no language and go. The rows that are left
-    get the key that later stages tell them apart by.
+    get the key that later stages tell them apart by, in place of a column of its name.
     """
     found = language.identify(F.col("text"), language.learn(docs))
-    told = F.nullif(F.col("_found.lang"), F.lit(language.UNKNOWN))
-    return (docs.withColumn("_found", found).where("_found.has_letters")
-            .withColumn("lang", F.coalesce("lang", told))
-            .select(*docs.columns, F.monotonically_increasing_id().alias(ROW)))
+    told = F.coalesce("doc.lang", F.nullif(F.col("found.lang"), F.lit(language.UNKNOWN)))
+    return (docs.select(F.struct("*").alias("doc"), found.alias("found")).where("found.has_letters")
+            .select(*[told.alias(c) if c == "lang" else f"doc.{c}" for c in docs.columns if c != ROW],
+                    F.monotonically_increasing_id().alias(ROW)))
 
 
 def distinct_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without lines that ten or more of them have in common."""
-    cleaned = line_templates.drop_recurring_lines(docs)
+    cleaned = line_templates.drop_recurring_lines(keyed(spark, docs), ROW).select(*docs.columns)
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -70,10 +70,9 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, and the text they decode to."""
-    both = bpe.encode_and_decode(F.col("text"), tokenizer_path())
-    return docs.select("doc_id", "lang", "source", both.alias("t")).select(
-        "doc_id", "lang", "source", F.col("t.ids").alias("token_ids"),
-        F.size("t.ids").cast("long").alias("n_tokens"), "t.decoded")
+    both = bpe.tokenize(docs.select("doc_id", "lang", "source", "text"), tokenizer_path())
+    return both.select("doc_id", "lang", "source", "token_ids",
+                       F.size("token_ids").cast("long").alias("n_tokens"), "decoded")
 
 
 STAGES = [
