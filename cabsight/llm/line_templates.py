@@ -11,14 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabsight.llm.quality import bound
-
 LEADING_WORDS = 4
 LEADING_SHARE = 0.75
 
 
-def template(line: Column) -> Column:
-    """Hash of a line's path in the template tree; null for a line without words."""
+def templates(text: Column) -> Column:
+    """Hash of every line's path in the template tree; null for lines without words."""
 
     def path(tidy: Column) -> Column:
         n_words = F.length(tidy) - F.length(F.replace(tidy, F.lit(" "), F.lit(""))) + 1
@@ -26,8 +24,10 @@ def template(line: Column) -> Column:
         return F.when(tidy != "", F.xxhash64(n_words, F.call_function(
             "substring_index", tidy, F.lit(" "), fixed)))
 
-    spaced = F.trim(F.regexp_replace(line, r"[\x20\x09-\x0D]+", " "))
-    return bound(F.regexp_replace(spaced, "[0-9]+", "0"), path)
+    # Whole texts are tidied before they are split, which is faster than line by line.
+    spaced = F.regexp_replace(text, r"[\x20\x09\x0B-\x0D]+", " ")
+    lines = F.split(F.regexp_replace(spaced, "[0-9]+", "0"), "\n")
+    return F.transform(F.transform(lines, F.trim), path)
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -41,14 +41,14 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     are. Numbers of documents are counted before shuffling, so common templates are no burden.
     """
     text, key = F.col(text_col), F.col(id_col)
-    lines = F.split(text, "\n")
     known = docs.where(key.isNotNull()).select(
-        key.alias("id"), F.xxhash64(text).alias("hash"), F.transform(lines, template).alias("paths"))
-    recurring = (known.select("id", F.explode(F.array_distinct(F.array_compact("paths"))).alias("path"))
-                 .groupBy("path").agg(F.count("*").alias("n"), F.min("id").alias("first"))
+        key.alias("id"), F.xxhash64(text).alias("hash"), templates(text).alias("paths"))
+    # The outer form spares a filter that would work out all paths a second time.
+    recurring = (known.select("id", F.explode_outer(F.array_distinct("paths")).alias("path"))
+                 .where("path is not null").groupBy("path").agg(F.count("*").alias("n"), F.min("id").alias("first"))
                  .where(F.col("n") >= min_docs).select("path", "first"))
     # Rows with one id are told apart by their text, since lines are dropped by their place.
-    drops = (known.select("id", "hash", F.posexplode("paths").alias("at", "path")).join(recurring, "path")
+    drops = (known.select("id", "hash", F.posexplode_outer("paths").alias("at", "path")).join(recurring, "path")
              .where("id <> first").groupBy("id", "hash").agg(F.array_sort(F.collect_set("at")).alias("at")))
     between = F.arrays_zip(F.concat(F.array(F.lit(-1)), "at").alias("after"),
                            F.concat("at", F.array(F.size(F.split(F.col(f"doc.{text_col}"), "\n")))).alias("before"))
