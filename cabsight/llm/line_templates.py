@@ -27,7 +27,7 @@ def templates(text: Column) -> Column:
     # Whole texts are tidied before they are split, which is faster than line by line.
     spaced = F.regexp_replace(text, r"[\x20\x09\x0B-\x0D]+", " ")
     lines = F.split(F.regexp_replace(spaced, "[0-9]+", "0"), "\n")
-    return F.transform(F.transform(lines, F.trim), path)
+    return F.transform(F.transform(lines, lambda line: F.trim(line)), path)
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
