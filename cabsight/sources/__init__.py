@@ -6,6 +6,7 @@ from cabsight.sources.sinks import (
     compact_dataset,
     latest_run,
     publish_run,
+    replaced_folder,
     write_partitioned,
     write_report,
 )
@@ -13,6 +14,6 @@ from cabsight.sources.tables import read_payment_types, read_table, read_trips,
 
 __all__ = [
     "compact_dataset", "latest_run", "parse_trip_lines", "publish_run", "read_payment_types",
-    "read_table", "read_trips", "read_trips_csv", "read_trips_parquet", "read_zones",
+    "read_table", "read_trips", "read_trips_csv", "read_trips_parquet", "read_zones", "replaced_folder",
     "write_partitioned", "write_report",
 ]

@@ -1,14 +1,15 @@
 """Writers: reports, partitioned trip datasets, compaction and published runs.
 
-Writers never delete or overwrite an existing path. A job writes each run to a
-new folder and then records the run as finished; readers take the newest
-finished run. A rerun therefore replaces earlier output for every reader, and
-a run that stops half way is never seen.
+Output goes to a path that its user names, in place of what an earlier run left
+there, or, for tables that grow, to a new folder for each run, recorded as
+finished last. Either way a rerun replaces earlier output for every reader, a
+run that stops half way is never seen, and nothing is deleted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,16 +17,41 @@ from pyspark.sql import functions as F
 from cabsight.session import new_run_id
 
 
+@contextmanager
+def replaced_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new folder to write to, which takes the place of ``path`` when the block ends well.
+
+    Earlier output at ``path`` is moved to ``_replaced`` beside it, so readers of ``path`` see
+    only the newest output, whole. If the block fails or is stopped, ``path`` stays as it was.
+    The switch is two renames: between them ``path`` is missing for a moment, and if the job is
+    stopped just there, the next run fills it again.
+    """
+    parent, _, name = path.rstrip("/").rpartition("/")
+    run = new_run_id()
+    staged, old = f"{parent}/_staged/{name}-{run}", f"{parent}/_replaced/{name}-{run}"
+    yield staged
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    folder, new, aside = hadoop.Path(path.rstrip("/")), hadoop.Path(staged), hadoop.Path(old)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(folder):
+        files.mkdirs(aside.getParent())
+        if not files.rename(folder, aside):
+            raise OSError(f"cannot move the earlier output at {path}")
+    if not files.rename(new, folder):
+        raise OSError(f"cannot move the new output from {staged} to {path}")
+
+
 def write_report(df: DataFrame, path: str) -> None:
-    """Write a report as Parquet to a new path."""
-    df.write.mode("errorifexists").parquet(path)
+    """Write a report as Parquet at ``path``, replacing earlier output there."""
+    with replaced_folder(df.sparkSession, path) as folder:
+        df.write.parquet(folder)
 
 
 def write_partitioned(df: DataFrame, path: str, by: str | Sequence[str] = "pickup_hour",
                       limit: int | None = None,
                       order_by: Sequence[str] | None = None, limit_tasks: int = 8) -> None:
     """Write rows as Parquet, one folder per value of ``by``; with a ``limit``, at most
-    that many.
+    that many. Earlier output at ``path`` is replaced.
 
     Without ``order_by``, which rows are taken is unspecified, and the input is
     first narrowed, without a shuffle, to ``limit_tasks`` tasks that each stop
@@ -43,7 +69,8 @@ def write_partitioned(df: DataFrame, path: str, by: str | Sequence[str] = "picku
         df = df.coalesce(limit_tasks)
     if limit is not None:
         df = df.limit(limit)
-    df.hint("rebalance", *cols).write.mode("errorifexists").partitionBy(*cols).parquet(path)
+    with replaced_folder(df.sparkSession, path) as folder:
+        df.hint("rebalance", *cols).write.partitionBy(*cols).parquet(folder)
 
 
 _COMPACTION_CONF = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes",

@@ -6,6 +6,7 @@ import glob
 import os
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from cabsight.operators import reports
@@ -18,7 +19,7 @@ from cabsight.plans.monthly_load import load_trips_by_month, read_quarantine, re
 from cabsight.plans.report_job import run_trip_report
 from cabsight.schema import ENRICHED_COLUMNS, TRIP_COLUMNS, TRIP_FILE_HEADER
 from cabsight.sources.csv import parse_trip_lines
-from cabsight.sources.sinks import compact_dataset, latest_run
+from cabsight.sources.sinks import compact_dataset, replaced_folder, write_report
 from tests.conftest import same_rows
 from tests.rows import trip, trips_df
 
@@ -44,10 +45,24 @@ def test_report_job_from_csv_and_rerun(spark, sf001, scratch):
     assert same_rows(first.payment_time_stats.collect(),
                      reports.payment_time_stats(expected).collect(), True)
     assert first.processed_trips.count() == min(100_000, expected.count())
-    assert os.path.isdir(f"{first.run_folder}/processed_trips/pickup_hour=8")
-    second = run_trip_report(spark, f"{scratch}/in", f"{scratch}/out")
-    assert latest_run(spark, f"{scratch}/out") == second.run_folder
-    assert same_rows(second.hourly_stats.collect(), first.hourly_stats.collect(), True)
+    assert os.path.isdir(f"{scratch}/out/processed_trips/pickup_hour=8")
+    # A second run over fewer trips leaves only its own output for a plain reader.
+    few = raw.where("trip_distance > 20")
+    _export_csv(few, f"{scratch}/few")
+    run_trip_report(spark, f"{scratch}/few", f"{scratch}/out")
+    left = spark.read.parquet(f"{scratch}/out/hourly_stats").collect()
+    assert same_rows(left, reports.hourly_stats(enrich_valid(few)).collect())
+    assert spark.read.parquet(f"{scratch}/out/processed_trips").count() == enrich_valid(few).count()
+
+
+def test_stopped_write_leaves_earlier_output(spark, scratch):
+    for n in (3, 5):
+        write_report(spark.range(n), f"{scratch}/report")
+        assert spark.read.parquet(f"{scratch}/report").count() == n
+    with pytest.raises(RuntimeError), replaced_folder(spark, f"{scratch}/report") as staged:
+        spark.range(9).write.parquet(staged)
+        raise RuntimeError("stopped")
+    assert spark.read.parquet(f"{scratch}/report").count() == 5
 
 
 def test_report_job_reads_files_without_trip_or_zone_ids(spark, sf001, scratch):
@@ -210,7 +225,6 @@ def test_compaction_round_trip(spark, sf001, scratch):
 
 
 def test_compaction_refuses_its_source(spark, scratch):
-    import pytest
     with pytest.raises(ValueError):
         compact_dataset(spark, scratch, scratch + "/")
 
@@ -233,7 +247,6 @@ def test_csv_reader_with_inferred_types(spark, sf001, scratch):
 
 
 def test_csv_reader_checks_header_names(spark, scratch):
-    import pytest
     from cabsight.sources.csv import read_trips_csv
     # A made-up file whose header names the columns in another order.
     with open(f"{scratch}/bad.csv", "w") as out:
