@@ -15,3 +15,15 @@ def partition_trips(df: DataFrame, by: str = "pickup_hour", n: int = 200) -> Dat
     and can reuse the same partitioning.
     """
     return df.repartition(n, by)
+
+
+def store_by_key(df: DataFrame, table: str, path: str, key: str, buckets: int) -> DataFrame:
+    """Store ``df`` as the new table ``table`` with its files under ``path``, arranged by ``key``.
+
+    Rows are dealt to ``buckets`` files by the hash of ``key`` and sorted by it. Grouping such a
+    table by ``key``, or joining two with the same number of buckets, needs no shuffle: it is paid
+    for once, here. The table is in the session's catalog.
+    """
+    (df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).option("path", path)
+     .saveAsTable(table))
+    return df.sparkSession.table(table)

@@ -43,10 +43,10 @@ def sort_report(df: DataFrame, *keys: str) -> DataFrame:
 
 
 def sort_by_period(df: DataFrame, day_col: str = "day_type",
-                   period_col: str = "time_of_day") -> DataFrame:
-    """Weekdays before weekends, then Morning, Afternoon, Evening, Night."""
+                   period_col: str = "time_of_day", by: Sequence[str] = ()) -> DataFrame:
+    """Weekdays before weekends, then Morning, Afternoon, Evening, Night, within each ``by``."""
     day_rank = F.when(F.col(day_col) == DAY_TYPES[0], 0).otherwise(1)
-    return df.orderBy(day_rank, _period_order(period_col))
+    return df.orderBy(*by, day_rank, _period_order(period_col))
 
 
 def preview_trips(df: DataFrame, n: int = 10, columns: Sequence[str] | None = None,

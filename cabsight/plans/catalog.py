@@ -6,10 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabsight.plans import archive_queries as aq
 from cabsight.plans import dispatch_queries as dq
 from cabsight.plans import insight_queries as iq
 from cabsight.plans import jobs
 from cabsight.plans import model_queries as mq
+from cabsight.plans import place_queries as pq
 from cabsight.plans import quality_queries as qq
 from cabsight.plans import report_queries as rq
 from cabsight.plans import trip_queries as tq
@@ -25,6 +27,9 @@ def catalog() -> dict[str, Query]:
         "trip_report_job_parquet": jobs.trip_report_job_parquet,
         "csv_trip_ingest": jobs.csv_trip_ingest,
         "monthly_trip_load": jobs.monthly_trip_load,
+        "zones_from_coordinates": pq.zones_from_coordinates,
+        "delivery_reconciliation": aq.delivery_reconciliation,
+        "trip_lookup": aq.trip_lookup,
         "hourly_stats_merge": jobs.hourly_stats_merge,
         "invalid_trip_reasons": jobs.invalid_trip_reasons,
         "compact_trip_files": jobs.compact_trip_files,

@@ -9,6 +9,7 @@ so one bad line never fails or silently corrupts a load.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -85,6 +86,33 @@ def _parse_field(text: Column, dtype: T.DataType) -> Column:
     return text
 
 
+def is_no_data(text: Column) -> Column:
+    """Whether a line is blank or a comment."""
+    return text.rlike(r"^\s*$") | text.startswith("#")
+
+
+def typed_lines(data: DataFrame, keep: Sequence[str], complete: Column,
+                fields: Mapping[str, Column]) -> DataFrame:
+    """The ``keep`` columns of ``data``, a typed column for each of ``fields``, and ``status``.
+
+    Each field loses surrounding blanks and double quotes; an empty one is NULL. A line is
+    accepted when it is ``complete`` and every non-empty field parses as its column's type.
+    """
+    # Separate projections keep each step's expressions small and evaluate
+    # each one once: strip the fields, blank to NULL, parse, then check that
+    # every non-empty field parsed.
+    stripped = data.select(*keep, complete.alias("_complete"),
+                           *[F.btrim(text, F.lit(_FIELD_WRAP)).alias(f"_r_{name}") for name, text in fields.items()])
+    cleaned = stripped.select(*keep, "_complete", *[
+        F.when(F.col(f"_r_{name}") != "", F.col(f"_r_{name}")).alias(f"_f_{name}") for name in fields])
+    parsed = cleaned.select("*", *[_parse_field(F.col(f"_f_{name}"), column_type(name)).alias(name) for name in fields])
+    all_ok = F.col("_complete")
+    for name in fields:
+        all_ok = all_ok & (F.col(f"_f_{name}").isNull() | F.col(name).isNotNull())
+    return parsed.select(*keep, *fields, F.when(F.coalesce(all_ok, F.lit(False)), F.lit(ACCEPTED))
+                         .otherwise(F.lit(REJECTED)).alias("status"))
+
+
 @dataclass
 class ParsedLines:
     """Result of :func:`parse_trip_lines`.
@@ -116,31 +144,9 @@ def parse_trip_lines(lines: DataFrame, header: str = TRIP_FILE_HEADER) -> Parsed
     columns = header.split(",")
     lines = lines.dropDuplicates(["file_name", "line_no", "line"])
     text = F.regexp_replace(F.col("line"), r"\r$", "")
-    skipped = text.rlike(r"^\s*$") | text.startswith("#") | (text == F.lit(header))
-    data = lines.where(~skipped).withColumn("_fields", F.split(text, ",", -1))
-    # Separate projections keep each step's expressions small and evaluate
-    # each one once: strip the fields, blank to NULL, parse, then check that
-    # every non-empty field parsed.
-    stripped = data.select(
-        "file_name", "line_no", "line", (F.size("_fields") == len(columns)).alias("_arity"),
-        *[F.btrim(F.get(F.col("_fields"), i), F.lit(_FIELD_WRAP)).alias(f"_r{i}")
-          for i in range(len(columns))])
-    cleaned = stripped.select(
-        "file_name", "line_no", "line", "_arity",
-        *[F.when(F.col(f"_r{i}") != "", F.col(f"_r{i}")).alias(f"_f{i}")
-          for i in range(len(columns))])
-    parsed = cleaned.select(
-        "file_name", "line_no", "line", "_arity",
-        *[F.col(f"_f{i}") for i in range(len(columns))],
-        *[_parse_field(F.col(f"_f{i}"), column_type(name)).alias(name)
-          for i, name in enumerate(columns)])
-    all_ok = F.col("_arity")
-    for i, name in enumerate(columns):
-        all_ok = all_ok & (F.col(f"_f{i}").isNull() | F.col(name).isNotNull())
-    checked = parsed.select(
-        "file_name", "line_no", "line", *columns,
-        F.when(F.coalesce(all_ok, F.lit(False)), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
-        .alias("status"))
+    data = lines.where(~(is_no_data(text) | (text == F.lit(header)))).withColumn("_fields", F.split(text, ",", -1))
+    checked = typed_lines(data, ("file_name", "line_no", "line"), F.size("_fields") == len(columns),
+                          {name: F.get(F.col("_fields"), i) for i, name in enumerate(columns)})
 
     accepted = checked.where(F.col("status") == ACCEPTED).select("file_name", "line_no", *columns)
     rejected = checked.where(F.col("status") == REJECTED).select("file_name", "line_no", "line")

@@ -41,10 +41,10 @@ def replaced_folder(spark: SparkSession, path: str) -> Iterator[str]:
         raise OSError(f"cannot move the new output from {staged} to {path}")
 
 
-def write_report(df: DataFrame, path: str) -> None:
+def write_report(df: DataFrame, path: str, options: Mapping[str, str] | None = None) -> None:
     """Write a report as Parquet at ``path``, replacing earlier output there."""
     with replaced_folder(df.sparkSession, path) as folder:
-        df.write.parquet(folder)
+        df.write.options(**(options or {})).parquet(folder)
 
 
 def write_partitioned(df: DataFrame, path: str, by: str | Sequence[str] = "pickup_hour",
