@@ -128,7 +128,7 @@ def month_close_restatement(trips: DataFrame, deliveries: DataFrame) -> DataFram
     kinds = {"closed": known < close, "late": known >= close, "undated": known.isNull()}
 
     def revenue(amount: Column) -> Column:
-        return F.coalesce(exact_sum(amount).cast("double"), F.lit(0.0))
+        return F.coalesce(exact_sum(amount), F.lit(0.0))
 
     parts = [c for name, of in kinds.items() for c in (
         F.count_if(of).alias(f"{name}_trips"),

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from cabsight.functions.aggregates import (
     exact_mean,
+    exact_sum,
     mean_half_up,
-    scaled_sum,
-    scaled_to_double,
+    sum_from_parts,
     sum_half_up,
+    sum_parts,
 )
 from cabsight.functions.checks import is_long_expensive, is_occupied_fare, is_valid
 from cabsight.functions.features import day_type
@@ -153,7 +154,7 @@ def mean_fare(df: DataFrame) -> DataFrame:
     The mean is taken over exact decimals, then returned as a double, so it
     does not depend on the order rows are summed in.
     """
-    return df.agg(exact_mean("fare_amount").cast("double").alias("mean_fare"))
+    return df.agg(exact_mean("fare_amount").alias("mean_fare"))
 
 
 @contextmanager
@@ -185,13 +186,13 @@ def salted_stats(df: DataFrame, keys: Sequence[str], measures: Mapping[str, str]
     if not salts:
         return df.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("trip_count"),
-            *[scaled_to_double(scaled_sum(col)).alias(name) for name, col in measures.items()])
+            *[exact_sum(col).alias(name) for name, col in measures.items()])
     salted = df.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(salts)))
     first = salted.groupBy(*keys, "_salt").agg(
         F.count(F.lit(1)).alias("_n"),
-        *[scaled_sum(col).alias(name) for name, col in measures.items()],
+        *[part.alias(f"_{name}_{k}") for name, col in measures.items() for k, part in enumerate(sum_parts(col))],
     )
     return first.groupBy(*keys).agg(
         F.sum("_n").alias("trip_count"),
-        *[scaled_to_double(F.sum(name)).alias(name) for name in measures],
+        *[sum_from_parts(*[F.sum(f"_{name}_{k}") for k in range(3)]).alias(name) for name in measures],
     )

@@ -18,6 +18,7 @@ from cabsight.functions.aggregates import (
     scaled_sum,
     sum_from_scaled,
     sum_half_up,
+    unscaled_sum,
 )
 from cabsight.operators.reports import salted_stats
 from cabsight.operators.zones import zone_attributes
@@ -45,6 +46,7 @@ def _zone_parts(df: DataFrame, keys: list[str]) -> DataFrame:
         scaled_sum("fare_amount").alias("fare"),
         scaled_sum("trip_distance").alias("distance"),
         scaled_sum("tip_percentage").alias("tip_pct"),
+        unscaled_sum("tip_percentage").alias("u_tip_pct"),
         F.count("tip_percentage").alias("n_tip_pct"),
         scaled_sum("total_amount").alias("revenue"))
 
@@ -108,10 +110,11 @@ def service_zone_stats(df: DataFrame, zones: DataFrame) -> DataFrame:
     out = joined.groupBy(F.col("pickup_service_zone").alias("service_zone")).agg(
         F.sum("n").alias("trip_count"), F.sum("fare").alias("fare"),
         F.sum("tip_pct").alias("tip_pct"), F.sum("n_tip_pct").alias("n_tip_pct"),
+        F.sum("u_tip_pct").alias("u_tip_pct"),
         F.sum("distance").alias("distance"))
     return (out.select("service_zone", "trip_count",
                        mean_from_scaled("fare", "trip_count").alias("avg_fare"),
-                       mean_from_scaled("tip_pct", "n_tip_pct").alias("avg_tip_pct"),
+                       mean_from_scaled("tip_pct", "n_tip_pct", rest="u_tip_pct").alias("avg_tip_pct"),
                        mean_from_scaled("distance", "trip_count").alias("avg_distance"))
             .orderBy(F.col("service_zone").asc_nulls_first()))
 

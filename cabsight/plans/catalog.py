@@ -11,6 +11,7 @@ from cabsight.plans import dispatch_queries as dq
 from cabsight.plans import insight_queries as iq
 from cabsight.plans import jobs
 from cabsight.plans import model_queries as mq
+from cabsight.plans import month_summaries as ms
 from cabsight.plans import place_queries as pq
 from cabsight.plans import quality_queries as qq
 from cabsight.plans import report_queries as rq
@@ -30,6 +31,7 @@ def catalog() -> dict[str, Query]:
         "zones_from_coordinates": pq.zones_from_coordinates,
         "delivery_reconciliation": aq.delivery_reconciliation,
         "trip_lookup": aq.trip_lookup,
+        "year_to_date_summary": ms.year_to_date_summary,
         "hourly_stats_merge": jobs.hourly_stats_merge,
         "invalid_trip_reasons": jobs.invalid_trip_reasons,
         "compact_trip_files": jobs.compact_trip_files,

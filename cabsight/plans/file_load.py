@@ -2,9 +2,9 @@
 
 Layout under the table folder::
 
-    load=<load id>/trips/pickup_ym=2016-03/   trips of the files that the load found new
-    load=<load id>/quarantine/                lines that do not parse
-    load=<load id>/files/                     the ledger: one row per loaded file
+    load=<load id>/part=trips/pickup_ym=2016-03/   trips of the files that the load found new
+    load=<load id>/part=quarantine/                lines that do not parse
+    load=<load id>/part=files/                     the ledger: one row per loaded file
 
 A load writes beside the table and is moved into it whole at its end. So the ledger always names
 exactly the files whose trips the table has, and a stopped load leaves nothing. Only one load may
@@ -34,12 +34,15 @@ _LINE_BITS = 32
 
 
 def _loaded(spark: SparkSession, table: str, part: str, schema: T.StructType | str) -> DataFrame:
+    none = spark.createDataFrame([], schema)
     try:
-        return spark.read.schema(schema).parquet(f"{table.rstrip('/')}/load=*/{part}")
+        found = (spark.read.schema(schema).option("basePath", table)
+                 .parquet(f"{table.rstrip('/')}/load=*/part={part}"))
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        return none
+    return found.select(*none.columns)
 
 
 def read_ledger(spark: SparkSession, table: str) -> DataFrame:
@@ -75,13 +78,13 @@ def load_new_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
     lines = read_delivered_lines(spark, folder, [f["path"] for f in new])
     with replaced_folder(spark, f"{table.rstrip('/')}/load={new_run_id()}") as staged:
         (lines.where(F.col("status") == REJECTED).select("file_name", "line_no", "line")
-         .write.parquet(f"{staged}/quarantine"))
+         .write.parquet(f"{staged}/part=quarantine"))
         trips = (lines.where(F.col("status") == ACCEPTED).groupBy("file_name", *TRIP_FILE_COLUMNS)
                  .agg(F.min("line_no").alias("line_no")).join(files, "file_name")
                  .withColumn("trip_id", F.shiftleft("file_no", _LINE_BITS) + F.col("line_no"))
                  .select(*TRIP_COLUMNS, pickup_month_key().alias("pickup_ym")))
-        trips.hint("rebalance", "pickup_ym").write.partitionBy("pickup_ym").parquet(f"{staged}/trips")
-        _account(files, lines, spark.read.schema(_TRIPS).parquet(f"{staged}/trips")).write.parquet(f"{staged}/files")
+        trips.hint("rebalance", "pickup_ym").write.partitionBy("pickup_ym").parquet(f"{staged}/part=trips")
+        _account(files, lines, spark.read.schema(_TRIPS).parquet(f"{staged}/part=trips")).write.parquet(f"{staged}/part=files")
     return read_ledger(spark, table)
 
 

@@ -12,7 +12,7 @@ from cabsight.plans.common import enriched_trips, raw_trips
 from cabsight.plans.hourly_merge import backfill_hourly_totals
 from cabsight.plans.ingest import ingest_trip_lines
 from cabsight.plans.sql_text import VALID, features_cte, sum2
-from cabsight.plans.monthly_load import load_trips_by_month, read_trip_table
+from cabsight.plans.monthly_load import load_trips_by_month, months_in, read_trip_table
 from cabsight.plans.report_job import run_trip_report
 from cabsight.schema import ENRICHED_COLUMNS, TRIP_COLUMNS, TRIP_FILE_COLUMNS, column_type
 from cabsight.session import job_root, new_run_id, run_dir
@@ -35,7 +35,8 @@ def csv_trip_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_trip_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load trips into a table partitioned by pickup month, without copies."""
     root = run_dir(spark, "monthly_trip_load")
-    load_trips_by_month(spark, raw_trips(spark, folder), root)
+    trips = raw_trips(spark, folder)
+    load_trips_by_month(spark, trips, root, months_in(trips))
     return read_trip_table(spark, root)
 
 

@@ -21,15 +21,14 @@ SKIPPED = "skipped"
 
 
 def _name_below(folder: str, path: Column) -> Column:
-    """A file's path below ``folder``; Spark gives paths as encoded addresses."""
+    """A file's path below ``folder``."""
     root = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:/*", "/", folder.rstrip("/")) + "/"
-    plain = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    return F.substring(plain, F.instr(plain, root) + len(root), F.length(plain))
+    return F.substring(path, F.instr(path, root) + len(root), F.length(path))
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
     """``path`` and ``file_name``, the path below ``folder``, of every delivered file there or in
-    a subfolder. No file is opened."""
+    a subfolder. No file is opened. Empty files are left out, as they may still be on their way."""
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
              .option("pathGlobFilter", pattern).load(folder))
     return files.select("path", _name_below(folder, F.col("path")).alias("file_name"))
@@ -73,7 +72,9 @@ def read_delivered_lines(spark: SparkSession, folder: str, paths: Sequence[str])
     number is its place in its block after the blocks before. The parsed lines are written to
     the shared folder, so that their several uses parse them once.
     """
-    raw = spark.read.option("lineSep", "\n").text(list(paths)).select(
+    # Characters that would make a path a pattern are taken as they are.
+    exact = [re.sub(r"([\\\[\]{}*?])", r"\\\1", path) for path in paths]
+    raw = spark.read.option("lineSep", "\n").text(exact).select(
         F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_at"), F.col("value").alias("line"))
     work = run_dir(spark, "delivered_lines")
@@ -81,7 +82,8 @@ def read_delivered_lines(spark: SparkSession, folder: str, paths: Sequence[str])
     placed = raw.join(spark.read.parquet(f"{work}/blocks"), ["_path", "_block"])
     text = F.regexp_replace("line", r"\r$", "")
     data = placed.select(
-        _name_below(folder, F.col("_path")).alias("file_name"),
+        # The reader gives paths as encoded addresses, in which a plus sign stands for itself.
+        _name_below(folder, F.url_decode(F.replace("_path", F.lit("+"), F.lit("%2B")))).alias("file_name"),
         (F.col("_before") + F.col("_at") - F.col("_first") + 1).alias("line_no"), "line",
         (is_no_data(text) | F.coalesce(text == F.col("_header"), F.lit(False))).alias("_skip"),
         F.split(text, ",", -1).alias("_fields"), "_width", "_places")

@@ -168,19 +168,19 @@ def test_monthly_load_replaces_only_reloaded_month(spark, scratch):
             trip(trip_id=2, tpep_pickup_datetime=datetime(2016, 2, 5, 8)),
             trip(trip_id=3, tpep_pickup_datetime=None)]
     table = f"{scratch}/table"
-    load_trips_by_month(spark, trips_df(spark, rows), table)
+    load_trips_by_month(spark, trips_df(spark, rows), table, ["2016-01", "2016-02"])
     first = read_trip_table(spark, table)
     assert sorted((r.trip_id, r.pickup_ym) for r in first.collect()) == [
         (1, "2016-01"), (2, "2016-02")]
     again = [trip(trip_id=4, tpep_pickup_datetime=datetime(2016, 2, 9, 8))]
-    load_trips_by_month(spark, trips_df(spark, again), table)
+    load_trips_by_month(spark, trips_df(spark, again), table, ["2016-02"])
     assert sorted(r.trip_id for r in read_trip_table(spark, table).collect()) == [1, 4]
     assert read_quarantine(spark, table).count() == 1
 
 
 def test_monthly_load_ignores_unfinished_load(spark, scratch):
     table = f"{scratch}/table"
-    load_trips_by_month(spark, trips_df(spark, [trip(trip_id=1)]), table)
+    load_trips_by_month(spark, trips_df(spark, [trip(trip_id=1)]), table, ["2024-01"])
     # A stopped load leaves rows without an entry in the load log.
     stray = (trips_df(spark, [trip(trip_id=9)]).withColumn("pickup_ym", F.lit("2024-01"))
              .withColumn("load", F.lit("99999999T000000000000-stopped")))

@@ -7,10 +7,12 @@ import os
 
 import pytest
 
+from cabsight.plans import archive_queries as aq
 from cabsight.plans import dispatch_queries as dq
 from cabsight.plans import insight_queries as iq
 from cabsight.plans import jobs
 from cabsight.plans import model_queries as mq
+from cabsight.plans import place_queries as pq
 from cabsight.plans import quality_queries as qq
 from cabsight.plans import report_queries as rq
 from cabsight.plans import trip_queries as tq
@@ -20,6 +22,9 @@ from tests.conftest import duck_for, rows_of, same_rows
 
 # (query, its SQL, whether row order is part of the answer)
 CASES = {
+    "zones_from_coordinates": (pq.zones_from_coordinates, pq.ZONES_FROM_COORDINATES_SQL, False),
+    "delivery_reconciliation": (aq.delivery_reconciliation, aq.DELIVERY_RECONCILIATION_SQL, False),
+    "trip_lookup": (aq.trip_lookup, aq.TRIP_LOOKUP_SQL, False),
     "month_close_restatement": (qq.month_close_restatement, qq.MONTH_CLOSE_RESTATEMENT_SQL, False),
     "zone_taxi_balance": (dq.zone_taxi_balance, dq.ZONE_TAXI_BALANCE_SQL, False),
     "late_record_delay": (qq.late_record_delay, qq.LATE_RECORD_DELAY_SQL, False),
