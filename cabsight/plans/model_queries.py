@@ -33,14 +33,14 @@ def pickup_hotspot_clusters(spark: SparkSession, folder: str, k: int = 8) -> Dat
     return models.pickup_hotspots(valid_trips(spark, folder), k)
 
 
-def hourly_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Next-day pickups per zone and hour from the history of valid trips."""
-    return forecast.seasonal_demand_forecast(valid_trips(spark, folder), HISTORY)
+def hourly_demand_forecast(spark: SparkSession, folder: str, history: tuple[str, str] = HISTORY) -> DataFrame:
+    """Pickups per zone and hour on the day on which ``history`` ends, from the valid trips in it."""
+    return forecast.seasonal_demand_forecast(valid_trips(spark, folder), history)
 
 
-def zone_demand_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """Zone and hour cells of valid trips far above or below their usual level."""
-    return forecast.demand_anomalies(valid_trips(spark, folder), HISTORY)
+def zone_demand_anomalies(spark: SparkSession, folder: str, history: tuple[str, str] = HISTORY) -> DataFrame:
+    """Zone and hour cells of valid trips in ``history`` far above or below their usual level."""
+    return forecast.demand_anomalies(valid_trips(spark, folder), history)
 
 
 ZONE_DEMAND_ANOMALIES_SQL = f"""
