@@ -27,11 +27,11 @@ def is_test_row(trip_id: str = "trip_id", every: int = 10) -> Column:
     return F.pmod(F.col(trip_id), F.lit(every)) == 0
 
 
-def regression_report(scored: DataFrame, label: str, baseline: float) -> DataFrame:
+def regression_report(scored: DataFrame, label: str, baseline: float | None) -> DataFrame:
     """One row: test_rows, baseline_rmse (predicting ``baseline``), rmse of
     ``prediction``, and r2 = 1 - rmse^2 / variance of the test labels."""
     err = F.col("prediction") - F.col(label)
-    base = F.lit(baseline) - F.col(label)
+    base = F.lit(baseline).cast("double") - F.col(label)
     out = scored.agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.sqrt(F.avg(base * base)).alias("baseline_rmse"),
@@ -43,12 +43,25 @@ def regression_report(scored: DataFrame, label: str, baseline: float) -> DataFra
 
 @dataclass
 class TrainedRegression:
-    """A fitted pipeline and its held-out report."""
+    """A fitted pipeline, None if there was nothing to learn from, and its held-out report."""
 
-    model: PipelineModel
+    model: PipelineModel | None
     report: DataFrame
 
 
+def _fit(stages: list, rows: DataFrame, model_path: str) -> TrainedRegression:
+    """Fit ``stages`` on the training rows, save the model and report errors on the held-out ones.
+    Without training rows no model is saved, and the report has no errors."""
+    train, test = rows.where(~is_test_row()), rows.where(is_test_row())
+    mean_label = train.agg(F.avg("label")).first()[0]
+    if mean_label is None:
+        unknown = F.lit(None).cast("double")
+        return TrainedRegression(None, regression_report(test.withColumn("prediction", unknown), "label", None))
+    model = Pipeline(stages=stages).fit(train)
+    model.write().save(model_path)
+    return TrainedRegression(model, regression_report(model.transform(test), "label", mean_label))
+
+
 def _encoders(columns: Sequence[str]) -> list:
     """Stages that turn the values of ``columns`` into ``<column>_vec``, one place for each value
     seen in training and one for NULL and new values."""
@@ -86,18 +99,13 @@ def train_fare_model(trips: DataFrame, model_path: str) -> TrainedRegression:
     """
     rows = fare_features(trips.where(F.col("tpep_pickup_datetime").isNotNull()
                                      & F.col("tpep_dropoff_datetime").isNotNull()))
-    train = rows.where(~is_test_row())
-    test = rows.where(is_test_row())
     stages = [
         *_encoders(_FARE_CATEGORIES),
         VectorAssembler(inputCols=["trip_distance", "trip_minutes",
                                    *[f"{c}_vec" for c in _FARE_CATEGORIES]], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="label", solver="auto"),
     ]
-    model = Pipeline(stages=stages).fit(train)
-    model.write().save(model_path)
-    mean_label = train.agg(F.avg("label")).first()[0]
-    return TrainedRegression(model, regression_report(model.transform(test), "label", mean_label))
+    return _fit(stages, rows, model_path)
 
 
 def tip_features(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -120,8 +128,6 @@ def train_tip_model(trips: DataFrame, zones: DataFrame, model_path: str) -> Trai
     weekday, party size and boroughs) in one distributed pass, save it and
     report held-out errors against predicting the mean tip."""
     rows = tip_features(trips, zones)
-    train = rows.where(~is_test_row())
-    test = rows.where(is_test_row())
     categories = ["pickup_hour", "pickup_dayofweek", "passenger_count", "pickup_borough",
                   "dropoff_borough"]
     stages = [
@@ -130,10 +136,7 @@ def train_tip_model(trips: DataFrame, zones: DataFrame, model_path: str) -> Trai
                         outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="label", solver="auto"),
     ]
-    model = Pipeline(stages=stages).fit(train)
-    model.write().save(model_path)
-    mean_label = train.agg(F.avg("label")).first()[0]
-    return TrainedRegression(model, regression_report(model.transform(test), "label", mean_label))
+    return _fit(stages, rows, model_path)
 
 
 def pickup_hotspots(trips: DataFrame, k: int = 8, seed: int = 11, max_iter: int = 30) -> DataFrame:
@@ -141,13 +144,16 @@ def pickup_hotspots(trips: DataFrame, k: int = 8, seed: int = 11, max_iter: int
     refined until they settle) and report each centre and its trip count.
 
     Records without coordinates, with 0.0 coordinates or with coordinates off
-    the globe are left out.
+    the globe are left out. Without any other record there are no hotspots.
     """
     lon, lat = F.col("pickup_longitude"), F.col("pickup_latitude")
     points = trips.where(lon.isNotNull() & lat.isNotNull() & (lon != 0) & (lat != 0)
                          & lon.between(-180, 180) & lat.between(-90, 90)
                          & ~F.isnan(lon) & ~F.isnan(lat)).select(
         lon.alias("pickup_longitude"), lat.alias("pickup_latitude"))
+    if points.isEmpty():
+        return trips.sparkSession.createDataFrame(
+            [], "cluster int, center_longitude double, center_latitude double, trip_count long")
     vectors = VectorAssembler(inputCols=["pickup_longitude", "pickup_latitude"],
                               outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(vectors)
@@ -162,17 +168,19 @@ def pickup_hotspots(trips: DataFrame, k: int = 8, seed: int = 11, max_iter: int
             .orderBy("cluster"))
 
 
-def fare_outliers(trips: DataFrame, model: PipelineModel, rmse: float,
+def fare_outliers(trips: DataFrame, model: PipelineModel | None, rmse: float | None,
                   k: float = 4.0) -> DataFrame:
     """Trips whose metered fare is more than ``k`` held-out rmse away from the
     fare model's estimate for their distance, duration, time and zones: trip_id,
     fare_amount, estimated_fare and residual (fare minus estimate), largest
-    deviations first. Scoring is a distributed transform of the trips."""
+    deviations first. Scoring is a distributed transform of the trips. Without a model or an rmse
+    no trip is an outlier."""
     rows = fare_features(trips.where(F.col("tpep_pickup_datetime").isNotNull()
                                      & F.col("tpep_dropoff_datetime").isNotNull()))
-    scored = model.transform(rows).select(
+    estimated = model.transform(rows) if model else rows.withColumn("prediction", F.lit(None).cast("double"))
+    scored = estimated.select(
         "trip_id", F.col("label").alias("fare_amount"),
         F.col("prediction").alias("estimated_fare"),
         (F.col("label") - F.col("prediction")).alias("residual"))
-    return (scored.where(F.abs(F.col("residual")) > F.lit(k * rmse))
+    return (scored.where(F.abs(F.col("residual")) > F.lit(k) * F.lit(rmse).cast("double"))
             .orderBy(F.abs(F.col("residual")).desc(), "trip_id"))

@@ -140,3 +140,13 @@ def _largest_matching(near: list[list[bool]]) -> int:
         return max([best(rest)] + [1 + best(rest - {k}) for k in rest if near[first][k]])
 
     return best(frozenset(range(len(near))))
+
+
+def test_models_over_empty_tables(spark, sf001, scratch):
+    spark.read.parquet(f"{sf001}/yellow_trips.parquet").limit(0).write.parquet(f"{scratch}/yellow_trips.parquet")
+    spark.read.parquet(f"{sf001}/taxi_zones.parquet").write.parquet(f"{scratch}/taxi_zones.parquet")
+    for query in (model_queries.fare_estimate_model, model_queries.tip_amount_model):
+        assert tuple(query(spark, scratch).first()) == (0, None, None, None)
+    for query in (model_queries.fare_outlier_trips, model_queries.pickup_hotspot_clusters,
+                  model_queries.hourly_demand_forecast, model_queries.zone_demand_anomalies):
+        assert query(spark, scratch).count() == 0
