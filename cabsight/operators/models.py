@@ -18,8 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabsight.functions.features import duration_seconds
+from cabsight.operators.places import half_chord_squared
 from cabsight.operators.zones import join_zones
 
+EARTH_MILES = 3959.0
+
 
 def is_test_row(trip_id: str = "trip_id", every: int = 10) -> Column:
     """Held-out rows: trip_id divisible by ``every``; all copies of a record
@@ -139,6 +142,72 @@ def train_tip_model(trips: DataFrame, zones: DataFrame, model_path: str) -> Trai
     return _fit(stages, rows, model_path)
 
 
+def start_features(trips: DataFrame) -> DataFrame:
+    """``trips`` with what the duration model knows of them, all of it known at the start: hour
+    and kind of day, party size, and the distance between both places on a log scale, in miles;
+    0 where a coordinate is unknown. Columns with these names are replaced."""
+    places = ("pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude")
+    known = F.lit(True)
+    for place in places:
+        known = known & F.coalesce((F.col(place) != 0) & F.col(place).between(-180, 180), F.lit(False))
+    lon_a, lat_a, lon_b, lat_b = map(F.col, places)
+    miles = 2 * EARTH_MILES * F.asin(F.sqrt(F.least(half_chord_squared(lon_a, lat_a, lon_b, lat_b), F.lit(1.0))))
+    far = F.when(known, F.log(miles + 0.1)).otherwise(0.0)
+    weekend = F.dayofweek("tpep_pickup_datetime").isin(1, 7)
+    return trips.withColumns({
+        "has_places": known.cast("double"), "log_miles": far, "log_miles_squared": far * far,
+        "party_size": F.coalesce("passenger_count", F.lit(1)),
+        "start_hour": F.hour("tpep_pickup_datetime") + F.when(weekend, 24).otherwise(0)})
+
+
+def train_duration_model(trips: DataFrame, model_path: str) -> PipelineModel | None:
+    """Fit a model of a trip's minutes to the training rows of ``trips`` and save it to
+    ``model_path``; None, and nothing saved, without such rows.
+
+    It is linear in the logarithm of the minutes, so it learns typical durations, and meters left
+    running for days do not sway it. Fitting takes one pass that sums up the features' products.
+    """
+    rows = start_features(trips.where(~is_test_row())).withColumn("label", F.log(duration_seconds() / 60.0))
+    if rows.isEmpty():
+        return None
+    model = Pipeline(stages=[
+        *_encoders(["start_hour"]),
+        VectorAssembler(inputCols=["has_places", "log_miles", "log_miles_squared", "party_size", "start_hour_vec"],
+                        outputCol="features"),
+        LinearRegression(featuresCol="features", labelCol="label", solver="auto")]).fit(rows)
+    model.write().save(model_path)
+    return model
+
+
+def estimate_durations(trips: DataFrame, model_path: str) -> DataFrame:
+    """``trip_id`` and ``estimated_minutes`` of trips that start, by a saved duration model.
+    Drop-off times, distances and amounts are not needed."""
+    known = trips.select("trip_id", "tpep_pickup_datetime", "passenger_count", "pickup_longitude",
+                         "pickup_latitude", "dropoff_longitude", "dropoff_latitude")
+    return PipelineModel.load(model_path).transform(start_features(known)).select(
+        "trip_id", F.exp("prediction").alias("estimated_minutes"))
+
+
+def duration_report(trips: DataFrame, model_path: str) -> DataFrame:
+    """Train and save a duration model, then estimate the held-out trips with the saved one. One
+    row: ``test_trips``, ``baseline_mae`` (always the median duration of the training trips) and
+    ``mae``, both in minutes; NULL without test or training trips.
+
+    ``trips`` has one row for each trip; those that do not end after they start are left out.
+    """
+    timed = trips.where(F.col("tpep_dropoff_datetime") > F.col("tpep_pickup_datetime"))
+    test = timed.where(is_test_row())
+    model = train_duration_model(timed, model_path)
+    if model is None:
+        return test.agg(F.count(F.lit(1)).alias("test_trips"), F.lit(None).cast("double").alias("baseline_mae"),
+                        F.lit(None).cast("double").alias("mae"))
+    usual = timed.where(~is_test_row()).agg(F.median(duration_seconds())).first()[0] / 60
+    minutes = test.select("trip_id", (duration_seconds() / 60.0).alias("minutes"))
+    return minutes.join(estimate_durations(test, model_path), "trip_id").agg(
+        F.count(F.lit(1)).alias("test_trips"), F.avg(F.abs(F.col("minutes") - usual)).alias("baseline_mae"),
+        F.avg(F.abs(F.col("minutes") - F.col("estimated_minutes"))).alias("mae"))
+
+
 def pickup_hotspots(trips: DataFrame, k: int = 8, seed: int = 11, max_iter: int = 30) -> DataFrame:
     """Cluster pickup coordinates into ``k`` hotspots with k-means (centres are
     refined until they settle) and report each centre and its trip count.

@@ -14,6 +14,7 @@ from cabsight.plans import model_queries as mq
 from cabsight.plans import month_summaries as ms
 from cabsight.plans import place_queries as pq
 from cabsight.plans import quality_queries as qq
+from cabsight.plans import release_queries as rel
 from cabsight.plans import report_queries as rq
 from cabsight.plans import trip_queries as tq
 from cabsight.plans import zone_queries as zq
@@ -29,6 +30,8 @@ def catalog() -> dict[str, Query]:
         "csv_trip_ingest": jobs.csv_trip_ingest,
         "monthly_trip_load": jobs.monthly_trip_load,
         "zones_from_coordinates": pq.zones_from_coordinates,
+        "named_pickup_hotspots": pq.named_pickup_hotspots,
+        "anonymous_trip_release": rel.anonymous_trip_release,
         "delivery_reconciliation": aq.delivery_reconciliation,
         "trip_lookup": aq.trip_lookup,
         "year_to_date_summary": ms.year_to_date_summary,
@@ -41,6 +44,7 @@ def catalog() -> dict[str, Query]:
         "stream_window_counts": streams.window_stream_result,
         "fare_estimate_model": mq.fare_estimate_model,
         "tip_amount_model": mq.tip_amount_model,
+        "trip_duration_model": mq.trip_duration_model,
         "pickup_hotspot_clusters": mq.pickup_hotspot_clusters,
         "hourly_demand_forecast": mq.hourly_demand_forecast,
         "zone_demand_anomalies": mq.zone_demand_anomalies,
@@ -101,6 +105,7 @@ def catalog() -> dict[str, Query]:
         "month_close_restatement": qq.month_close_restatement,
         "zone_taxi_balance": dq.zone_taxi_balance,
         "shared_ride_potential": dq.shared_ride_potential,
+        "taxi_runs": dq.taxi_runs,
         "data_quality_summary": qq.data_quality_summary,
         "vendor_data_quality": qq.vendor_data_quality,
     }

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabsight.operators import dispatch
+from cabsight.operators import dispatch, taxi_runs as runs
 from cabsight.plans import sql_text as q
 from cabsight.plans.common import valid_trips
 
@@ -30,3 +30,8 @@ FROM h"""
 def shared_ride_potential(spark: SparkSession, folder: str) -> DataFrame:
     """Rides each route could save if trips starting within five minutes shared a cab."""
     return dispatch.shared_ride_potential(valid_trips(spark, folder))
+
+
+def taxi_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The fewest runs of valid trips that taxis waiting up to 15 minutes could have driven."""
+    return runs.taxi_runs(spark, valid_trips(spark, folder))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cabsight.operators import forecast, models
+from cabsight.operators.quality import dedup_trips
 from cabsight.plans import sql_text as q
 from cabsight.plans.common import valid_trips
 from cabsight.session import run_dir
@@ -28,6 +29,12 @@ def tip_amount_model(spark: SparkSession, folder: str) -> DataFrame:
                                   path).report
 
 
+def trip_duration_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out errors of a model that tells at the start how long a valid trip takes."""
+    trips = dedup_trips(valid_trips(spark, folder))
+    return models.duration_report(trips, f"{run_dir(spark, 'trip_duration_model')}/model")
+
+
 def pickup_hotspot_clusters(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
     """``k`` pickup hotspots of valid trips found by k-means."""
     return models.pickup_hotspots(valid_trips(spark, folder), k)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabsight.operators.hotspots import named_hotspots
 from cabsight.operators.places import add_nearest_zones, zone_centres
+from cabsight.operators.quality import dedup_trips
 from cabsight.plans.common import valid_trips
 from cabsight.plans.sql_text import VALID
 from cabsight.session import job_root
 from cabsight.sources.sinks import write_report
-from cabsight.sources.tables import read_zones
+from cabsight.sources.tables import read_zone_shapes, read_zones
 
 
 def zones_from_coordinates(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,6 +24,12 @@ def zones_from_coordinates(spark: SparkSession, folder: str) -> DataFrame:
         "trip_id", "pickup_zone_id", "pickup_borough", "dropoff_zone_id", "dropoff_borough")
 
 
+def named_pickup_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Places where at least one in a thousand valid trips starts, with the zones they lie in."""
+    return named_hotspots(spark, dedup_trips(valid_trips(spark, folder)), read_zone_shapes(spark, folder),
+                          read_zones(spark, folder))
+
+
 def _nearest(end: str) -> str:
     lon, lat = f"{end}_longitude", f"{end}_latitude"
     return f"""(SELECT arg_min(c, (pow(sin(radians(c.lat - {lat}) / 2), 2) + cos(radians({lat})) * cos(radians(c.lat))

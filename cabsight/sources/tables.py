@@ -20,6 +20,12 @@ def read_zones(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "taxi_zones")
 
 
+def read_zone_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    """Shapes of the zones (``zone_shapes``): shape_id, LocationID, and the longitudes and latitudes
+    of their corners."""
+    return read_table(spark, folder, "zone_shapes")
+
+
 def read_payment_types(spark: SparkSession, folder: str) -> DataFrame:
     """Payment code legend (``payment_types``): payment_type, description."""
     return read_table(spark, folder, "payment_types")

@@ -14,6 +14,7 @@ from cabsight.plans import jobs
 from cabsight.plans import model_queries as mq
 from cabsight.plans import place_queries as pq
 from cabsight.plans import quality_queries as qq
+from cabsight.plans import release_queries as rel
 from cabsight.plans import report_queries as rq
 from cabsight.plans import trip_queries as tq
 from cabsight.plans import zone_queries as zq
@@ -23,6 +24,7 @@ from tests.conftest import duck_for, rows_of, same_rows
 # (query, its SQL, whether row order is part of the answer)
 CASES = {
     "zones_from_coordinates": (pq.zones_from_coordinates, pq.ZONES_FROM_COORDINATES_SQL, False),
+    "anonymous_trip_release": (rel.anonymous_trip_release, rel.ANONYMOUS_TRIP_RELEASE_SQL, False),
     "delivery_reconciliation": (aq.delivery_reconciliation, aq.DELIVERY_RECONCILIATION_SQL, False),
     "trip_lookup": (aq.trip_lookup, aq.TRIP_LOOKUP_SQL, False),
     "month_close_restatement": (qq.month_close_restatement, qq.MONTH_CLOSE_RESTATEMENT_SQL, False),
