@@ -9,6 +9,7 @@ answer does not depend on how rows are spread over tasks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -172,23 +173,34 @@ def cached_trips(df: DataFrame,
         kept.unpersist()
 
 
+def hot_keys(df: DataFrame, keys: Sequence[str], min_share: float = 0.05) -> list[int]:
+    """Hashes of the key values that hold at least ``min_share`` of all rows, and perhaps of some
+    that hold a little less. One pass with a summary of fixed size, so at most ``1 / min_share``
+    values or so come back, however many keys there are."""
+    at_most = math.ceil(1 / min_share)
+    found, rows = df.agg(F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(at_most), F.lit(64 * at_most)),
+                         F.count(F.lit(1))).first()
+    return [item for item, count in found or () if count >= min_share * rows]
+
+
 def salted_stats(df: DataFrame, keys: Sequence[str], measures: Mapping[str, str],
-                 salts: int | None = 16) -> DataFrame:
-    """Exact count and sums of ``measures`` per ``keys``, aggregated through a salt.
-
-    The first aggregate groups by the keys plus a salt taken from the input
-    partition, so a hot key is spread over up to ``salts`` reducers; the
-    second combines at most ``salts`` partial rows per key. Sums are exact
-    decimals, so the result equals the unsalted aggregate. ``measures`` maps
-    output names to input columns; sums come back as doubles. With
-    ``salts=None`` it is one plain partial-and-final aggregate.
+                 salts: int | None = 16, min_share: float = 0.05) -> DataFrame:
+    """Exact count and sums of ``measures`` per ``keys``, aggregated through a salt for hot keys.
+
+    The first aggregate groups by the keys plus a salt. It is taken from the input partition for
+    keys with ``min_share`` of all rows, which are so spread over up to ``salts`` reducers, and is
+    the same for all others; the second combines at most ``salts`` partial rows per key. Sums are
+    exact decimals, so the result equals the unsalted aggregate. ``measures`` maps output names to
+    input columns; sums come back as doubles. With ``salts=None`` it is one plain
+    partial-and-final aggregate.
     """
-    if not salts:
+    hot = hot_keys(df, keys, min_share) if salts else []
+    if not hot:
         return df.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("trip_count"),
             *[exact_sum(col).alias(name) for name, col in measures.items()])
-    salted = df.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(salts)))
-    first = salted.groupBy(*keys, "_salt").agg(
+    salt = F.when(F.xxhash64(*keys).isin(hot), F.pmod(F.spark_partition_id(), F.lit(salts))).otherwise(0)
+    first = df.withColumn("_salt", salt).groupBy(*keys, "_salt").agg(
         F.count(F.lit(1)).alias("_n"),
         *[part.alias(f"_{name}_{k}") for name, col in measures.items() for k, part in enumerate(sum_parts(col))],
     )

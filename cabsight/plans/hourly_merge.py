@@ -1,6 +1,6 @@
 """Per-date, per-hour trip totals maintained by merging batches.
 
-Each batch (the trip records of one pickup month, as delivered) is reduced to
+Each batch (all trip records of one or more pickup months, as delivered) is reduced to
 totals per pickup date and hour, counting each trip_id once; these rows then
 replace the rows of the same date and hour in the totals table. Replaying a
 batch writes the same rows again, so repeated or late batches never double
@@ -11,8 +11,6 @@ the newest finished version.
 
 from __future__ import annotations
 
-from datetime import date, datetime, time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,26 +50,8 @@ def merge_hourly_batch(spark: SparkSession, batch: DataFrame, root: str) -> str:
     return publish_run(spark, root, {"totals": merged.coalesce(1)})
 
 
-def month_batch(trips: DataFrame, month_start: date) -> DataFrame:
-    """The records of one pickup month, as a range on the pickup time that the
-    Parquet scan uses to skip row groups of other months."""
-    nxt = date(month_start.year + month_start.month // 12, month_start.month % 12 + 1, 1)
-    ts = F.col(PICKUP)
-    return trips.where((ts >= F.lit(datetime.combine(month_start, time())))
-                       & (ts < F.lit(datetime.combine(nxt, time()))))
-
-
 def backfill_hourly_totals(spark: SparkSession, trips: DataFrame, root: str) -> DataFrame:
-    """Merge ``trips`` one pickup month at a time and return the final table.
-
-    The months present are found with one small aggregate; each month is then
-    delivered as its own batch."""
-    months = [r[0] for r in trips.where(F.col(PICKUP).isNotNull())
-              .select(F.trunc(F.to_date(PICKUP), "month").alias("m")).distinct()
-              .orderBy("m").collect()]
-    for month in months:
-        merge_hourly_batch(spark, month_batch(trips, month), root)
-    final = read_hourly_totals(spark, root)
-    if final is None:
-        return batch_totals(trips).orderBy(*KEYS)
-    return final.orderBy(*KEYS)
+    """Merge the records of any number of months as one batch, in one pass over them, and return
+    the final table. Months that are merged again later replace their rows."""
+    merge_hourly_batch(spark, trips, root)
+    return read_hourly_totals(spark, root).orderBy(*KEYS)

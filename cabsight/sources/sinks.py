@@ -78,6 +78,25 @@ _COMPACTION_CONF = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCo
                     "spark.sql.adaptive.advisoryPartitionSizeInBytes")
 
 
+@contextmanager
+def scan_packed(spark: SparkSession, target_bytes: int) -> Iterator[None]:
+    """Inside the block, scans pack small files into read partitions of up to ``target_bytes``."""
+    saved = {k: spark.conf.get(k, None) for k in _COMPACTION_CONF}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(int(target_bytes)))
+    # A small per-file cost lets many small files share one read partition.
+    spark.conf.set("spark.sql.files.openCostInBytes", str(max(int(target_bytes) // 128, 1)))
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(int(target_bytes)))
+    try:
+        yield
+    finally:
+        for key, value in saved.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def compact_dataset(spark: SparkSession, src: str, dst: str,
                     target_bytes: int = 128 * 1024 * 1024,
                     partition_by: Sequence[str] = ()) -> None:
@@ -92,23 +111,11 @@ def compact_dataset(spark: SparkSession, src: str, dst: str,
     """
     if src.rstrip("/") == dst.rstrip("/"):
         raise ValueError("compaction must write to a new location")
-    saved = {k: spark.conf.get(k, None) for k in _COMPACTION_CONF}
-    spark.conf.set("spark.sql.files.maxPartitionBytes", str(int(target_bytes)))
-    # A small per-file cost lets many small files share one read partition.
-    spark.conf.set("spark.sql.files.openCostInBytes", str(max(int(target_bytes) // 128, 1)))
-    spark.conf.set("spark.sql.files.minPartitionNum", "1")
-    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(int(target_bytes)))
-    try:
+    with scan_packed(spark, target_bytes):
         df = spark.read.parquet(src)
         if partition_by:
             df = df.hint("rebalance", *partition_by)
         df.write.mode("errorifexists").partitionBy(*partition_by).parquet(dst)
-    finally:
-        for key, value in saved.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
 
 
 def _runs_log(root: str) -> str:
