@@ -23,6 +23,8 @@ RECORD = ("file string, offset long, length long, problem string, "
           "headers map<string,string>, http_headers map<string,string>, payload binary")
 MEMBER, VERSION = b"\x1f\x8b\x08", b"WARC/1."
 MARK = re.compile(re.escape(MEMBER) + b"|" + re.escape(VERSION))
+# Algorithms of payload digests that are checked.
+DIGESTS = ("md5", "sha1", "sha256", "sha512")
 WRONG_SUM = "wrong checksum"
 # A gzip member that holds nothing. The text sink puts its separator after every row, and this
 # one leaves the file a plain row of members.
@@ -35,6 +37,19 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def digest_matches(stated: str, payload: bytes) -> bool:
+    """Whether a digest header fits a payload: ``algorithm:value``, in hex or base32 of either
+    case, with or without padding. Unknown algorithms and notations cannot be checked, so they fit."""
+    name, _, value = stated.strip().partition(":")
+    name = name.lower().replace("-", "")
+    if name not in DIGESTS:
+        return True
+    digest = hashlib.new(name, payload).digest()
+    value = value.strip().rstrip("=").lower()
+    forms = digest.hex(), base64.b32encode(digest).decode().rstrip("=").lower()
+    return value in forms or len(value) not in map(len, forms)
+
+
 def _record(page_id: object, url: str | None, payload: bytes, refers_to: object, date: str) -> bytes:
     """One page as a gzip member. A revisit has the page's HTTP headers but no payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
@@ -98,8 +113,7 @@ def _parse(data: bytes, at: int) -> tuple[int, dict]:
     if headers.get("content-type", "").startswith("application/http"):
         top, _, payload = payload.partition(b"\r\n\r\n")
         http = _fields(top.split(b"\r\n")[1:])
-    digest = headers.get("warc-payload-digest", "")
-    if digest.startswith("sha1:") and headers.get("warc-type") != "revisit" and digest[5:] != payload_digest(payload):
+    if headers.get("warc-type") != "revisit" and not digest_matches(headers.get("warc-payload-digest", ""), payload):
         raise ValueError("wrong payload digest")
     return end + 4, {"problem": None, "headers": headers, "http_headers": http, "payload": payload}
 
