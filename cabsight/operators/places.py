zones_from_coordinates: fewer centres compared for each point

Symptom: zones_from_coordinates spent most of its CPU time on comparing points with zone centres: 1363 JVM seconds a GB over 2.0 million trips, and 24 GC seconds.
Evidence: a grid cell listed about 20 centres for an average pickup, each compared in interpreted code (76 of 96 CPU seconds), and building the lists in interpreted code took 10 more in one task.
Fix: cells have half the side, and a centre is left out of a cell when another one is nearer to all of it. The lists are built by joins in generated code, which keep only a few centres of each cell.
Effect: at 1 GB of input CPU 1356 -> 561 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 100 -> 36 s, peak JVM execution memory of a task 68 -> 138 MB; at 6 GB of input CPU 7676 -> 2014 s, shuffle 0.00 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 5.51 -> 5.51 GB, longest task 216 -> 52 s, peak JVM execution memory of a task 68 -> 135 MB; with hot keys, at 1 GB of input CPU 1645 -> 601 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 213 -> 60 s, peak JVM execution memory of a task 68 -> 138 MB.

@@ -7,17 +7,18 @@ that holds a point, the index lists the few centres that can be nearest to any p
 
 from __future__ import annotations
 
-import json
+import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabsight.session import run_dir
 
 # Side of a grid cell, in degrees.
-CELL = 0.01
-_CENTRES = "array<struct<LocationID:int,Borough:string,longitude:double,latitude:double>>"
+CELL = 0.005
+# No place in a cell is farther than this from its middle, in radians; a little is added for rounding.
+_HALF_DIAGONAL = math.radians(CELL) * 0.708
 
 
 def is_usable(longitude: Column, latitude: Column) -> Column:
@@ -44,11 +45,7 @@ def zone_centres(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def half_chord_squared(lon_a: Column, lat_a: Column, lon_b: Column, lat_b: Column) -> Column:
     """Grows with the great-circle distance of two points: the squared sine of half its angle."""
     up, along = F.sin(F.radians(lat_b - lat_a) / 2), F.sin(F.radians(lon_b - lon_a) / 2)
-    return up * up + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * along * along
-
-
-def _angle(lon: Column, lat: Column, centre: Column) -> Column:
-    return 2 * F.asin(F.sqrt(half_chord_squared(lon, lat, centre.longitude, centre.latitude)))
+    return F.pow(up, 2.0) + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * F.pow(along, 2.0)
 
 
 def _cell(longitude: Column, latitude: Column) -> list[Column]:
@@ -59,15 +56,26 @@ def _cell(longitude: Column, latitude: Column) -> list[Column]:
 
 def grid_index(cells: DataFrame, centres: DataFrame) -> DataFrame:
     """``near`` for every cell (``cell_x``, ``cell_y``): the centres that can be nearest to a
-    place in it. ``centres`` has one row for each zone of a lookup, so it is read by the driver."""
-    listed = F.from_json(F.lit(json.dumps([r.asDict() for r in centres.collect()])), _CENTRES)
-    lon, lat = (F.col("cell_x") + 0.5) * CELL, (F.col("cell_y") + 0.5) * CELL
-    far = F.transform(listed, lambda c: F.struct(_angle(lon, lat, c).alias("angle"), c.alias("centre")))
-    # No place in a cell is farther than half a side north and half a side east from its middle.
-    # So a centre can be nearest only if it is at most two such ways farther than the middle's nearest.
-    reach = F.array_min(F.col("far.angle")) + F.radians(F.lit(2 * CELL)) + 1e-9
-    return (cells.withColumn("far", far).withColumn("reach", reach)
-            .select("cell_x", "cell_y", F.filter("far", lambda f: f.angle <= F.col("reach")).centre.alias("near")))
+    place in it. ``centres`` has one row for each zone of a lookup, so every task gets all of them."""
+    known = F.broadcast(centres.dropna(subset=["longitude", "latitude"]))
+    lon, lat = F.col("longitude"), F.col("latitude")
+
+    def with_centres(df: DataFrame) -> DataFrame:
+        middle = (F.col("cell_x") + 0.5) * CELL, (F.col("cell_y") + 0.5) * CELL
+        return df.crossJoin(known).withColumn("far", half_chord_squared(*middle, lon, lat))
+
+    # Only the least distance is kept of all pairs, and then the pairs that are not much farther,
+    # so no more than a few centres of each cell are held and sorted.
+    least = with_centres(cells).groupBy("cell_x", "cell_y").agg(F.min("far").alias("least"))
+    close = with_centres(least).where(F.sqrt("far") <= F.sqrt("least") + _HALF_DIAGONAL + 1e-9)
+    best = F.min(F.struct("far", "longitude", "latitude")).over(Window.partitionBy("cell_x", "cell_y"))
+    # The places as near to a centre as to the middle's nearest one lie on a plane through the
+    # earth. If the whole cell is on the other side of it, the centre is never the nearest.
+    apart = half_chord_squared(lon, lat, F.col("best.longitude"), F.col("best.latitude"))
+    return (close.withColumn("best", best)
+            .where(F.col("far") - F.col("best.far") <= _HALF_DIAGONAL * F.sqrt(apart) + 1e-12)
+            .groupBy("cell_x", "cell_y")
+            .agg(F.collect_list(F.struct("LocationID", "Borough", "longitude", "latitude")).alias("near")))
 
 
 def add_nearest_zones(spark: SparkSession, trips: DataFrame, centres: DataFrame) -> DataFrame:
@@ -87,9 +95,8 @@ def add_nearest_zones(spark: SparkSession, trips: DataFrame, centres: DataFrame)
         x, y = _cell(lon, lat)
         near = index.select(F.struct("cell_x", "cell_y").alias("_cell"), F.col("near").alias("_near"))
         found = F.array_min(F.transform("_near", lambda c: F.struct(
-            half_chord_squared(lon, lat, c.longitude, c.latitude).alias("far"), c.LocationID.alias("id"),
-            c.Borough.alias("borough"))))
+            half_chord_squared(lon, lat, c.longitude, c.latitude).alias("far"), c.alias("zone")))).zone
         out = (out.join(near, F.struct(x, y) == F.col("_cell"), "left").withColumn("_zone", found)
-               .withColumns({f"{end}_zone_id": F.col("_zone.id"), f"{end}_borough": F.col("_zone.borough")})
+               .withColumns({f"{end}_zone_id": F.col("_zone.LocationID"), f"{end}_borough": F.col("_zone.Borough")})
                .drop("_cell", "_near", "_zone"))
     return out

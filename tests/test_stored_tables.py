@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cabsight.operators.enrich import enrich_trips
 from cabsight.operators.layout import store_by_key
-from cabsight.operators.places import add_nearest_zones
+from cabsight.operators.places import CELL, add_nearest_zones, grid_index, half_chord_squared
 from cabsight.operators.reconcile import reconcile_deliveries
 from cabsight.operators.reports import mean_fare, passenger_stats, salted_stats
 from cabsight.operators.zone_reports import service_zone_stats
@@ -99,6 +99,29 @@ def test_nearest_zone_ties_and_unusable_points(spark):
     assert {(r.dropoff_zone_id, r.dropoff_borough) for r in got} == {(9, "East")}
 
 
+def test_cells_list_few_centres_and_always_the_nearest(spark):
+    # Made-up centres a kilometre apart, and one without a place.
+    places = [(k, "East", -74.0 + k % 15 / 100, 40.7 + k // 15 / 100) for k in range(225)] + [(999, "East", None, None)]
+    centres = spark.createDataFrame(places, "LocationID int, Borough string, longitude double, latitude double")
+    side = round(0.03 / CELL)
+    cells = spark.range(side * side).select(
+        (F.floor(F.lit(-73.98 / CELL)) + F.col("id") % side).cast("int").alias("cell_x"),
+        (F.floor(F.lit(40.72 / CELL)) + F.floor(F.col("id") / side)).cast("int").alias("cell_y"))
+    index = grid_index(cells, centres).cache()
+    assert index.count() == side * side
+    assert index.agg(F.avg(F.size("near"))).first()[0] < 5
+
+    # The corners, the middle and other places of every cell.
+    inside = index.select("*", F.explode(F.array(*[F.lit(k / 4) for k in range(5)])).alias("along")).select(
+        "*", F.explode(F.array(*[F.lit(k / 4) for k in range(5)])).alias("up")).select(
+        "cell_x", "cell_y", "near", ((F.col("cell_x") + F.col("along")) * CELL).alias("x"),
+        ((F.col("cell_y") + F.col("up")) * CELL).alias("y"))
+    nearest = inside.crossJoin(centres.where("longitude is not null")).groupBy("x", "y", "near").agg(
+        F.min(F.struct(half_chord_squared(F.col("x"), F.col("y"), F.col("longitude"), F.col("latitude")),
+                       "LocationID")).LocationID.alias("id"))
+    assert nearest.where(~F.array_contains(F.col("near.LocationID"), F.col("id"))).count() == 0
+
+
 def test_sums_count_every_value_as_it_is(spark):
     zones = spark.createDataFrame([(142, "A", "Z", "Core")], "LocationID int, Borough string, Zone string, service_zone string")
     fine = trips_df(spark, [trip(fare_amount=10.00004), trip(fare_amount=0.000001)])
