@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cabsight.operators import reports
 from cabsight.operators.quality import with_reasons
-from cabsight.plans import jobs
+from cabsight.plans import jobs, report_job
 from cabsight.plans.common import enrich_valid, raw_trips, valid_trips
 from cabsight.plans.hourly_merge import batch_totals, merge_hourly_batch, read_hourly_totals
 from cabsight.plans.ingest import ingest_trip_lines
@@ -19,7 +19,7 @@ from cabsight.plans.monthly_load import load_trips_by_month, read_quarantine, re
 from cabsight.plans.report_job import run_trip_report
 from cabsight.schema import ENRICHED_COLUMNS, TRIP_COLUMNS, TRIP_FILE_HEADER
 from cabsight.sources.csv import parse_trip_lines
-from cabsight.sources.sinks import compact_dataset, replaced_folder, write_report
+from cabsight.sources.sinks import compact_dataset, replaced_folder, write_partitioned, write_report
 from tests.conftest import same_rows
 from tests.rows import trip, trips_df
 
@@ -77,6 +77,22 @@ def test_report_job_reads_files_without_trip_or_zone_ids(spark, sf001, scratch):
     assert run.processed_trips.columns == list(ENRICHED_COLUMNS[1:])
 
 
+def test_one_task_reads_the_trip_sample_and_many_write_all_trips(spark, scratch, monkeypatch):
+    trips_df(spark, [trip(trip_id=k, payment_type=k % 2 or None) for k in range(8)]).repartition(4).write.parquet(
+        f"{scratch}/in")
+    asked = []
+
+    def write(df, path, by, limit, limit_tasks):
+        asked.append((limit, limit_tasks))
+        write_partitioned(df, path, by, limit, limit_tasks=limit_tasks)
+
+    monkeypatch.setattr(report_job, "write_partitioned", write)
+    for limit, kept in ((5, 5), (8, 8), (None, 8)):
+        run = run_trip_report(spark, f"{scratch}/in", f"{scratch}/out", "parquet", limit)
+        assert run.processed_trips.distinct().count() == kept
+    assert asked == [(5, 1), (None, 1), (None, 1)]
+
+
 def test_processed_sample_is_capped_subset(spark, sf001):
     out = jobs.processed_trips_sample(spark, sf001, limit=500)
     assert out.columns == list(ENRICHED_COLUMNS)
